@@ -49,7 +49,9 @@ def sequence_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def _versioned(df: DataFrame, priority: int, at: Column, change: Column, deleted: Column):
+def _versioned(
+    df: DataFrame, priority: int, at: Column, change: Column, deleted: Column, op: Column
+):
     return df.select(
         "order_id",
         F.struct(
@@ -57,6 +59,7 @@ def _versioned(df: DataFrame, priority: int, at: Column, change: Column, deleted
             at.alias("at"),
             change.alias("change"),
             deleted.alias("deleted"),
+            op.alias("op"),
             *[F.col(c).alias(c) for c in IMAGE_COLUMNS],
         ).alias("v"),
     )
@@ -66,7 +69,9 @@ def latest_changes(changes: DataFrame, until: str | _dt.datetime | None = None):
     """Per order, the latest change (by ``changed_at``, then ``change_id``) up to ``until``."""
     feed = changes if until is None else changes.where(F.col("changed_at") <= instant(until))
     return (
-        _versioned(feed, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D")
+        _versioned(
+            feed, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D", F.col("op")
+        )
         .groupBy("order_id")
         .agg(F.max("v").alias("v"))
     )
@@ -91,9 +96,10 @@ def headers_as_of(
         F.lit(None).cast("timestamp"),
         F.lit(None).cast("bigint"),
         F.lit(False),
+        F.lit(None).cast("string"),
     )
     updates = _versioned(
-        feed, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D"
+        feed, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D", F.col("op")
     )
     merged = base.unionByName(updates).groupBy("order_id").agg(F.max("v").alias("v"))
     return merged.where(~F.col("v.deleted")).select(
