@@ -133,8 +133,13 @@ def fact_order(orders: DataFrame, items: DataFrame, discount: str = "absolute")
 def fact_shipment(
     orders: DataFrame, items: DataFrame, discount: str = "absolute"
 ) -> DataFrame:
-    """Shipment fact: the lines of every order that has a ship date."""
-    return fact_shipment_from_lines(order_lines(orders, items), discount)
+    """Shipment fact: the lines of every order that has a ship date.
+
+    Repeated headers are exact copies, so the ship-date filter is applied before they
+    are collapsed; that lets it reach the header scan.
+    """
+    shipped = orders.where(F.col("shipped_date").isNotNull())
+    return fact_shipment_from_lines(order_lines(shipped, items), discount)
 
 
 def fact_store_stock(stocks: DataFrame, snapshot_date: str | _dt.date) -> DataFrame:

@@ -59,7 +59,8 @@ def open_order_snapshot(
     Rejected and completed-but-undated orders are included.  ``days_pending`` counts the
     days from the order date to ``as_of``; shipment and delivery keys are null.
     """
-    return _open_rows(order_lines(orders, items), as_of)
+    unshipped = orders.where(F.col("shipped_date").isNull())
+    return _open_rows(order_lines(unshipped, items), as_of)
 
 
 def update_order_snapshot(

@@ -62,7 +62,7 @@ class StarSchema:
 
     @cached_property
     def fact_shipment(self) -> DataFrame:
-        return facts.fact_shipment_from_lines(self.lines)
+        return facts.fact_shipment(self.headers, self.table("order_items"))
 
     @cached_property
     def snapshot_open(self) -> DataFrame:

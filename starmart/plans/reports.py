@@ -224,21 +224,23 @@ def orders_by_period_approx(
     fact_order: DataFrame,
     dim_date: DataFrame,
     by: list[str] | tuple[str, ...] = ("year", "quarter"),
-    rsd: float = 0.004,
+    lg_config_k: int = 18,
 ) -> DataFrame:
-    """As :func:`orders_by_period` with a HyperLogLog++ estimate of distinct orders.
+    """As :func:`orders_by_period` with a HyperLogLog estimate of distinct orders.
 
-    ``rsd`` is the relative standard deviation of each estimate; the default keeps every
-    period well within 2 % of the exact count.  Repeated lines hash to the same register
-    and cannot inflate the estimate.
+    Each task builds a mergeable HLL sketch per period and the sketches are unioned, so
+    no order id is shuffled.  ``lg_config_k`` sets the sketch size (2**k buckets); at 18
+    the relative standard error is about 0.2 %, far inside a 2 % tolerance.  Repeated
+    lines hash to the same bucket and cannot inflate the estimate.
     """
     by = list(by)
     cal = _calendar(dim_date, *by).withColumnRenamed("date_id", "order_date_id")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k))
     return (
         fact_order.select("order_id", "order_date_id")
         .join(cal, "order_date_id")
         .groupBy(*by)
-        .agg(F.approx_count_distinct("order_id", rsd).alias("total_orders"))
+        .agg(estimate.cast("bigint").alias("total_orders"))
         .select(*[F.col(c).cast("int").alias(c) for c in by], "total_orders")
         .orderBy(*by)
     )
