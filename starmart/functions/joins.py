@@ -9,16 +9,50 @@ split skewed partitions.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookup tables up to this many rows are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
+# Known row-count bounds: frames sized by construction, and frames already checked.
+_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def mark_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Record that ``df`` has at most ``max_rows`` rows by construction; returns ``df``."""
+    _BOUNDS[df] = max_rows
+    return df
+
+
+def known_bound(df: DataFrame) -> int | None:
+    """The recorded row bound of ``df``, if any."""
+    return _BOUNDS.get(df)
+
+
+def keep_bound(parent: DataFrame, derived: DataFrame) -> DataFrame:
+    """Carry the parent's recorded bound to a projection or filter of it."""
+    known = _BOUNDS.get(parent)
+    if known is not None:
+        _BOUNDS[derived] = known
+    return derived
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
+
+    A bound recorded for this frame (by construction or by an earlier check) is used
+    instead of running the check again.
+    """
+    known = _BOUNDS.get(df)
+    if known is not None and known <= max_rows:
+        return True
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if small:
+        _BOUNDS[df] = max_rows
+    return small
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

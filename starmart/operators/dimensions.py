@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_date, date_key
-from starmart.functions.joins import checked_broadcast, lookup_join
+from starmart.functions.joins import checked_broadcast, lookup_join, mark_bounded
 from starmart.functions.text import fill_unknown
 
 CALENDAR_START = "2016-01-01"
@@ -118,7 +118,7 @@ def dim_date(
     base = spark.range(days).select(
         F.date_add(F.lit(as_date(start)), F.col("id").cast("int")).alias("date")
     )
-    return base.select(
+    calendar = base.select(
         date_key(d).alias("date_id"),
         d,
         F.date_format(d, "EEEE").alias("day_name"),
@@ -131,3 +131,4 @@ def dim_date(
         F.year(d).alias("year"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )
+    return mark_bounded(calendar, days)

@@ -72,6 +72,58 @@ def orphan_count(
     )
 
 
+def orphan_report(
+    checks: list[tuple[DataFrame, str, DataFrame, str]],
+) -> DataFrame:
+    """``check_id, orphan_rows`` for many (child, column, parent, parent column) checks.
+
+    All checks share one pass: every child contributes its distinct non-null values with
+    row counts, tagged by check (one partially aggregated shuffle); parents contribute
+    their key values tagged by parent, each distinct parent once; a single anti-join on
+    (parent, value) finds the dangling values.  Keys are compared as ``bigint``.  Checks
+    without orphans report 0.
+    """
+    spark = checks[0][0].sparkSession
+    parent_ids: dict[tuple[int, str], int] = {}
+    parent_frames = []
+    mapping = []
+    child_frames = []
+    for i, (child, column, parent, parent_column) in enumerate(checks):
+        key = (id(parent), parent_column)
+        if key not in parent_ids:
+            parent_ids[key] = len(parent_ids)
+            parent_frames.append(
+                parent.select(
+                    F.lit(parent_ids[key]).alias("_p"),
+                    F.col(parent_column).cast("bigint").alias("_v"),
+                )
+            )
+        mapping.append((i, parent_ids[key]))
+        child_frames.append(
+            child.where(F.col(column).isNotNull()).select(
+                F.lit(i).alias("_c"), F.col(column).cast("bigint").alias("_v")
+            )
+        )
+    values = (
+        reduce(DataFrame.unionByName, child_frames)
+        .groupBy("_c", "_v")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    check_map = F.broadcast(spark.createDataFrame(mapping, "_c int, _p int"))
+    parents = reduce(DataFrame.unionByName, parent_frames)
+    dangling = (
+        values.join(check_map, "_c")
+        .join(parents, ["_p", "_v"], "left_anti")
+        .groupBy("_c")
+        .agg(F.sum("_n").alias("_orphans"))
+    )
+    every = F.broadcast(spark.createDataFrame([(i,) for i in range(len(checks))], "_c int"))
+    return every.join(dangling, "_c", "left").select(
+        F.col("_c").alias("check_id"),
+        F.coalesce(F.col("_orphans"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+    )
+
+
 def _fits_decimal(c: Column, precision: int, scale: int) -> Column:
     bound = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
     return (F.abs(c) < bound) & (F.round(c, scale) == c)

@@ -34,37 +34,46 @@ def source_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str,
 
 
 def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every repeated value of each declared primary or unique key, one row per value."""
+    """Every repeated value of each declared primary or unique key, one row per value.
+
+    All keys share one partially aggregated shuffle of (table, key columns, key text).
+    """
     parts = []
     for table, cols in SOURCE_UNIQUE_KEYS:
         if table not in tables:
             continue
-        d = integrity.duplicate_keys(tables[table], list(cols))
+        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         parts.append(
-            d.select(
+            tables[table].where(not_null).select(
                 F.lit(table).alias("table_name"),
                 F.lit(",".join(cols)).alias("key_columns"),
                 integrity.key_text(list(cols)).alias("key_value"),
-                F.col("occurrences").cast("bigint").alias("occurrences"),
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("table_name", "key_columns", "key_value")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+    )
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Orphan row counts for each declared foreign key, zero counts included."""
-    parts = [
-        integrity.orphan_count(
-            tables[fk.child], fk.column, tables[fk.parent], fk.parent_column
-        ).select(
-            F.lit(fk.child).alias("child_table"),
-            F.lit(fk.column).alias("child_column"),
-            F.lit(fk.parent).alias("parent_table"),
-            "orphan_rows",
-        )
+    spark = next(iter(tables.values())).sparkSession
+    checks = [
+        (tables[fk.child], fk.column, tables[fk.parent], fk.parent_column)
         for fk in SOURCE_FOREIGN_KEYS
     ]
-    return reduce(DataFrame.unionByName, parts)
+    labels = spark.createDataFrame(
+        [(i, fk.child, fk.column, fk.parent) for i, fk in enumerate(SOURCE_FOREIGN_KEYS)],
+        "check_id int, child_table string, child_column string, parent_table string",
+    )
+    return (
+        F.broadcast(labels)
+        .join(integrity.orphan_report(checks), "check_id")
+        .select("child_table", "child_column", "parent_table", "orphan_rows")
+    )
 
 
 def column_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -105,16 +114,17 @@ def warehouse_foreign_key_report(star: StarSchema) -> DataFrame:
         "dim_store": star.dim_store,
         "dim_product": star.dim_product,
     }
-    parts = [
-        integrity.orphan_count(frames[fact], col, frames[dim], key).select(
-            F.lit(fact).alias("fact_table"),
-            F.lit(col).alias("fact_column"),
-            F.lit(dim).alias("dim_table"),
-            "orphan_rows",
-        )
-        for fact, col, dim, key in WAREHOUSE_FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    spark = star.spark
+    checks = [(frames[f], c, frames[d], k) for f, c, d, k in WAREHOUSE_FOREIGN_KEYS]
+    labels = spark.createDataFrame(
+        [(i, f, c, d) for i, (f, c, d, _) in enumerate(WAREHOUSE_FOREIGN_KEYS)],
+        "check_id int, fact_table string, fact_column string, dim_table string",
+    )
+    return (
+        F.broadcast(labels)
+        .join(integrity.orphan_report(checks), "check_id")
+        .select("fact_table", "fact_column", "dim_table", "orphan_rows")
+    )
 
 
 def run_check_warehouse_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:

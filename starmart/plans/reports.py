@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, key_to_date, quarter_key_range
-from starmart.functions.joins import checked_broadcast, lookup_join
+from starmart.functions.joins import checked_broadcast, keep_bound, lookup_join
 from starmart.functions.text import full_name
 
 AS_OF = "2021-06-23"
@@ -198,7 +198,8 @@ def on_time_shipments(
 
 
 def _calendar(dim_date: DataFrame, *cols: str) -> DataFrame:
-    return checked_broadcast(dim_date.select("date_id", *cols), CALENDAR_BROADCAST_ROWS)
+    cal = keep_bound(dim_date, dim_date.select("date_id", *cols))
+    return checked_broadcast(cal, CALENDAR_BROADCAST_ROWS)
 
 
 def orders_by_period(
@@ -311,10 +312,9 @@ def team_sales(
     of the lines is pre-aggregated, and the key-range filter reaches the fact scan.
     """
     lo, hi = quarter_key_range(year, quarter)
+    in_quarter = dim_date.where((F.col("year") == year) & (F.col("quarter") == quarter))
     days = checked_broadcast(
-        dim_date.where((F.col("year") == year) & (F.col("quarter") == quarter)).select(
-            F.col("date_id").alias("order_date_id")
-        ),
+        keep_bound(dim_date, in_quarter.select(F.col("date_id").alias("order_date_id"))),
         CALENDAR_BROADCAST_ROWS,
     )
     sales = (
