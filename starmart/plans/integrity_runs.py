@@ -314,3 +314,27 @@ SELECT DISTINCT 'store_orders', o.order_id, o.staff_id
 FROM store_orders o
 WHERE o.store_id <> {DELETE_STORE} AND o.staff_id IN (SELECT staff_id FROM removed)
 """
+
+
+def _warehouse_foreign_keys_sql() -> str:
+    from starmart.plans.reports import DIM_DATE_SQL, FACTS_SQL
+
+    dims = """
+dim_customer AS (SELECT customer_id FROM customers),
+dim_staff AS (SELECT staff_id FROM staffs),
+dim_store AS (SELECT store_id FROM stores),
+dim_product AS (SELECT p.product_id FROM products p
+                JOIN brands b ON p.brand_id = b.brand_id
+                JOIN categories c ON p.category_id = c.category_id),
+fact_store_stock AS (SELECT 20210623 AS date_id, store_id, product_id FROM stocks)
+"""
+    checks = "\nUNION ALL\n".join(
+        f"SELECT '{fact}' AS fact_table, '{col}' AS fact_column, '{dim}' AS dim_table, "
+        f"COUNT(*) AS orphan_rows FROM {fact} f WHERE f.{col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {dim} d WHERE d.{key} = f.{col})"
+        for fact, col, dim, key in WAREHOUSE_FOREIGN_KEYS
+    )
+    return f"WITH {FACTS_SQL}, {DIM_DATE_SQL}, {dims} {checks}"
+
+
+CHECK_WAREHOUSE_FOREIGN_KEYS_SQL = _warehouse_foreign_keys_sql()

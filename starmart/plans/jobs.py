@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.workdirs import cut_lineage, new_run_dir
+from starmart.functions.workdirs import new_run_dir
 from starmart.operators import facts, integrity, snapshots
 from starmart.plans import integrity_runs, reports
 from starmart.plans.extract import EXTRACT_DATE, UPDATE_DATE, StarSchema
@@ -418,25 +418,26 @@ def run_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 # Staging and validation of the raw extracts.
 
 
-def validate_extract(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(staged rows, quarantined rows with ``broken_rule``, one-row counts).
+def validate_extract(df: DataFrame, table: str) -> DataFrame:
+    """Distinct rows of a raw extract with ``copies``, ``broken_rule`` and ``outcome``.
 
-    Exact repeats are staged once.  A row is quarantined, with every copy, when it breaks
-    a declared NOT NULL or varchar length, or when its primary key also occurs in a row
-    that is not identical to it.  Exact repeats are collapsed with a partial aggregation
-    first, so a row sent many times costs one row in every later shuffle.
+    Exact repeats become one row with their copy count.  A row is quarantined, with every
+    copy, when it breaks a declared NOT NULL or varchar length, or when its primary key
+    also occurs in a row that is not identical to it; ``broken_rule`` names the first rule
+    it breaks.  Repeats are collapsed with a partial aggregation first, so a row sent many
+    times costs one row in every later shuffle.
     """
     spec = ALL_SOURCE_TABLES[table]
     cols = spec.column_names
     pk = list(spec.primary_key)
-    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    variants = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = variants.groupBy(*[F.col(c).alias(f"_k_{c}") for c in pk]).agg(
         F.count(F.lit(1)).alias("_variants")
     )
     cond = reduce(
         lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in pk]
     )
-    keyed = variants.join(per_key, cond, "left").select(*cols, "_copies", "_variants")
+    keyed = variants.join(per_key, cond, "left")
     broken = [
         (f"{c}:not_null", F.col(c).isNull()) for c in spec.required_columns()
     ] + [
@@ -445,21 +446,28 @@ def validate_extract(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame, D
         if c.max_length is not None
     ] + [("primary_key:conflict", F.col("_variants") > 1)]
     rule = F.coalesce(*[F.when(pred, F.lit(name)) for name, pred in broken])
-    tagged = cut_lineage(keyed.withColumn("broken_rule", rule))
-    staged = tagged.where(F.col("broken_rule").isNull()).select(*cols)
-    quarantined = tagged.where(F.col("broken_rule").isNotNull()).select(
-        *cols, "broken_rule", F.col("_copies").alias("copies")
+    return keyed.select(
+        *cols,
+        "copies",
+        rule.alias("broken_rule"),
+        F.when(rule.isNull(), F.lit("staged")).otherwise(F.lit("quarantined")).alias("outcome"),
     )
-    counts = tagged.agg(
-        F.sum("_copies").alias("rows_read"),
-        F.sum(F.when(F.col("broken_rule").isNull(), F.col("_copies") - 1).otherwise(0)).alias(
-            "repeats_removed"
-        ),
-        F.sum(F.when(F.col("broken_rule").isNotNull(), F.col("_copies")).otherwise(0)).alias(
-            "rows_quarantined"
-        ),
+
+
+def staged_rows(staging: Warehouse, table: str) -> DataFrame:
+    """The staged rows of ``table``: repeats once, no broken rule, declared columns."""
+    cols = ALL_SOURCE_TABLES[table].column_names
+    return staging.table(f"validated_{table}").where(F.col("outcome") == "staged").select(*cols)
+
+
+def quarantined_rows(staging: Warehouse, table: str) -> DataFrame:
+    """The quarantined rows of ``table`` with the rule they break and their copy count."""
+    cols = ALL_SOURCE_TABLES[table].column_names
+    return (
+        staging.table(f"validated_{table}")
+        .where(F.col("outcome") == "quarantined")
+        .select(*cols, "broken_rule", "copies")
     )
-    return staged, quarantined, counts
 
 
 def source_extract_validate(
@@ -467,27 +475,32 @@ def source_extract_validate(
 ) -> DataFrame:
     """Stage every raw extract: declared schema, repeats once, rule breakers held back.
 
-    Writes ``staged_{table}`` and ``quarantine_{table}`` (with the broken rule) and
-    returns per table the rows read, repeats removed, rows quarantined and rows staged.
+    Each table is written once, as ``validated_{table}`` partitioned by outcome, so the
+    staged rows and the quarantined rows (with the broken rule) are separate partition
+    folders that :func:`staged_rows` and :func:`quarantined_rows` read with partition
+    pruning.  Returns per table the rows read, repeats removed, rows quarantined and rows
+    staged, all counted from what was written.
     """
     wh = Warehouse(spark, staging_dir)
     summaries = []
     for table in ALL_SOURCE_TABLES:
-        staged, quarantined, counts = validate_extract(read_table(spark, source_dir, table), table)
-        wh.replace(f"staged_{table}", staged)
-        wh.replace(f"quarantine_{table}", quarantined)
+        validated = validate_extract(read_table(spark, source_dir, table), table)
+        wh.replace(f"validated_{table}", validated, ["outcome"])
+        written = wh.table(f"validated_{table}")
+        staged = F.col("outcome") == "staged"
         summaries.append(
-            counts.select(
-                F.lit(table).alias("table_name"),
-                F.coalesce(F.col("rows_read"), F.lit(0)).cast("bigint").alias("rows_read"),
-                F.coalesce(F.col("repeats_removed"), F.lit(0)).cast("bigint").alias("repeats_removed"),
-                F.coalesce(F.col("rows_quarantined"), F.lit(0)).cast("bigint").alias("rows_quarantined"),
-            ).withColumn(
-                "rows_staged",
-                F.col("rows_read") - F.col("repeats_removed") - F.col("rows_quarantined"),
-            )
+            written.agg(
+                F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows_read"),
+                F.coalesce(F.sum(F.when(staged, F.col("copies") - 1)), F.lit(0))
+                .cast("bigint").alias("repeats_removed"),
+                F.coalesce(F.sum(F.when(~staged, F.col("copies"))), F.lit(0))
+                .cast("bigint").alias("rows_quarantined"),
+            ).select(F.lit(table).alias("table_name"), "*")
         )
-    return reduce(DataFrame.unionByName, summaries)
+    return reduce(DataFrame.unionByName, summaries).withColumn(
+        "rows_staged",
+        F.col("rows_read") - F.col("repeats_removed") - F.col("rows_quarantined"),
+    )
 
 
 def run_source_extract_validate(spark: SparkSession, source_dir: str) -> DataFrame:
