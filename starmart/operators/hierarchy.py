@@ -3,16 +3,18 @@
 The manager tree is stored as one parent pointer per person.  The bridge pairs every
 person with everyone at or below them; it is built by walking up one level at a time, so
 each level's frontier holds at most one row per person still climbing, and each level is
-materialised in the shared checkpoint folder to keep the plan short.  Cycle members are
+materialised in the shared checkpoint folder to keep the plan short; the level's size and
+any node that reaches itself are counted while it is written.  Cycle members are
 found by pointer doubling, which needs only ``log2(n)`` rounds however deep the tree.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.functions.joins import checked_broadcast
@@ -60,11 +62,15 @@ def hierarchy_bridge(
         F.col("parent").alias("anc"), F.col("id").alias("sub"), F.lit(1).alias("depth")
     )
     while True:
-        frontier = cut_lineage(frontier)
-        stats = frontier.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(F.col("anc") == F.col("sub"), 1)).alias("loops"),
-        ).first()
+        seen = Observation(f"level_{uuid.uuid4().hex[:8]}")
+        frontier = cut_lineage(
+            frontier.observe(
+                seen,
+                F.count(F.lit(1)).alias("n"),
+                F.count(F.when(F.col("anc") == F.col("sub"), 1)).alias("loops"),
+            )
+        )
+        stats = seen.get
         if stats["n"] == 0:
             break
         if stats["loops"] > 0:
@@ -92,12 +98,18 @@ def cycle_members(
     nothing if the chain ended.  Once ``2**r`` exceeds the node count, every pointer that
     is still set lies on a cycle, and every cycle member is such a pointer.
     """
-    nodes = cut_lineage(_nodes(df, id_col, parent_col))
-    n = nodes.count()
+    sized = Observation(f"nodes_{uuid.uuid4().hex[:8]}")
+    nodes = cut_lineage(
+        _nodes(df, id_col, parent_col).observe(sized, F.count(F.lit(1)).alias("n"))
+    )
+    n = sized.get["n"]
     jumps = nodes.select("id", F.col("parent").alias("jump"))
     for _ in range(max(1, math.ceil(math.log2(n + 1)))):
-        jumps = cut_lineage(jumps)
-        if jumps.where(F.col("jump").isNotNull()).limit(1).count() == 0:
+        pointing = Observation(f"jumps_{uuid.uuid4().hex[:8]}")
+        jumps = cut_lineage(
+            jumps.observe(pointing, F.count(F.col("jump")).alias("set"))
+        )
+        if pointing.get["set"] == 0:
             break
         ahead = jumps.select(F.col("id").alias("jump"), F.col("jump").alias("next_jump"))
         jumps = jumps.join(ahead, "jump", "left").select(

@@ -103,7 +103,8 @@ def warehouse_full_load(
     for name, df in fact_frames.items():
         good, bad = split_required(df, name)
         if name in FACT_PARTITIONS:
-            written[name] = wh.replace(name, _with_year(good, name), [FACT_PARTITIONS[name][0]])
+            year_col, key = FACT_PARTITIONS[name]
+            written[name] = wh.replace(name, _with_year(good, name), [year_col], [key])
             held[name] = wh.replace(f"{name}_quarantine", _with_year(bad, name))
         else:
             written[name] = wh.replace(name, good)
@@ -170,7 +171,7 @@ def fact_load(
         year_col = FACT_PARTITIONS[name][0]
         staged = _with_year(df, name)
         good, bad = split_required(staged, name)
-        wh.overwrite_partitions(name, good, [year_col])
+        wh.overwrite_partitions(name, good, [year_col], [FACT_PARTITIONS[name][1]])
         wh.overwrite_partitions(f"{name}_quarantine", bad, [year_col])
         summaries.append(_year_summary(name, staged, year_col, FACT_REQUIRED_COLUMNS[name]))
     stock = facts.fact_store_stock(star.table("stocks"), snapshot_date)

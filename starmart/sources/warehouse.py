@@ -24,6 +24,24 @@ from pyspark.sql.utils import AnalysisException
 _LOG = "_commits"
 
 
+def laid_out(
+    df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
+) -> DataFrame:
+    """Arrange rows for writing.
+
+    With ``partition_by``, rows are rebalanced on the partition columns: adaptive
+    execution gathers each partition value into few, evenly sized files and splits a
+    value that holds a large share of the rows, instead of every task writing a small
+    file into every partition.  ``sort_by`` orders rows within each file so the Parquet
+    row-group statistics of those columns let range filters skip data.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    return df
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,7 +72,10 @@ class Warehouse:
         return (int(row["version"]), row["path"]) if row else None
 
     def exists(self, name: str) -> bool:
-        return self.current_version(name) is not None or self._has_data(name)
+        current = self.current_version(name)
+        if current is not None:
+            return current[1] is not None
+        return self._has_data(name)
 
     def _has_data(self, name: str) -> bool:
         try:
@@ -67,24 +88,31 @@ class Warehouse:
         """The table as last published (by ``replace``) or as written in place."""
         current = self.current_version(name)
         if current is not None:
+            if current[1] is None:
+                raise LookupError(f"table {name} was dropped")
             return self.spark.read.parquet(current[1])
         return self.spark.read.parquet(self.data_path(name))
 
     def replace(
-        self, name: str, df: DataFrame, partition_by: list[str] | None = None
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        sort_by: list[str] | None = None,
     ) -> int:
         """Publish ``df`` as the next version of ``name``; returns the rows written.
 
         The rows are counted while they are written (an observed metric), so no second
-        pass over the data is needed.
+        pass over the data is needed.  See :func:`laid_out` for ``partition_by`` and
+        ``sort_by``.
         """
         current = self.current_version(name)
         version = (current[0] if current else 0) + 1
         folder = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        )
+        writer = laid_out(df, partition_by, sort_by).observe(
+            seen, F.count(F.lit(1)).alias("rows")
+        ).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(folder)
@@ -96,7 +124,11 @@ class Warehouse:
         return int(seen.get.get("rows", 0))
 
     def overwrite_partitions(
-        self, name: str, df: DataFrame, partition_by: list[str]
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str],
+        sort_by: list[str] | None = None,
     ) -> int:
         """Write ``df`` in place, replacing only the partitions its rows fall in.
 
@@ -104,7 +136,8 @@ class Warehouse:
         """
         seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         (
-            df.observe(seen, F.count(F.lit(1)).alias("rows"))
+            laid_out(df, partition_by, sort_by)
+            .observe(seen, F.count(F.lit(1)).alias("rows"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
@@ -112,6 +145,19 @@ class Warehouse:
         )
         return int(seen.get.get("rows", 0))
 
+    def drop(self, name: str) -> None:
+        """Retire a published table: a commit record without a folder hides it.
+
+        Earlier versions stay on storage untouched; nothing is deleted.
+        """
+        current = self.current_version(name)
+        version = (current[0] if current else 0) + 1
+        record = self.spark.createDataFrame(
+            [(version, None)], "version int, path string"
+        ).withColumn("committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._committed[name] = (version, None)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows to a table written in place, matching its columns by name."""
         if self._has_data(name):
@@ -119,7 +165,7 @@ class Warehouse:
             df = df.select(
                 [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema]
             )
-        writer = df.write.mode("append")
+        writer = laid_out(df, partition_by, None).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.data_path(name))
