@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.concurrency import run_all
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import facts, integrity, snapshots
 from starmart.plans import integrity_runs, reports
@@ -48,6 +49,16 @@ def _with_year(df: DataFrame, table: str) -> DataFrame:
     return df.withColumn(year_col, facts.year_of_key(key))
 
 
+def _publish(wh: Warehouse, name: str, df: DataFrame, partition_by=None, sort_by=None):
+    """A deferred ``wh.replace`` for :func:`run_all`."""
+    return lambda: wh.replace(name, df, partition_by, sort_by)
+
+
+def _overwrite(wh: Warehouse, name: str, df: DataFrame, partition_by, sort_by=None):
+    """A deferred ``wh.overwrite_partitions`` for :func:`run_all`."""
+    return lambda: wh.overwrite_partitions(name, df, partition_by, sort_by)
+
+
 def _summary(rows: list[tuple], schema: str, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -75,24 +86,34 @@ def warehouse_full_load(
     star = StarSchema(spark, source_dir, as_of=as_of)
     tables = integrity_runs.source_tables(spark, source_dir)
 
-    wh.replace("audit_unique", integrity_runs.duplicate_key_report(tables))
-    wh.replace("audit_foreign_keys", integrity_runs.foreign_key_report(tables))
-    wh.replace("audit_columns", integrity_runs.column_report(tables))
-
+    checks = {
+        "audit_unique": integrity_runs.duplicate_key_report(tables),
+        "audit_foreign_keys": integrity_runs.foreign_key_report(tables),
+        "audit_columns": integrity_runs.column_report(tables),
+    }
     dims = {
         "dim_product": star.dim_product,
         "dim_customer": star.dim_customer,
         "dim_store": star.dim_store,
         "dim_staff": star.dim_staff,
         "dim_date": star.dim_date,
-        "staff_hierarchy": star.staff_hierarchy,
     }
     written: dict[str, int] = {}
     held: dict[str, int] = {}
-    for name, df in dims.items():
-        written[name], held[name] = wh.replace(name, df), 0
 
-    wh.replace("staging_order_lines", star.lines)
+    def bridge():
+        return wh.replace("staff_hierarchy", star.staff_hierarchy)
+
+    first = run_all(
+        {
+            **{n: _publish(wh, n, df) for n, df in {**checks, **dims}.items()},
+            "staff_hierarchy": bridge,
+            "staging_order_lines": _publish(wh, "staging_order_lines", star.lines),
+        }
+    )
+    for name in [*dims, "staff_hierarchy"]:
+        written[name], held[name] = first[name], 0
+
     lines = wh.table("staging_order_lines")
     fact_frames = {
         "fact_order": facts.fact_order_from_lines(lines),
@@ -100,16 +121,23 @@ def warehouse_full_load(
         "fact_store_stock": star.fact_store_stock,
         "fact_order_snapshot": snapshots._open_rows(lines, as_of),
     }
+    writes = {}
     for name, df in fact_frames.items():
         good, bad = split_required(df, name)
         if name in FACT_PARTITIONS:
             year_col, key = FACT_PARTITIONS[name]
-            written[name] = wh.replace(name, _with_year(good, name), [year_col], [key])
-            held[name] = wh.replace(f"{name}_quarantine", _with_year(bad, name))
+            writes[name] = _publish(wh, name, _with_year(good, name), [year_col], [key])
+            writes[f"{name}_quarantine"] = _publish(
+                wh, f"{name}_quarantine", _with_year(bad, name)
+            )
         else:
-            written[name] = wh.replace(name, good)
-            held[name] = wh.replace(f"{name}_quarantine", bad)
-    rows = [(n, written[n], held[n]) for n in [*dims, *fact_frames]]
+            writes[name] = _publish(wh, name, good)
+            writes[f"{name}_quarantine"] = _publish(wh, f"{name}_quarantine", bad)
+    done = run_all(writes)
+    for name in fact_frames:
+        written[name], held[name] = done[name], done[f"{name}_quarantine"]
+    order = [*dims, "staff_hierarchy", *fact_frames]
+    rows = [(n, written[n], held[n]) for n in order]
     return _summary(
         rows, "table_name string, rows_written bigint, rows_quarantined bigint", spark
     )
@@ -135,9 +163,8 @@ def dimension_load(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
         "dim_date": star.dim_date,
         "staff_hierarchy": star.staff_hierarchy,
     }
-    rows = []
-    for name, df in built.items():
-        rows.append((name, wh.replace(name, df)))
+    counts = run_all({name: _publish(wh, name, df) for name, df in built.items()})
+    rows = [(name, counts[name]) for name in built]
     return _summary(rows, "table_name string, row_count bigint", spark)
 
 
@@ -166,16 +193,17 @@ def fact_load(
         "fact_order": facts.fact_order_from_lines(lines),
         "fact_shipment": facts.fact_shipment_from_lines(lines),
     }
-    summaries = []
+    summaries, writes = [], {}
     for name, df in loads.items():
-        year_col = FACT_PARTITIONS[name][0]
+        year_col, key = FACT_PARTITIONS[name]
         staged = _with_year(df, name)
         good, bad = split_required(staged, name)
-        wh.overwrite_partitions(name, good, [year_col], [FACT_PARTITIONS[name][1]])
-        wh.overwrite_partitions(f"{name}_quarantine", bad, [year_col])
+        writes[name] = _overwrite(wh, name, good, [year_col], [key])
+        writes[f"{name}_quarantine"] = _overwrite(wh, f"{name}_quarantine", bad, [year_col])
         summaries.append(_year_summary(name, staged, year_col, FACT_REQUIRED_COLUMNS[name]))
     stock = facts.fact_store_stock(star.table("stocks"), snapshot_date)
-    wh.overwrite_partitions("fact_store_stock", stock, ["date_id"])
+    writes["fact_store_stock"] = _overwrite(wh, "fact_store_stock", stock, ["date_id"])
+    run_all(writes)
     summaries.append(
         _year_summary("fact_store_stock", stock.withColumn("y", facts.year_of_key("date_id")), "y", ())
     )
@@ -343,8 +371,7 @@ def report_suite(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Da
         "dim_staff": star.dim_staff,
         "staff_hierarchy": star.staff_hierarchy,
     }
-    for name, df in inputs.items():
-        wh.replace(name, df)
+    run_all({name: _publish(wh, name, df) for name, df in inputs.items()})
     t = {name: wh.table(name) for name in inputs}
     results = {
         "revenue_totals": reports.revenue_totals(t["fact_order"], t["fact_shipment"]),
@@ -364,9 +391,8 @@ def report_suite(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Da
             t["fact_order"], t["staff_hierarchy"], t["dim_staff"], t["dim_date"]
         ),
     }
-    rows = []
-    for name in REPORTS:
-        rows.append((name, wh.replace(f"report_{name}", results[name])))
+    counts = run_all({name: _publish(wh, f"report_{name}", results[name]) for name in REPORTS})
+    rows = [(name, counts[name]) for name in REPORTS]
     return _summary(rows, "report_name string, row_count bigint", spark)
 
 
@@ -483,10 +509,19 @@ def source_extract_validate(
     staged, all counted from what was written.
     """
     wh = Warehouse(spark, staging_dir)
+    run_all(
+        {
+            table: _publish(
+                wh,
+                f"validated_{table}",
+                validate_extract(read_table(spark, source_dir, table), table),
+                ["outcome"],
+            )
+            for table in ALL_SOURCE_TABLES
+        }
+    )
     summaries = []
     for table in ALL_SOURCE_TABLES:
-        validated = validate_extract(read_table(spark, source_dir, table), table)
-        wh.replace(f"validated_{table}", validated, ["outcome"])
         written = wh.table(f"validated_{table}")
         staged = F.col("outcome") == "staged"
         summaries.append(
