@@ -1,8 +1,8 @@
 """Join helpers that broadcast a side only when its size has been checked.
 
 A lookup side is broadcast only when it is proven small: either its size is bounded by
-construction (the calendar, a parameter list, a per-partition summary) or a cheap
-``limit(n + 1).count()`` shows it has at most ``n`` rows.  Otherwise the join is left to
+construction (the calendar, a parameter list, a per-partition summary) or taking at most
+``n + 1`` rows of it shows it has at most ``n`` rows.  Otherwise the join is left to
 Spark's shuffle join, where adaptive execution can still switch strategy at runtime and
 split skewed partitions.
 """
@@ -49,7 +49,9 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     known = _BOUNDS.get(df)
     if known is not None and known <= max_rows:
         return True
-    small = df.limit(max_rows + 1).count() <= max_rows
+    # take() scans input splits a few at a time and stops once it has enough rows, so a
+    # large table is rejected after reading a handful of splits; no column is read.
+    small = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
     if small:
         _BOUNDS[df] = max_rows
     return small

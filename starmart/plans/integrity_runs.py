@@ -36,26 +36,23 @@ def source_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str,
 def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every repeated value of each declared primary or unique key, one row per value.
 
-    All keys share one partially aggregated shuffle of (table, key columns, key text).
+    Each key is grouped in its own types (a partially aggregated shuffle of the key
+    columns only); only the repeated values, few by nature, are turned into text.
     """
     parts = []
     for table, cols in SOURCE_UNIQUE_KEYS:
         if table not in tables:
             continue
-        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        d = integrity.duplicate_keys(tables[table], list(cols))
         parts.append(
-            tables[table].where(not_null).select(
+            d.select(
                 F.lit(table).alias("table_name"),
                 F.lit(",".join(cols)).alias("key_columns"),
                 integrity.key_text(list(cols)).alias("key_value"),
+                F.col("occurrences").cast("bigint").alias("occurrences"),
             )
         )
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("table_name", "key_columns", "key_value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
