@@ -77,17 +77,17 @@ def latest_changes(changes: DataFrame, until: str | _dt.datetime | None = None):
     )
 
 
-def headers_as_of(
+def change_state(
     extract: DataFrame,
     changes: DataFrame,
     until: str | _dt.datetime | None = None,
 ) -> DataFrame:
-    """Order headers as they stood at ``until`` (or after the whole feed when ``None``).
+    """Per order, the winning version: ``order_id`` and a struct ``v``.
 
-    For each order the latest change at or before ``until`` decides: ``D`` removes the
-    order, ``I`` or ``U`` sets the header to the change's image.  Orders without such a
-    change keep their extract row (exact repeats once); orders first seen in the feed
-    appear when their latest change is not a delete.
+    ``v`` carries the priority (0 for the extract, 1 for a change), the change's
+    ``changed_at`` and ``change_id``, a ``deleted`` flag and the header image.  Deleted
+    orders stay in the state as tombstones, so a late, older change can never bring them
+    back when the state is merged with more changes later.
     """
     feed = changes if until is None else changes.where(F.col("changed_at") <= instant(until))
     base = _versioned(
@@ -98,15 +98,39 @@ def headers_as_of(
         F.lit(False),
         F.lit(None).cast("string"),
     )
+    return merge_state(base, feed)
+
+
+def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge more feed rows into a state from :func:`change_state` (or a prior merge)."""
     updates = _versioned(
-        feed, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D", F.col("op")
+        changes, 1, F.col("changed_at"), F.col("change_id"), F.col("op") == "D", F.col("op")
     )
-    merged = base.unionByName(updates).groupBy("order_id").agg(F.max("v").alias("v"))
-    return merged.where(~F.col("v.deleted")).select(
+    return state.unionByName(updates).groupBy("order_id").agg(F.max("v").alias("v"))
+
+
+def headers_from_state(state: DataFrame) -> DataFrame:
+    """The header table of a state: orders whose winning version is not a delete."""
+    return state.where(~F.col("v.deleted")).select(
         "order_id", *[F.col(f"v.{c}").alias(c) for c in IMAGE_COLUMNS]
     )
 
 
+def headers_as_of(
+    extract: DataFrame,
+    changes: DataFrame,
+    until: str | _dt.datetime | None = None,
+) -> DataFrame:
+    """Order headers as they stood at ``until`` (or after the whole feed when ``None``).
+
+    For each order the latest change at or before ``until`` decides: ``D`` removes the
+    order, ``I`` or ``U`` sets the header to the change's image.  Orders without such a
+    change keep their extract row (exact repeats once); orders first seen in the feed
+    appear when their latest change is not a delete.
+    """
+    return headers_from_state(change_state(extract, changes, until))
+
+
 def apply_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """Current headers: the extract with the whole feed applied."""
     return headers_as_of(extract, changes, None)

@@ -9,7 +9,8 @@ records which epochs are done, so a restart neither loses nor double-applies a c
 The current header table is the extract merged with every logged batch by the same
 ``max((changed_at, change_id))`` rule as the batch merge, so a late change never
 overrides a newer one and the result does not depend on how the feed was cut into
-batches.  ``compact`` publishes that merge as a new table version.
+batches.  ``compact`` publishes that merge as a new table version, and later reads start
+from it, so their cost follows the batches since the last compaction, not the history.
 
 Pending-order counts per store are kept incrementally: each batch computes, for the
 orders it touches, their pending state before and after the batch, and adds the
@@ -88,11 +89,29 @@ class OrderHeaderStream:
             log = log.where(F.col("epoch") < before_epoch)
         return log
 
+    def _compacted(self) -> tuple[DataFrame, int] | None:
+        """(compacted change state, last epoch it includes), if a compaction exists."""
+        if not self.warehouse.exists("compaction"):
+            return None
+        mark = self.warehouse.table("compaction").first()
+        return self.spark.read.parquet(mark["path"]), int(mark["upto_epoch"])
+
+    def current_state(self, before_epoch: int | None = None) -> DataFrame:
+        """The change state after every logged batch (or every batch before an epoch).
+
+        Merging starts from the latest compacted state when it covers the requested
+        epochs, so only the batches logged since then are read.
+        """
+        compacted = self._compacted()
+        log = self.logged_changes(before_epoch)
+        if compacted is not None and (before_epoch is None or compacted[1] < before_epoch):
+            state, upto = compacted
+            return changes.merge_state(state, log.where(F.col("epoch") > upto).drop("epoch"))
+        return changes.change_state(self.extract, log.drop("epoch"))
+
     def current_headers(self, before_epoch: int | None = None) -> DataFrame:
         """Order headers after every logged batch (or every batch before an epoch)."""
-        return changes.apply_changes(
-            self.extract, self.logged_changes(before_epoch).drop("epoch")
-        )
+        return changes.headers_from_state(self.current_state(before_epoch))
 
     def pending_counts(self) -> DataFrame:
         """Pending orders per store after the last processed epoch."""
@@ -206,8 +225,22 @@ class OrderHeaderStream:
             raise query.exception()
 
     def compact(self) -> int:
-        """Publish the current headers as a new version of the header table."""
-        return self.warehouse.replace("store_orders", self.current_headers())
+        """Publish the current state and header table as new versions.
+
+        The merged state (winning version per order, tombstones included) is published
+        first, then the header table derived from it, then a compaction mark naming the
+        state and the last epoch it includes; a stop in between leaves the previous mark
+        valid.  Returns the number of headers written.
+        """
+        last = self.logged_changes().agg(F.max("epoch")).first()[0]
+        last = -1 if last is None else int(last)
+        self.warehouse.replace("change_state", self.current_state(before_epoch=last + 1))
+        state_path = self.warehouse.current_version("change_state")[1]
+        state = self.spark.read.parquet(state_path)
+        written = self.warehouse.replace("store_orders", changes.headers_from_state(state))
+        mark = self.spark.createDataFrame([(last, state_path)], "upto_epoch long, path string")
+        self.warehouse.replace("compaction", mark)
+        return written
 
 
 def _run_stream(spark: SparkSession, source_dir: str, track_pending: bool) -> OrderHeaderStream:

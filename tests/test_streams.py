@@ -63,3 +63,18 @@ def test_replayed_batch_changes_nothing(spark, sf01):
         map(tuple, changes.apply_changes(extract, feed).collect())
     )
     assert_same_rows(stream.pending_counts(), sf01, PENDING_ORDERS_SQL)
+
+
+def test_reads_after_compaction_match(spark, sf01):
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    extract = read_table(spark, sf01, "store_orders")
+    feed = read_table(spark, sf01, "order_changes")
+    stream = OrderHeaderStream(spark, extract, f"{root}/state", f"{root}/ckpt", track_pending=True)
+    first, second = feed.randomSplit([0.5, 0.5], seed=5)
+    stream._process(first, 0)
+    stream.compact()
+    stream._process(second, 1)
+    assert_same_rows(stream.current_headers(), sf01, builds.ORDER_CHANGES_APPLY_SQL)
+    assert_same_rows(stream.pending_counts(), sf01, PENDING_ORDERS_SQL)
+    stream.compact()
+    assert_same_rows(stream.warehouse.table("store_orders"), sf01, builds.ORDER_CHANGES_APPLY_SQL)
