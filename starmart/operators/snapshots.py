@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, date_literal
+from starmart.functions.dates import date_key, date_literal, key_to_date
 from starmart.operators.facts import distinct_lines, order_lines
 
 SNAPSHOT_COLUMNS = [
@@ -103,19 +103,16 @@ def update_order_snapshot(
     )
 
 
-def refresh_order_snapshot(
-    snapshot: DataFrame,
-    headers: DataFrame,
-    items: DataFrame,
-    as_of: str | _dt.date,
-) -> DataFrame:
-    """Refresh every row from the current headers and add lines of newly open orders.
+HELPER_COLUMNS = ["_cur", "_order_date", "_shipped"]
 
-    For a row whose order exists now, header columns come from the current header, the
-    ship key is that of the current ship date (or null), and ``days_pending`` runs from the
-    order date to the ship date, or to ``as_of`` while unshipped.  Rows of deleted orders
-    keep their values.  Lines of orders that are open now and have no snapshot row are
-    added.  Refreshing twice with the same inputs gives the same rows.
+
+def refreshed_rows(snapshot: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Snapshot rows refreshed from current headers, not yet aged.
+
+    Returns the snapshot columns plus ``_cur`` (the order exists now), ``_order_date`` and
+    ``_shipped`` (its current dates); :func:`age_rows` turns them into ``days_pending``.
+    Rows of orders that no longer exist keep their values.  Lines of orders that are open
+    now and have no snapshot row are added.
     """
     cur = headers.select(
         "order_id",
@@ -134,7 +131,6 @@ def refresh_order_snapshot(
     def pick(new, old):
         return F.when(hit, new).otherwise(F.col(old)).alias(old)
 
-    end = F.coalesce(F.col("_shipped"), date_literal(as_of))
     refreshed = s.select(
         "order_id",
         "item_id",
@@ -147,10 +143,49 @@ def refresh_order_snapshot(
         pick(F.col("_staff"), "staff_id"),
         pick(F.col("_store"), "store_id"),
         "product_id",
-        pick(F.datediff(end, F.col("_order_date")), "days_pending"),
+        "days_pending",
+        F.coalesce(F.col("_cur"), F.lit(False)).alias("_cur"),
+        "_order_date",
+        "_shipped",
     )
     open_now = headers.where(F.col("shipped_date").isNull())
     new_lines = order_lines(open_now, distinct_lines(items)).join(
         snapshot.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti"
     )
-    return refreshed.unionByName(_open_rows(new_lines, as_of))
+    added = _open_rows(new_lines, "1970-01-01").select(
+        *[c for c in SNAPSHOT_COLUMNS if c != "days_pending"],
+        F.lit(None).cast("int").alias("days_pending"),
+        F.lit(True).alias("_cur"),
+        F.col("order_date_id").alias("_key"),
+    ).withColumn("_order_date", key_to_date("_key")).withColumn(
+        "_shipped", F.lit(None).cast("date")
+    ).drop("_key")
+    return refreshed.unionByName(added)
+
+
+def age_rows(rows: DataFrame, as_of: str | _dt.date) -> DataFrame:
+    """``days_pending`` for refreshed rows: order date to ship date, or to ``as_of``."""
+    end = F.coalesce(F.col("_shipped"), date_literal(as_of))
+    return rows.withColumn(
+        "days_pending",
+        F.when(F.col("_cur"), F.datediff(end, F.col("_order_date"))).otherwise(
+            F.col("days_pending")
+        ),
+    ).select(*SNAPSHOT_COLUMNS)
+
+
+def refresh_order_snapshot(
+    snapshot: DataFrame,
+    headers: DataFrame,
+    items: DataFrame,
+    as_of: str | _dt.date,
+) -> DataFrame:
+    """Refresh every row from the current headers and add lines of newly open orders.
+
+    For a row whose order exists now, header columns come from the current header, the
+    ship key is that of the current ship date (or null), and ``days_pending`` runs from the
+    order date to the ship date, or to ``as_of`` while unshipped.  Rows of deleted orders
+    keep their values.  Lines of orders that are open now and have no snapshot row are
+    added.  Refreshing twice with the same inputs gives the same rows.
+    """
+    return age_rows(refreshed_rows(snapshot, headers, items), as_of)

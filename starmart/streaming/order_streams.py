@@ -15,6 +15,10 @@ from it, so their cost follows the batches since the last compaction, not the hi
 Pending-order counts per store are kept incrementally: each batch computes, for the
 orders it touches, their pending state before and after the batch, and adds the
 difference to the previous epoch's counts.
+
+The accumulating snapshot is kept the same way: each batch re-derives the rows of the
+orders it touched from their headers after the batch, and a read combines the start rows
+of untouched orders with each touched order's latest rows, aged to the requested day.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from starmart.functions.joins import checked_broadcast
+from starmart.functions.dates import key_to_date
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes, snapshots
 from starmart.operators.facts import distinct_headers
@@ -59,12 +64,16 @@ class OrderHeaderStream:
         state_dir: str,
         checkpoint_dir: str,
         track_pending: bool = False,
+        snapshot_start: DataFrame | None = None,
+        items: DataFrame | None = None,
     ):
         self.spark = spark
         self.extract = extract
         self.state_dir = state_dir.rstrip("/")
         self.checkpoint_dir = checkpoint_dir
         self.track_pending = track_pending
+        self.snapshot_start = snapshot_start
+        self.items = items
         self.warehouse = Warehouse(spark, f"{self.state_dir}/tables")
 
     @property
@@ -75,6 +84,14 @@ class OrderHeaderStream:
     def pending_dir(self) -> str:
         return f"{self.state_dir}/pending"
 
+    @property
+    def snapshot_rows_dir(self) -> str:
+        return f"{self.state_dir}/snapshot_rows"
+
+    @property
+    def snapshot_touched_dir(self) -> str:
+        return f"{self.state_dir}/snapshot_touched"
+
     # -- reading state ------------------------------------------------------------------
 
     def logged_changes(self, before_epoch: int | None = None) -> DataFrame:
@@ -153,6 +170,50 @@ class OrderHeaderStream:
         latest.drop("epoch").write.mode("overwrite").parquet(target)
         if self.track_pending:
             self._update_pending(epoch)
+        if self.snapshot_start is not None:
+            self._update_snapshot(epoch)
+
+    def _update_snapshot(self, epoch: int) -> None:
+        """Re-derive the snapshot rows of the orders this batch touched.
+
+        Rows are refreshed from the orders' headers after the batch but not yet aged; the
+        batch's touched orders are logged too, so an order whose rows all disappear
+        (deleted, or shipped before it was ever open) still overrides earlier epochs.
+        """
+        touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(
+            "order_id"
+        ).distinct()
+        ids = checked_broadcast(touched)
+        start = self.snapshot_start.join(ids, "order_id", "left_semi")
+        headers = self.current_headers(before_epoch=epoch + 1).join(ids, "order_id", "left_semi")
+        items = self.items.join(ids, "order_id", "left_semi")
+        rows = snapshots.refreshed_rows(start, headers, items)
+        rows.write.mode("overwrite").parquet(f"{self.snapshot_rows_dir}/epoch={epoch}")
+        touched.write.mode("overwrite").parquet(f"{self.snapshot_touched_dir}/epoch={epoch}")
+
+    def snapshot(self, as_of: str | _dt.date) -> DataFrame:
+        """The accumulating snapshot as maintained by the stream, aged to ``as_of``.
+
+        Orders the feed never touched keep their start rows (refreshed from an unchanged
+        header); every touched order takes the rows of the last batch that touched it.
+        """
+        start = self.snapshot_start
+        untouched = start.select(
+            *snapshots.SNAPSHOT_COLUMNS,
+            F.lit(True).alias("_cur"),
+            key_to_date("order_date_id").alias("_order_date"),
+            F.lit(None).cast("date").alias("_shipped"),
+        )
+        try:
+            touched = self.spark.read.parquet(self.snapshot_touched_dir)
+        except AnalysisException:
+            return snapshots.age_rows(untouched, as_of)
+        latest = touched.groupBy("order_id").agg(F.max("epoch").alias("epoch"))
+        rows = self.spark.read.parquet(self.snapshot_rows_dir).join(
+            latest, ["order_id", "epoch"], "left_semi"
+        )
+        kept = untouched.join(latest.select("order_id"), "order_id", "left_anti")
+        return snapshots.age_rows(kept.unionByName(rows.drop("epoch")), as_of)
 
     def _update_pending(self, epoch: int) -> None:
         touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(
@@ -243,14 +304,19 @@ class OrderHeaderStream:
         return written
 
 
-def _run_stream(spark: SparkSession, source_dir: str, track_pending: bool) -> OrderHeaderStream:
+def _run_stream(
+    spark: SparkSession, source_dir: str, track_pending: bool = False, snapshot: bool = False
+) -> OrderHeaderStream:
     root = new_run_dir(spark, "order-stream")
+    star = StarSchema(spark, source_dir)
     stream = OrderHeaderStream(
         spark,
-        read_table(spark, source_dir, "store_orders"),
+        star.table("store_orders"),
         f"{root}/state",
         f"{root}/checkpoint",
         track_pending=track_pending,
+        snapshot_start=star.snapshot_open if snapshot else None,
+        items=star.table("order_items") if snapshot else None,
     )
     stream.run_to_end(source_dir, "order_changes.parquet")
     return stream
@@ -271,12 +337,8 @@ def run_pending_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame
 def run_order_snapshot_stream(
     spark: SparkSession, source_dir: str, as_of: str | _dt.date = UPDATE_DATE
 ) -> DataFrame:
-    """The accumulating snapshot refreshed from headers kept current by the stream."""
-    stream = _run_stream(spark, source_dir, track_pending=False)
-    star = StarSchema(spark, source_dir)
-    return snapshots.refresh_order_snapshot(
-        star.snapshot_open, stream.current_headers(), star.table("order_items"), as_of
-    )
+    """The accumulating snapshot maintained batch by batch from the feed, aged to ``as_of``."""
+    return _run_stream(spark, source_dir, snapshot=True).snapshot(as_of)
 
 
 PENDING_ORDERS_SQL = """

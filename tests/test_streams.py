@@ -50,6 +50,22 @@ def test_stream_restarts_and_matches_batch(spark, sf01):
     assert_same_rows(restarted.pending_counts(), sf01, PENDING_ORDERS_SQL)
 
 
+def test_snapshot_kept_by_the_stream_matches_the_refresh(spark, sf01):
+    from starmart.plans.extract import StarSchema
+
+    root = tempfile.mkdtemp(prefix="stream-snapshot-")
+    star = StarSchema(spark, sf01)
+    parts = _split_feed(spark, sf01, 4, f"{root}/parts")
+    stream = OrderHeaderStream(
+        spark, star.table("store_orders"), f"{root}/state", f"{root}/ckpt",
+        snapshot_start=star.snapshot_open, items=star.table("order_items"),
+    )
+    for k, part in enumerate(parts):
+        stream._process(spark.read.parquet(part), k)
+    stream._process(spark.read.parquet(parts[2]), 2)
+    assert_same_rows(stream.snapshot("2021-07-16"), sf01, builds.ORDER_SNAPSHOT_REFRESH_SQL)
+
+
 def test_replayed_batch_changes_nothing(spark, sf01):
     root = tempfile.mkdtemp(prefix="stream-replay-")
     extract = read_table(spark, sf01, "store_orders")
