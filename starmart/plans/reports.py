@@ -616,3 +616,56 @@ def run_team_sales_subordinates(spark, source_dir: str) -> DataFrame:
     return team_sales(
         s.fact_order, s.staff_hierarchy, s.dim_staff, s.dim_date, min_depth=1
     )
+
+
+def stock_by_brand(fact_store_stock: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Stock per store and brand on each snapshot day.
+
+    ``stock_rows`` counts (store, product) rows, ``units`` sums the known quantities
+    (null when none is known), ``out_of_stock`` counts rows with no stock (zero, negative
+    or unknown quantity).  Products missing from the product dimension form the group with
+    a null brand.  The product lookup is broadcast when the dimension is small, and the
+    grouping is partially aggregated, so a store or brand with most of the stock rows is
+    reduced before the shuffle.
+    """
+    brands = dim_product.select("product_id", "brand_name")
+    q = F.col("quantity")
+    return (
+        lookup_join(fact_store_stock, brands, "product_id")
+        .groupBy("date_id", "store_id", "brand_name")
+        .agg(
+            F.count(F.lit(1)).alias("stock_rows"),
+            F.sum(q).cast("bigint").alias("units"),
+            F.count(F.when(q.isNull() | (q <= 0), 1)).alias("out_of_stock"),
+        )
+    )
+
+
+def run_orders_by_month(spark, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return orders_by_period(s.fact_order, s.dim_date, ["year", "month"])
+
+
+def run_stock_by_brand(spark, source_dir: str) -> DataFrame:
+    s = _star(spark, source_dir)
+    return stock_by_brand(s.fact_store_stock, s.dim_product)
+
+
+ORDERS_BY_MONTH_SQL = f"""
+WITH {FACTS_SQL}, {DIM_DATE_SQL}
+SELECT dd.year, dd.month, COUNT(DISTINCT fbo.order_id) AS total_orders
+FROM fact_order fbo JOIN dim_date dd ON fbo.order_date_id = dd.date_id
+GROUP BY dd.year, dd.month ORDER BY dd.year, dd.month
+"""
+
+STOCK_BY_BRAND_SQL = """
+WITH dim_product AS (
+  SELECT p.product_id, b.brand_name FROM products p
+  JOIN brands b ON p.brand_id = b.brand_id
+  JOIN categories c ON p.category_id = c.category_id)
+SELECT CAST(20210623 AS INTEGER) AS date_id, s.store_id, d.brand_name,
+       COUNT(*) AS stock_rows, CAST(SUM(s.quantity) AS BIGINT) AS units,
+       COUNT(*) FILTER (WHERE s.quantity IS NULL OR s.quantity <= 0) AS out_of_stock
+FROM stocks s LEFT JOIN dim_product d ON s.product_id = d.product_id
+GROUP BY s.store_id, d.brand_name
+"""
