@@ -68,7 +68,11 @@ class Warehouse:
         log = self._commits(name)
         if log is None:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        row = (
+            log.orderBy(F.col("version").desc(), F.col("committed_at").desc())
+            .select("version", "path")
+            .first()
+        )
         return (int(row["version"]), row["path"]) if row else None
 
     def exists(self, name: str) -> bool:
