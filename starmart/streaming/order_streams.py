@@ -113,22 +113,33 @@ class OrderHeaderStream:
         mark = self.warehouse.table("compaction").first()
         return self.spark.read.parquet(mark["path"]), int(mark["upto_epoch"])
 
-    def current_state(self, before_epoch: int | None = None) -> DataFrame:
+    def current_state(
+        self, before_epoch: int | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """The change state after every logged batch (or every batch before an epoch).
 
         Merging starts from the latest compacted state when it covers the requested
-        epochs, so only the batches logged since then are read.
+        epochs, so only the batches logged since then are read.  With ``keys`` (a frame
+        of ``order_id``), both inputs are cut to those orders before the merge, so a
+        batch that touches few orders does not re-aggregate the whole table.
         """
         compacted = self._compacted()
         log = self.logged_changes(before_epoch)
+
+        def only(df: DataFrame) -> DataFrame:
+            return df if keys is None else df.join(keys, "order_id", "left_semi")
+
         if compacted is not None and (before_epoch is None or compacted[1] < before_epoch):
             state, upto = compacted
-            return changes.merge_state(state, log.where(F.col("epoch") > upto).drop("epoch"))
-        return changes.change_state(self.extract, log.drop("epoch"))
+            newer = log.where(F.col("epoch") > upto).drop("epoch")
+            return changes.merge_state(only(state), only(newer))
+        return changes.change_state(only(self.extract), only(log.drop("epoch")))
 
-    def current_headers(self, before_epoch: int | None = None) -> DataFrame:
+    def current_headers(
+        self, before_epoch: int | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
         """Order headers after every logged batch (or every batch before an epoch)."""
-        return changes.headers_from_state(self.current_state(before_epoch))
+        return changes.headers_from_state(self.current_state(before_epoch, keys))
 
     def pending_counts(self) -> DataFrame:
         """Pending orders per store after the last processed epoch."""
@@ -185,7 +196,7 @@ class OrderHeaderStream:
         ).distinct()
         ids = checked_broadcast(touched)
         start = self.snapshot_start.join(ids, "order_id", "left_semi")
-        headers = self.current_headers(before_epoch=epoch + 1).join(ids, "order_id", "left_semi")
+        headers = self.current_headers(before_epoch=epoch + 1, keys=ids)
         items = self.items.join(ids, "order_id", "left_semi")
         rows = snapshots.refreshed_rows(start, headers, items)
         rows.write.mode("overwrite").parquet(f"{self.snapshot_rows_dir}/epoch={epoch}")
@@ -220,8 +231,8 @@ class OrderHeaderStream:
             "order_id"
         )
         ids = checked_broadcast(touched.distinct())
-        before = self.current_headers(before_epoch=epoch).join(ids, "order_id", "left_semi")
-        after = self.current_headers(before_epoch=epoch + 1).join(ids, "order_id", "left_semi")
+        before = self.current_headers(before_epoch=epoch, keys=ids)
+        after = self.current_headers(before_epoch=epoch + 1, keys=ids)
         delta = (
             before.where(_pending()).select("store_id", F.lit(-1).alias("d"))
             .unionByName(after.where(_pending()).select("store_id", F.lit(1).alias("d")))
