@@ -77,8 +77,9 @@ def orphan_report(
 ) -> DataFrame:
     """``check_id, orphan_rows`` for many (child, column, parent, parent column) checks.
 
-    All checks share one pass: every child contributes its distinct non-null values with
-    row counts, tagged by check (one partially aggregated shuffle); parents contribute
+    All checks share one pass: each child is read once, its checked columns unpivoted
+    into (check, value), and reduced to distinct non-null values with row counts (one
+    partially aggregated shuffle); parents contribute
     their key values tagged by parent, each distinct parent once; a single anti-join on
     (parent, value) finds the dangling values.  Keys are compared as ``bigint``.  Checks
     without orphans report 0.
@@ -87,7 +88,7 @@ def orphan_report(
     parent_ids: dict[tuple[int, str], int] = {}
     parent_frames = []
     mapping = []
-    child_frames = []
+    by_child: dict[int, tuple[DataFrame, list[tuple[int, str]]]] = {}
     for i, (child, column, parent, parent_column) in enumerate(checks):
         key = (id(parent), parent_column)
         if key not in parent_ids:
@@ -99,11 +100,23 @@ def orphan_report(
                 )
             )
         mapping.append((i, parent_ids[key]))
-        child_frames.append(
-            child.where(F.col(column).isNotNull()).select(
-                F.lit(i).alias("_c"), F.col(column).cast("bigint").alias("_v")
-            )
+        by_child.setdefault(id(child), (child, []))[1].append((i, column))
+    # Each child is read once: its checked columns are unpivoted into (check, value).
+    child_frames = [
+        child.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("_c"), F.col(c).cast("bigint").alias("_v"))
+                        for i, c in cols
+                    ]
+                )
+            ).alias("_e")
         )
+        .select("_e._c", "_e._v")
+        .where(F.col("_v").isNotNull())
+        for child, cols in by_child.values()
+    ]
     values = (
         reduce(DataFrame.unionByName, child_frames)
         .groupBy("_c", "_v")
