@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 # Settings that let adaptive execution size shuffles from what it measures: start with
 # many shuffle partitions and coalesce them to ~256 MB each, split skewed join partitions,
-# read input in 256 MB splits, and keep timestamps in UTC.
+# read input in 256 MB splits, and keep timestamps in UTC.  The web UI is off unless a
+# caller turns it on through ``conf``.
 CLUSTER_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -162,6 +162,12 @@ class Warehouse:
         record.coalesce(1).write.mode("append").parquet(self._log_path(name))
         self._committed[name] = (version, None)
 
+    def reset(self, names: list[str]) -> None:
+        """Retire every named table (see :meth:`drop`), as a full rebuild starts."""
+        for name in names:
+            if self.exists(name):
+                self.drop(name)
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Add rows to a table written in place, matching its columns by name."""
         if self._has_data(name):

@@ -47,3 +47,23 @@ def test_snapshot_update_is_idempotent(spark, sf01):
     once = snapshots.update_order_snapshot(s.snapshot_open, s.current_headers, "2021-07-16")
     twice = snapshots.update_order_snapshot(once, s.current_headers, "2021-07-16")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_warehouse_versions_drop_and_reset(spark):
+    from starmart.sources.warehouse import Warehouse
+
+    root = tempfile.mkdtemp(prefix="wh-")
+    wh = Warehouse(spark, root)
+    assert wh.replace("t", spark.range(3)) == 3
+    assert wh.replace("t", spark.range(5)) == 5
+    other = Warehouse(spark, root)
+    assert other.current_version("t")[0] == 2 and other.table("t").count() == 5
+    other.drop("t")
+    assert not Warehouse(spark, root).exists("t")
+    with pytest.raises(LookupError):
+        Warehouse(spark, root).table("t")
+    assert wh.replace("t", spark.range(2)) == 2
+    wh.replace("u", spark.range(1))
+    Warehouse(spark, root).reset(["t", "u", "never_written"])
+    fresh = Warehouse(spark, root)
+    assert not fresh.exists("t") and not fresh.exists("u")
