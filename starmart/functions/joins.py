@@ -27,11 +27,6 @@ def mark_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def known_bound(df: DataFrame) -> int | None:
-    """The recorded row bound of ``df``, if any."""
-    return _BOUNDS.get(df)
-
-
 def keep_bound(parent: DataFrame, derived: DataFrame) -> DataFrame:
     """Carry the parent's recorded bound to a projection or filter of it."""
     known = _BOUNDS.get(parent)

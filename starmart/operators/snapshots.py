@@ -34,7 +34,8 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def _open_rows(lines: DataFrame, as_of) -> DataFrame:
+def open_rows_from_lines(lines: DataFrame, as_of) -> DataFrame:
+    """Snapshot rows for the unshipped lines among joined order lines."""
     return lines.where(F.col("shipped_date").isNull()).select(
         "order_id",
         "item_id",
@@ -60,7 +61,7 @@ def open_order_snapshot(
     days from the order date to ``as_of``; shipment and delivery keys are null.
     """
     unshipped = orders.where(F.col("shipped_date").isNull())
-    return _open_rows(order_lines(unshipped, items), as_of)
+    return open_rows_from_lines(order_lines(unshipped, items), as_of)
 
 
 def update_order_snapshot(
@@ -152,7 +153,7 @@ def refreshed_rows(snapshot: DataFrame, headers: DataFrame, items: DataFrame) ->
     new_lines = order_lines(open_now, distinct_lines(items)).join(
         snapshot.select("order_id", "item_id"), ["order_id", "item_id"], "left_anti"
     )
-    added = _open_rows(new_lines, "1970-01-01").select(
+    added = open_rows_from_lines(new_lines, "1970-01-01").select(
         *[c for c in SNAPSHOT_COLUMNS if c != "days_pending"],
         F.lit(None).cast("int").alias("days_pending"),
         F.lit(True).alias("_cur"),

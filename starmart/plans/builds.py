@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.joins import lookup_join
 from starmart.operators import changes, hierarchy, snapshots
 from starmart.plans.extract import UPDATE_DATE, StarSchema
-from starmart.plans.reports import FACTS_SQL
+from starmart.plans.reports import FACTS_SQL, order_counts_both
 from starmart.sources.readers import FileSource, read_source
 
 AS_OF_INSTANT = "2021-07-01T00:00:00+00:00"
@@ -91,8 +91,6 @@ def run_order_snapshot_refresh(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_order_counts_refreshed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order counts after the feed: facts rebuilt from current headers, snapshot refreshed."""
-    from starmart.plans.reports import order_counts_both
-
     s = StarSchema(spark, source_dir)
     now = s.after_changes()
     snap = snapshots.refresh_order_snapshot(

@@ -119,7 +119,7 @@ def warehouse_full_load(
         "fact_order": facts.fact_order_from_lines(lines),
         "fact_shipment": facts.fact_shipment_from_lines(lines),
         "fact_store_stock": star.fact_store_stock,
-        "fact_order_snapshot": snapshots._open_rows(lines, as_of),
+        "fact_order_snapshot": snapshots.open_rows_from_lines(lines, as_of),
     }
     writes = {}
     for name, df in fact_frames.items():

@@ -37,11 +37,8 @@ from starmart.operators import changes, snapshots
 from starmart.operators.facts import distinct_headers
 from starmart.plans.extract import UPDATE_DATE, StarSchema
 from starmart.schemas import ORDER_CHANGES
-from starmart.sources.readers import read_table
 from starmart.sources.warehouse import Warehouse
 
-FEED_COLUMNS = ORDER_CHANGES.column_names
-
 
 def _pending(col_prefix: str = "") -> F.Column:
     return F.col(f"{col_prefix}order_status").isin(1, 2) & F.col(
