@@ -150,14 +150,20 @@ def register_sources(
     source: FileSource | JdbcSource,
     tables: list[str] | None = None,
     prefix: str = "",
+    partition_columns: dict[str, str] | None = None,
+    num_partitions: int = 64,
 ) -> None:
     """Expose source tables as temporary views so SQL can join them with lake tables.
 
     A view over a JDBC source stays live: every query against it reads the database
     with the query's filters and columns pushed down, and nothing is copied first.
+    ``partition_columns`` names, per table, an integer key to read in parallel ranges.
     """
+    keys = partition_columns or {}
     for name in tables or list(ALL_SOURCE_TABLES):
-        read_source(spark, source, name).createOrReplaceTempView(prefix + name)
+        read_source(spark, source, name, keys.get(name), num_partitions).createOrReplaceTempView(
+            prefix + name
+        )
 
 
 def declared_schema_ddl(table: str) -> str:
