@@ -40,6 +40,8 @@ def test_extract_validation_quarantines_broken_rows(spark):
     import golden
 
     root = fresh()
+    # Made-up store rows for the test: a missing name, an over-long phone number, a key
+    # shared by two different rows, and an exact repeat.
     rows = list(golden.ROWS["stores"]) + [
         (3, None, None, None, None, None, None, None),
         (4, "Four", "555-0004-with-a-far-too-long-number", None, None, None, None, None),
