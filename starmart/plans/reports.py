@@ -1,8 +1,9 @@
 """The warehouse reports and their corrected variants.
 
 Every report takes warehouse tables (facts and dimensions) and returns a lazy DataFrame.
-Several of the classic statements join two line-grain facts on ``order_id``, so an order
-with n lines counts n * n times.  Those results are reproduced exactly without ever
+Money is summed as whole cents (exact, on Spark's fast integer path) and turned back
+into ``decimal(38,2)`` once.  Several of the classic statements join two line-grain facts
+on ``order_id``, so an order with n lines counts n * n times.  Those results are reproduced exactly without ever
 building the pairs: each fact is first reduced to order grain (line counts and sums),
 the reduced sides are joined one row per order, and the pair totals follow as products.
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, key_to_date, quarter_key_range
 from starmart.functions.joins import checked_broadcast, keep_bound, lookup_join
+from starmart.functions.money import cents, from_cents
 from starmart.functions.text import full_name
 
 AS_OF = "2021-06-23"
@@ -27,7 +29,6 @@ TEAM_YEAR = 2017
 TEAM_QUARTER = 1
 # The calendar has a fixed number of days; it is broadcast behind this row bound.
 CALENDAR_BROADCAST_ROWS = 1_000_000
-TOTAL = "decimal(38,2)"
 
 
 def revenue_totals(
@@ -41,20 +42,20 @@ def revenue_totals(
     """
     o = fact_order.select(
         "order_id",
-        F.col("order_amount").alias("oa"),
-        F.col("discounted_order_amount").alias("oda"),
+        cents("order_amount").alias("oa"),
+        cents("discounted_order_amount").alias("oda"),
         F.lit(1).alias("o_line"),
-        F.lit(None).cast("decimal(10,2)").alias("sa"),
-        F.lit(None).cast("decimal(10,2)").alias("sda"),
+        F.lit(None).cast("bigint").alias("sa"),
+        F.lit(None).cast("bigint").alias("sda"),
         F.lit(0).alias("s_line"),
     )
     s = fact_shipment.select(
         "order_id",
-        F.lit(None).cast("decimal(10,2)").alias("oa"),
-        F.lit(None).cast("decimal(10,2)").alias("oda"),
+        F.lit(None).cast("bigint").alias("oa"),
+        F.lit(None).cast("bigint").alias("oda"),
         F.lit(0).alias("o_line"),
-        F.col("shipment_amount").alias("sa"),
-        F.col("discounted_shipment_amount").alias("sda"),
+        cents("shipment_amount").alias("sa"),
+        cents("discounted_shipment_amount").alias("sda"),
         F.lit(1).alias("s_line"),
     )
     names = [
@@ -66,7 +67,7 @@ def revenue_totals(
     if corrected:
         u = o.unionByName(s)
         return u.agg(
-            *[F.sum(c).cast(TOTAL).alias(n) for c, n in zip(["oa", "oda", "sa", "sda"], names)]
+            *[from_cents(F.sum(c)).alias(n) for c, n in zip(["oa", "oda", "sa", "sda"], names)]
         )
     per_order = (
         o.unionByName(s)
@@ -82,10 +83,10 @@ def revenue_totals(
         .where((F.col("n_o") > 0) & (F.col("n_s") > 0))
     )
     return per_order.agg(
-        F.sum(F.col("oa") * F.col("n_s")).cast(TOTAL).alias(names[0]),
-        F.sum(F.col("oda") * F.col("n_s")).cast(TOTAL).alias(names[1]),
-        F.sum(F.col("sa") * F.col("n_o")).cast(TOTAL).alias(names[2]),
-        F.sum(F.col("sda") * F.col("n_o")).cast(TOTAL).alias(names[3]),
+        from_cents(F.sum(F.col("oa") * F.col("n_s"))).alias(names[0]),
+        from_cents(F.sum(F.col("oda") * F.col("n_s"))).alias(names[1]),
+        from_cents(F.sum(F.col("sa") * F.col("n_o"))).alias(names[2]),
+        from_cents(F.sum(F.col("sda") * F.col("n_o"))).alias(names[3]),
     )
 
 
@@ -321,7 +322,7 @@ def team_sales(
         fact_order.where(F.col("order_date_id").between(lo, hi))
         .join(days, "order_date_id", "left_semi")
         .groupBy("staff_id")
-        .agg(F.sum("order_amount").alias("amount"))
+        .agg(F.sum(cents("order_amount")).alias("amount"))
     )
     managers = dim_staff.where(F.col("first_name") == manager_first_name).select(
         F.col("staff_id").alias("manager_id")
@@ -336,7 +337,7 @@ def team_sales(
     return lookup_join(sales.join(team, "staff_id"), names, "staff_id").select(
         "staff_id",
         "name",
-        (F.col("amount") * F.col("times")).cast(TOTAL).alias("sales_amount"),
+        from_cents(F.col("amount") * F.col("times")).alias("sales_amount"),
     )
 
 
