@@ -225,6 +225,9 @@ cur AS (
 """
 
 
+# Common table expressions naming ``cur``: the order headers after the whole feed.
+CURRENT_HEADERS_CTE = _headers_sql(None)
+
 ORDERS_AS_OF_SQL = f"WITH {_headers_sql('2021-07-01 00:00:00+00')} SELECT * FROM cur"
 
 ORDER_CHANGES_APPLY_SQL = f"WITH {_headers_sql(None)} SELECT * FROM cur"

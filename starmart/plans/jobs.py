@@ -19,6 +19,7 @@ from starmart.functions.concurrency import run_all
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import facts, integrity, snapshots
 from starmart.plans import integrity_runs, reports
+from starmart.plans.builds import CURRENT_HEADERS_CTE
 from starmart.plans.extract import EXTRACT_DATE, UPDATE_DATE, StarSchema
 from starmart.schemas import (
     ALL_SOURCE_TABLES,
@@ -542,3 +543,66 @@ def source_extract_validate(
 def run_source_extract_validate(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_extract_validate(spark, source_dir, new_run_dir(spark, "staging"))
 
+
+
+# ---------------------------------------------------------------------------------------
+# The warehouse's own operations over real tables: scan, append by name, rebuild.
+
+
+def warehouse_scan(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Load the customer dimension into the warehouse and read it back in full."""
+    wh = Warehouse(spark, warehouse_dir)
+    wh.replace("dim_customer", StarSchema(spark, source_dir).dim_customer)
+    return wh.table("dim_customer")
+
+
+def warehouse_append(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Append order headers by column name: the extract, then orders new in the feed.
+
+    The new headers arrive with their columns in another order and are matched to the
+    table by name and cast to its types.  Returns the table after both appends.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    star = StarSchema(spark, source_dir)
+    extract = star.table("store_orders")
+    wh.append("order_headers", extract)
+    new_orders = star.current_headers.join(extract.select("order_id"), "order_id", "left_anti")
+    wh.append("order_headers", new_orders.select(*reversed(new_orders.columns)))
+    return wh.table("order_headers")
+
+
+def warehouse_rebuild(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Rebuild the store dimension: publish, retire, publish again; returns the result.
+
+    Each step is a new committed version; the retired table is hidden, not deleted.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    built = StarSchema(spark, source_dir).dim_store
+    wh.replace("dim_store", built)
+    wh.reset(["dim_store"])
+    wh.replace("dim_store", built)
+    return wh.table("dim_store")
+
+
+def run_warehouse_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_scan(spark, source_dir, new_run_dir(spark, "scan"))
+
+
+def run_warehouse_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_append(spark, source_dir, new_run_dir(spark, "append"))
+
+
+def run_warehouse_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse_rebuild(spark, source_dir, new_run_dir(spark, "rebuild"))
+
+
+WAREHOUSE_APPEND_SQL = f"""
+WITH {CURRENT_HEADERS_CTE}
+SELECT order_id, customer_id, order_status, order_date, required_date, shipped_date,
+       store_id, staff_id
+FROM store_orders
+UNION ALL
+SELECT order_id, customer_id, order_status, order_date, required_date, shipped_date,
+       store_id, staff_id
+FROM cur WHERE order_id NOT IN (SELECT order_id FROM store_orders)
+"""
