@@ -307,20 +307,7 @@ def _remaining(tables, removed, foreign_keys, table, column, values):
     return out
 
 
-def blocking_rows(
-    tables: dict[str, DataFrame],
-    table: str,
-    column: str,
-    values,
-    foreign_keys: tuple[ForeignKey, ...] = SOURCE_FOREIGN_KEYS,
-) -> DataFrame:
-    """Surviving rows that refer by a NO ACTION key to a row the cascade removes.
-
-    One row per distinct blocking row: ``table_name``, ``row_id`` (its single-column
-    primary key) and ``referenced_id`` (the removed key it refers to).
-    """
-    removed = removed_rows(tables, table, column, values, foreign_keys)
-    remaining = _remaining(tables, removed, foreign_keys, table, column, values)
+def _blocking(removed, remaining, foreign_keys, spark) -> DataFrame:
     parts = []
     for fk in foreign_keys:
         if fk.cascade or fk.parent not in removed:
@@ -337,11 +324,27 @@ def blocking_rows(
             )
         )
     if not parts:
-        schema = "table_name string, row_id bigint, referenced_id bigint"
-        return next(iter(tables.values())).sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], "table_name string, row_id bigint, referenced_id bigint")
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def blocking_rows(
+    tables: dict[str, DataFrame],
+    table: str,
+    column: str,
+    values,
+    foreign_keys: tuple[ForeignKey, ...] = SOURCE_FOREIGN_KEYS,
+) -> DataFrame:
+    """Surviving rows that refer by a NO ACTION key to a row the cascade removes.
+
+    One row per distinct blocking row: ``table_name``, ``row_id`` (its single-column
+    primary key) and ``referenced_id`` (the removed key it refers to).
+    """
+    removed = removed_rows(tables, table, column, values, foreign_keys)
+    remaining = _remaining(tables, removed, foreign_keys, table, column, values)
+    return _blocking(removed, remaining, foreign_keys, tables[table].sparkSession)
+
+
 def cascade_delete(
     tables: dict[str, DataFrame],
     table: str,
@@ -353,14 +356,16 @@ def cascade_delete(
 
     Dependants go along every cascading key, repeatedly.  Raises
     :class:`RestrictViolation` when a surviving row would still refer by a NO ACTION key
-    to a removed row.
+    to a removed row.  The removed rows are planned once and serve both the check and
+    the returned tables.
     """
-    blocking = blocking_rows(tables, table, column, values, foreign_keys)
+    removed = removed_rows(tables, table, column, values, foreign_keys)
+    remaining = _remaining(tables, removed, foreign_keys, table, column, values)
+    blocking = _blocking(removed, remaining, foreign_keys, tables[table].sparkSession)
     if blocking.limit(1).count() > 0:
         sample = [tuple(r) for r in blocking.limit(5).collect()]
         raise RestrictViolation(f"delete refused; rows still refer to removed keys: {sample}")
-    removed = removed_rows(tables, table, column, values, foreign_keys)
-    return _remaining(tables, removed, foreign_keys, table, column, values)
+    return remaining
 
 
 def cascade_rekey(
