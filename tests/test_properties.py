@@ -122,3 +122,19 @@ def test_column_rules_find_injected_faults(spark):
     assert got[("order_status", "not_null")] == 1
     assert got[("order_date", "not_null")] == 1
     assert ("customer_id", "not_null") not in got
+
+
+def test_rekey_changes_count_the_rows_that_differ(spark, sf01):
+    from starmart.plans import integrity_runs
+
+    before = integrity_runs.source_tables(spark, sf01)
+    mapping = {1: 5_000_000_000_000}
+    after = integrity.cascade_rekey(before, "stores", mapping)
+    reported = {r.table_name: r.rows_changed
+                for r in integrity_runs.rekey_changes(before, "stores", mapping).collect()}
+    for name, df in before.items():
+        # Rows of the old table that no longer appear unchanged after the re-key
+        # (exceptAll compares nulls as equal and keeps repeats).
+        gone = df.exceptAll(after[name].select(*df.columns)).count()
+        assert gone == reported[name], name
+        assert after[name].count() == df.count()
