@@ -25,6 +25,22 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _UNEVEN_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
 
 
+# The groups of exact copies in DuckDB's SQL, over the table ``documents``.
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS body
+    FROM documents
+)
+SELECT doc_id,
+       min(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept,
+       sha256(body) AS text_sha256
+FROM texts
+WINDOW same AS (PARTITION BY body)
+"""
+
+
 def normalised(text_col: str) -> Column:
     """The text with every run of ASCII white space as one space; null as empty."""
     return F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), _UNEVEN_SPACE, " ")

@@ -7,15 +7,16 @@ related languages are then told apart by one machine for each pair inside that f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from starmart.llm.common import bounded_sample, held_out, read_table
 
@@ -62,18 +63,13 @@ def letter_features(text: str | None) -> np.ndarray | None:
     padded[1:-1] = np.where(letter, codes, 0)
     pairs = padded[:-1] * np.uint32(0x9E3779B1) + padded[1:] * np.uint32(0x85EBCA77)
     triples = pairs[:-1] * np.uint32(0xC2B2AE3D) + padded[2:] * np.uint32(0x27D4EB2F)
-    pairs = pairs[letter_pairs(padded)]
+    pairs = pairs[(padded[:-1] > 0) | (padded[1:] > 0)]
     triples = triples[padded[1:-1] > 0]
     counts = np.bincount(np.concatenate((pairs, triples)) >> np.uint32(20), minlength=FEATURES)
     vector = np.sqrt(counts).astype(np.float32)
     return vector / np.linalg.norm(vector)
 
 
-def letter_pairs(padded: np.ndarray) -> np.ndarray:
-    """Neighbours of which at least one is a letter."""
-    return (padded[:-1] > 0) | (padded[1:] > 0)
-
-
 def fit_machine(x: np.ndarray, y: np.ndarray, steps: int = 200, penalty: float = 1e-4) -> np.ndarray:
     """Weights and intercept of a linear support vector machine with squared hinge loss.
 
@@ -173,39 +169,39 @@ def fit_language_model(
     return LanguageModel(PairwiseChoice.fit(x, families), within)
 
 
-def predict_language(
-    docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+def language_column(model: LanguageModel | None, text: Column) -> Column:
+    """Struct of ``lang`` and ``score`` (0 to 1) for every whole text.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text when
     nothing was learned.
     """
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                vectors = [letter_features(text.as_py()) for text in batch["text"]]
-                known = [k for k, v in enumerate(vectors) if v is not None and model]
-                langs = np.full(len(vectors), UNDETERMINED, object)
-                scores = np.zeros(len(vectors))
+    @F.arrow_udf(StructType().add("lang", StringType()).add("score", DoubleType()))
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            langs = np.full(len(batch), UNDETERMINED, object)
+            scores = np.zeros(len(batch))
+            for at in range(0, len(batch) if model else 0, 256):
+                vectors = [letter_features(text.as_py()) for text in batch[at : at + 256]]
+                known = [k for k, vector in enumerate(vectors) if vector is not None]
                 if known:
-                    x = np.array([vectors[k] for k in known])
-                    langs[known], scores[known] = model.predict(x)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                    ["id", "lang_pred", "score"],
-                )
+                    rows = np.array(known) + at
+                    langs[rows], scores[rows] = model.predict(np.array([vectors[k] for k in known]))
+            yield pa.StructArray.from_arrays(
+                [pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]
+            )
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(predict, "id long, lang_pred string, score double")
+    return predict(text)
 
 
 def run_language_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of all documents, learned without the held-out quarter."""
     docs = read_table(spark, source_dir, "documents")
     model = fit_language_model(docs.where(~held_out("doc_id")))
-    return predict_language(docs, model).select(
-        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "lang_pred", "score"
+    found = docs.select("doc_id", language_column(model, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        F.col("found.score").alias("score"),
     )
