@@ -2,7 +2,8 @@
 
 Jobs write into the shared folder that the cluster names as its checkpoint directory
 (``spark.checkpoint.dir``, or one set with ``SparkContext.setCheckpointDir``), so every
-executor sees the same files and a lost executor never takes data with it.
+executor sees the same files and a lost executor never takes data with it.  A session
+without that setting works under its warehouse folder, which executors share as well.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder, or a folder in its warehouse without one."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
@@ -21,10 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         # SparkContext appends a unique child folder; use its parent as the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError(
-        "No shared folder: set spark.checkpoint.dir (or call "
-        "SparkContext.setCheckpointDir) to a location every executor can reach."
-    )
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
