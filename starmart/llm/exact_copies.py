@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 from starmart.functions.workdirs import new_run_dir
 from starmart.llm.common import read_table, staged
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+# Many small stores share a disk, so none reserves space ahead of its data, and only
+# changes are sent to the shared folder.
+_STATE_CONF = {
+    f"{_STATE}providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE}rocksdb.allowFAllocate": "false",
+    f"{_STATE}rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # A run of white space that is not one plain space already.
 _UNEVEN_SPACE = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
@@ -68,8 +76,9 @@ def update_copy_groups(spark: SparkSession, fingerprints: str, state: str) -> Da
         # A repeated batch replaces its own folder.
         changed.write.mode("overwrite").parquet(f"{state}/groups/batch={batch}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_CONF}
+    for name, value in _STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         query = (
             groups.writeStream.outputMode("update")
@@ -79,7 +88,11 @@ def update_copy_groups(spark: SparkSession, fingerprints: str, state: str) -> Da
             .start()
         )
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     query.awaitTermination()
 
     stored = "digest string, keeper struct<id: long, file: string>, group_size long, batch long"
