@@ -26,7 +26,7 @@ def _rewire(edges: DataFrame, larger_only: bool) -> DataFrame:
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
             .union(low.select("a", F.col("low").alias("b")))
         )
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,6 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         state = now
         stars = staged(_rewire(current, larger_only=True), "components")
-        current = staged(_rewire(stars, larger_only=False), "components")
+        current = staged(_rewire(stars, larger_only=False).distinct(), "components")
     roots = current.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)

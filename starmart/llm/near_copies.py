@@ -4,7 +4,7 @@
    Documents with equal sets form a class and go on as one.
 2. The smallest hashes of a set are its sketch.  Inverted lists over runs of retained
    values bring together documents that share such a run; every member of a list is
-   compared with two others of it by the sketch of their union, which estimates how
+   compared with its first by the sketch of their union, which estimates how
    similar the sets are.  What stays linked forms rough groups.
 3. Inside a rough group all links are decided by the sizes of the intersections of the full
    sets.  A group too large for one task is cut into blocks: blocks are linked
@@ -36,7 +36,7 @@ RUN = 3
 # the estimate falls this low for fewer than one pair in a million.
 LEAST_ESTIMATE = 0.5
 # Documents of a rough group that one task compares with each other.
-BLOCK = 1024
+BLOCK = 2048
 CENTRAL = 16
 
 _SPACE = np.zeros(256, bool)
@@ -142,12 +142,8 @@ def estimated_similarity(a: bytes, b: bytes) -> float:
 def _rough_groups(classes: DataFrame) -> DataFrame:
     """``id`` and ``component`` of classes that their sketches link."""
     lists = staged(_inverted_lists(classes), "near-copies")
-    ends = (
-        lists.groupBy("run")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low <> high")
-    )
-    pairs = lists.join(ends, "run").select("id", F.explode(F.array("low", "high")).alias("other"))
+    first = lists.groupBy("run").agg(F.min("id").alias("other"), F.count("*").alias("n"))
+    pairs = lists.join(first.where("n > 1").drop("n"), "run").select("id", "other")
     pairs = pairs.where("id <> other").distinct()
     sketches = classes.select("id", "sketch")
     sketched = pairs.join(sketches, "id").join(
