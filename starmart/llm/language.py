@@ -102,8 +102,11 @@ class PairwiseChoice:
         machines = []
         for a, b in combinations(names, 2):
             pair = (labels == a) | (labels == b)
-            sign = np.where(labels[pair] == a, 1, -1).astype(np.float32)
-            machines.append(fit_machine(x[pair], sign))
+            sign = np.where(labels == a, 1, -1).astype(np.float32)
+            if pair.all():
+                machines.append(fit_machine(x, sign))
+            else:
+                machines.append(fit_machine(x[pair], sign[pair]))
         return cls(names, np.array(machines, np.float32).reshape(-1, x.shape[1] + 1))
 
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,11 +162,14 @@ def fit_language_model(
         for text in (row.text, " ".join(words[middle : middle + 6])):
             vector = letter_features(text)
             if vector is not None:
-                vectors.append(vector)
+                vectors.append(vector.astype(np.float16))
                 labels.append(row.lang)
     if not vectors:
         return None
-    x, langs = np.array(vectors), np.array(labels, object)
+    x, langs = np.empty((len(vectors), FEATURES), np.float32), np.array(labels, object)
+    for k, vector in enumerate(vectors):
+        x[k] = vector
+    vectors.clear()
     families = np.array([family_of(one) for one in labels], object)
     within = {f: PairwiseChoice.fit(x[families == f], langs[families == f]) for f in set(families)}
     return LanguageModel(PairwiseChoice.fit(x, families), within)
