@@ -1,10 +1,8 @@
-"""Join helpers that broadcast a side only when its size has been checked.
+"""Broadcast hints for tables that are small by construction.
 
-A lookup side is broadcast only when it is proven small: either its size is bounded by
-construction (the calendar, a parameter list, a per-partition summary) or taking at most
-``n + 1`` rows of it shows it has at most ``n`` rows.  Otherwise the join is left to
-Spark's shuffle join, where adaptive execution can still switch strategy at runtime and
-split skewed partitions.
+The calendar, parameter lists and key maps passed as arguments have a size that does not
+depend on the data; they are recorded with :func:`mark_bounded`.  Every other join is left
+to adaptive execution, which measures bytes at run time and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
+# Bounded tables up to this many rows are broadcast to every task.
+BROADCAST_ROWS = 200_000
 
-# Known row-count bounds: frames sized by construction, and frames already checked.
 _BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
 
 
@@ -35,34 +32,7 @@ def keep_bound(parent: DataFrame, derived: DataFrame) -> DataFrame:
     return derived
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``.
-
-    A bound recorded for this frame (by construction or by an earlier check) is used
-    instead of running the check again.
-    """
+def broadcast_bounded(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` when its recorded bound is small, else ``df`` unchanged."""
     known = _BOUNDS.get(df)
-    if known is not None and known <= max_rows:
-        return True
-    # take() scans input splits a few at a time and stops once it has enough rows, so a
-    # large table is rejected after reading a handful of splits; no column is read.
-    small = len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-    if small:
-        _BOUNDS[df] = max_rows
-    return small
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on,
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a lookup table whose key is unique, broadcasting it only when it is small."""
-    return df.join(checked_broadcast(lookup, max_broadcast_rows), on, how)
+    return F.broadcast(df) if known is not None and known <= BROADCAST_ROWS else df

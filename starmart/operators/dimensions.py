@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import as_date, date_key
-from starmart.functions.joins import checked_broadcast, lookup_join, mark_bounded
+from starmart.functions.joins import mark_bounded
 from starmart.functions.text import fill_unknown
 
 CALENDAR_START = "2016-01-01"
@@ -28,8 +28,8 @@ def dim_product(
     A product whose brand or category is missing is left out (inner joins), as is a
     product with a null key.  Brands and categories are broadcast when they are small.
     """
-    b = checked_broadcast(brands.select("brand_id", "brand_name"))
-    c = checked_broadcast(categories.select("category_id", "category_name"))
+    b = brands.select("brand_id", "brand_name")
+    c = categories.select("category_id", "category_name")
     return (
         products.where(F.col("product_id").isNotNull())
         .join(b, "brand_id")
@@ -88,7 +88,7 @@ def dim_staff(staffs: DataFrame) -> DataFrame:
         F.col("last_name").alias("manager_last_name"),
     )
     return (
-        lookup_join(staffs.where(F.col("staff_id").isNotNull()), managers, "manager_id")
+        staffs.where(F.col("staff_id").isNotNull()).join(managers, "manager_id", "left")
         .select(
             "staff_id",
             "first_name",

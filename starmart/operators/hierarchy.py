@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.functions.joins import checked_broadcast
 from starmart.functions.workdirs import cut_lineage
 
 
@@ -52,10 +51,8 @@ def hierarchy_bridge(
     :class:`HierarchyCycleError` if a chain of parents returns to a node on it.
     """
     nodes = cut_lineage(_nodes(df, id_col, parent_col))
-    edges = checked_broadcast(
-        nodes.where(F.col("parent").isNotNull()).select(
-            F.col("id").alias("anc"), F.col("parent").alias("next_anc")
-        )
+    edges = nodes.where(F.col("parent").isNotNull()).select(
+        F.col("id").alias("anc"), F.col("parent").alias("next_anc")
     )
     levels = [nodes.select(F.col("id").alias("anc"), F.col("id").alias("sub"), F.lit(0).alias("depth"))]
     frontier = nodes.where(F.col("parent").isNotNull()).select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.joins import checked_broadcast
+from starmart.functions.joins import broadcast_bounded, mark_bounded
 from starmart.functions.numbering import consecutive_numbers
 from starmart.schemas import (
     ALL_SOURCE_TABLES,
@@ -276,7 +276,9 @@ def removed_rows(
     """
     spark = next(iter(tables.values())).sparkSession
     dtype = tables[table].schema[column].dataType
-    target = checked_broadcast(_key_frame(spark, values, dtype, column))
+    target = broadcast_bounded(
+        mark_bounded(_key_frame(spark, values, dtype, column), len(values))
+    )
     removed = {table: tables[table].join(target, column, "left_semi")}
     cascading = [fk for fk in foreign_keys if fk.cascade]
     for t in _dependency_order(list(tables), cascading):
@@ -294,7 +296,9 @@ def _remaining(tables, removed, foreign_keys, table, column, values):
     spark = next(iter(tables.values())).sparkSession
     out = dict(tables)
     dtype = tables[table].schema[column].dataType
-    target = checked_broadcast(_key_frame(spark, values, dtype, column))
+    target = broadcast_bounded(
+        mark_bounded(_key_frame(spark, values, dtype, column), len(values))
+    )
     out[table] = tables[table].join(target, column, "left_anti")
     cascading = [fk for fk in foreign_keys if fk.cascade]
     for t in _dependency_order(list(tables), cascading):
@@ -387,8 +391,8 @@ def cascade_rekey(
         m = mapping.toDF("_sm_old", "_sm_new")
     else:
         schema = T.StructType([T.StructField("_sm_old", dtype), T.StructField("_sm_new", dtype)])
-        m = spark.createDataFrame(list(mapping.items()), schema)
-    m = checked_broadcast(m)
+        m = mark_bounded(spark.createDataFrame(list(mapping.items()), schema), len(mapping))
+    m = broadcast_bounded(m)
     for fk in foreign_keys:
         if fk.parent == table and not fk.cascade:
             held = tables[fk.child].join(

@@ -1,7 +1,8 @@
 """Dimension, bridge, fact, snapshot and change-feed builds over one source folder.
 
 Each ``run_*`` function reads the operational tables of ``source_dir`` under their
-declared schemas and returns the lazily planned result.  The ``*_SQL`` constants state the
+declared schemas and returns the result; tables of the warehouse are
+stored first and read back.  The ``*_SQL`` constants state the
 same results independently as plain SQL over the source tables (DuckDB dialect).
 """
 
@@ -9,33 +10,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.joins import lookup_join
+from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes, hierarchy, snapshots
+from starmart.operators.facts import year_of_key
 from starmart.plans.extract import UPDATE_DATE, StarSchema
 from starmart.plans.reports import FACTS_SQL, order_counts_both
 from starmart.sources.readers import FileSource, read_source
+from starmart.sources.warehouse import Warehouse
 
 AS_OF_INSTANT = "2021-07-01T00:00:00+00:00"
 
 
+def _stored(
+    spark: SparkSession,
+    name: str,
+    df: DataFrame,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+) -> DataFrame:
+    """Publish ``df`` in a fresh warehouse and return the stored table."""
+    wh = Warehouse(spark, new_run_dir(spark, "build"))
+    wh.replace(name, df, partition_by, sort_by)
+    return wh.table(name).select(*df.columns)
+
+
 def run_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_product
+    return _stored(spark, "dim_product", StarSchema(spark, source_dir).dim_product)
 
 
 def run_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_customer
+    return _stored(spark, "dim_customer", StarSchema(spark, source_dir).dim_customer)
 
 
 def run_dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_store
+    return _stored(spark, "dim_store", StarSchema(spark, source_dir).dim_store)
 
 
 def run_dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).dim_staff
+    return _stored(spark, "dim_staff", StarSchema(spark, source_dir).dim_staff)
 
 
 def run_staff_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).staff_hierarchy
+    return _stored(spark, "staff_hierarchy", StarSchema(spark, source_dir).staff_hierarchy)
 
 
 def run_hierarchy_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,7 +59,14 @@ def run_hierarchy_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).fact_order
+    """The order fact by order year; lines without a customer are flagged in a side table."""
+    wh = Warehouse(spark, new_run_dir(spark, "build"))
+    fact = StarSchema(spark, source_dir).fact_order
+    dated = fact.withColumn("order_year", year_of_key("order_date_id"))
+    wh.replace("fact_order", dated, ["order_year"], ["order_year", "order_date_id"])
+    stored = wh.table("fact_order").select(*fact.columns)
+    wh.replace("fact_order_without_customer", stored.where("customer_id is null"))
+    return stored
 
 
 def run_fact_order_rate_discount(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,15 +74,21 @@ def run_fact_order_rate_discount(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_fact_shipment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).fact_shipment
+    fact = StarSchema(spark, source_dir).fact_shipment
+    dated = fact.withColumn("shipment_year", year_of_key("shipment_date_id"))
+    order = ["shipment_year", "shipment_date_id"]
+    return _stored(spark, "fact_shipment", dated, ["shipment_year"], order).select(*fact.columns)
 
 
 def run_fact_store_stock(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).fact_store_stock
+    stock = StarSchema(spark, source_dir).fact_store_stock
+    wh = Warehouse(spark, new_run_dir(spark, "build"))
+    wh.overwrite_partitions("fact_store_stock", stock, ["date_id"])
+    return wh.table("fact_store_stock")
 
 
 def run_order_snapshot_open(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).snapshot_open
+    return _stored(spark, "order_snapshot", StarSchema(spark, source_dir).snapshot_open)
 
 
 def run_order_changes_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,19 +103,21 @@ def run_orders_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_order_changes_apply(spark: SparkSession, source_dir: str) -> DataFrame:
-    return StarSchema(spark, source_dir).current_headers
+    return _stored(spark, "store_orders", StarSchema(spark, source_dir).current_headers)
 
 
 def run_order_snapshot_update(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarSchema(spark, source_dir)
-    return snapshots.update_order_snapshot(s.snapshot_open, s.current_headers, UPDATE_DATE)
+    updated = snapshots.update_order_snapshot(s.snapshot_open, s.current_headers, UPDATE_DATE)
+    return _stored(spark, "order_snapshot", updated)
 
 
 def run_order_snapshot_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarSchema(spark, source_dir)
-    return snapshots.refresh_order_snapshot(
+    refreshed = snapshots.refresh_order_snapshot(
         s.snapshot_open, s.current_headers, s.table("order_items"), UPDATE_DATE
     )
+    return _stored(spark, "order_snapshot", refreshed)
 
 
 def run_order_counts_refreshed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -109,7 +140,7 @@ def live_orders_with_zip(orders: DataFrame, dim_customer: DataFrame) -> DataFram
         ["order_id"]
     )
     zips = dim_customer.select("customer_id", "zip_code")
-    return lookup_join(headers, zips, "customer_id").select(
+    return headers.join(zips, "customer_id", "left").select(
         "order_id", "customer_id", "order_status", "zip_code"
     )
 
@@ -131,15 +162,6 @@ def run_lake_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------
 # Reference SQL over the source tables.
 
-DIM_PRODUCT_SQL = """
-SELECT p.product_id, p.product_name, p.list_price, CAST(p.model_year AS INTEGER) AS model_year,
-       b.brand_name, c.category_name
-FROM products p
-JOIN brands b ON p.brand_id = b.brand_id
-JOIN categories c ON p.category_id = c.category_id
-WHERE p.product_id IS NOT NULL
-"""
-
 DIM_CUSTOMER_SQL = """
 SELECT customer_id, first_name, last_name,
        COALESCE(phone, 'Unknown') AS phone, COALESCE(email, 'Unknown') AS email,
@@ -154,15 +176,6 @@ SELECT store_id, store_name, COALESCE(phone, 'Unknown') AS phone,
 FROM stores WHERE store_id IS NOT NULL
 """
 
-DIM_STAFF_SQL = """
-SELECT s.staff_id, s.first_name, s.last_name,
-       COALESCE(s.phone, 'Unknown') AS phone, COALESCE(s.email, 'Unknown') AS email,
-       CAST(s.active AS BOOLEAN) AS active, s.manager_id,
-       s2.first_name AS manager_first_name, s2.last_name AS manager_last_name
-FROM staffs s LEFT JOIN staffs s2 ON s.manager_id = s2.staff_id
-WHERE s.staff_id IS NOT NULL
-"""
-
 STAFF_HIERARCHY_SQL = """
 WITH RECURSIVE
 staff AS (SELECT DISTINCT staff_id, manager_id FROM staffs),

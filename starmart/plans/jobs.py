@@ -194,33 +194,37 @@ def fact_load(
         "fact_order": facts.fact_order_from_lines(lines),
         "fact_shipment": facts.fact_shipment_from_lines(lines),
     }
-    summaries, writes = [], {}
+    writes = {}
     for name, df in loads.items():
         year_col, key = FACT_PARTITIONS[name]
         staged = _with_year(df, name)
         good, bad = split_required(staged, name)
         writes[name] = _overwrite(wh, name, good, [year_col], [key])
         writes[f"{name}_quarantine"] = _overwrite(wh, f"{name}_quarantine", bad, [year_col])
-        summaries.append(_year_summary(name, staged, year_col, FACT_REQUIRED_COLUMNS[name]))
     stock = facts.fact_store_stock(star.table("stocks"), snapshot_date)
     writes["fact_store_stock"] = _overwrite(wh, "fact_store_stock", stock, ["date_id"])
     run_all(writes)
-    summaries.append(
-        _year_summary("fact_store_stock", stock.withColumn("y", facts.year_of_key("date_id")), "y", ())
-    )
+    summaries = [_year_summary(wh, name, F.col(FACT_PARTITIONS[name][0]), True) for name in loads]
+    summaries.append(_year_summary(wh, "fact_store_stock", facts.year_of_key("date_id"), False))
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _year_summary(name: str, df: DataFrame, year_col: str, required) -> DataFrame:
-    bad = (
-        reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
-        if required
-        else F.lit(False)
+def _year_summary(wh: Warehouse, name: str, year, quarantined: bool) -> DataFrame:
+    """Rows stored per partition year, in the table and in its quarantine."""
+    kept = wh.table(name).select(year.cast("int").alias("partition_year"), F.lit(1).alias("kept"))
+    if quarantined:
+        held = wh.table(f"{name}_quarantine").select(
+            year.cast("int").alias("partition_year"), F.lit(0).alias("kept")
+        )
+        kept = kept.unionByName(held)
+    return (
+        kept.groupBy("partition_year")
+        .agg(
+            F.sum("kept").cast("bigint").alias("rows_written"),
+            F.sum(1 - F.col("kept")).cast("bigint").alias("rows_quarantined"),
+        )
+        .select(F.lit(name).alias("table_name"), "partition_year", "rows_written", "rows_quarantined")
     )
-    return df.groupBy(F.col(year_col).cast("int").alias("partition_year")).agg(
-        F.count(F.when(~bad, 1)).cast("bigint").alias("rows_written"),
-        F.count(F.when(bad, 1)).cast("bigint").alias("rows_quarantined"),
-    ).select(F.lit(name).alias("table_name"), "partition_year", "rows_written", "rows_quarantined")
 
 
 def run_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -247,12 +251,12 @@ def order_snapshot_maintenance(
     """
     wh = Warehouse(spark, warehouse_dir)
     star = StarSchema(spark, source_dir, as_of=opened_at)
-    if wh.current_version("fact_order_snapshot") is None:
-        wh.replace("fact_order_snapshot", star.snapshot_open)
-    start = wh.table("fact_order_snapshot")
+    if wh.current_version("order_snapshot") is None:
+        wh.replace("order_snapshot", star.snapshot_open)
+    start = wh.table("order_snapshot")
     updated = snapshots.update_order_snapshot(start, star.current_headers, updated_at)
-    wh.replace("fact_order_snapshot", updated)
-    return wh.table("fact_order_snapshot").select(*snapshots.SNAPSHOT_COLUMNS)
+    wh.replace("order_snapshot", updated)
+    return wh.table("order_snapshot").select(*snapshots.SNAPSHOT_COLUMNS)
 
 
 def run_order_snapshot_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:

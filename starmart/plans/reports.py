@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal, key_to_date, quarter_key_range
-from starmart.functions.joins import checked_broadcast, keep_bound, lookup_join
+from starmart.functions.joins import broadcast_bounded, keep_bound
 from starmart.functions.money import cents, from_cents
 from starmart.functions.text import full_name
 
@@ -28,7 +28,6 @@ TEAM_MANAGER = "Jannette"
 TEAM_YEAR = 2017
 TEAM_QUARTER = 1
 # The calendar has a fixed number of days; it is broadcast behind this row bound.
-CALENDAR_BROADCAST_ROWS = 1_000_000
 
 
 def revenue_totals(
@@ -200,7 +199,7 @@ def on_time_shipments(
 
 def _calendar(dim_date: DataFrame, *cols: str) -> DataFrame:
     cal = keep_bound(dim_date, dim_date.select("date_id", *cols))
-    return checked_broadcast(cal, CALENDAR_BROADCAST_ROWS)
+    return broadcast_bounded(cal)
 
 
 def orders_by_period(
@@ -286,7 +285,7 @@ def delayed_by_zip(
     )
     zips = dim_customer.select("customer_id", F.col("zip_code").alias("customer_zip_code"))
     return (
-        lookup_join(per_customer, zips, "customer_id")
+        per_customer.join(zips, "customer_id", "left")
         .groupBy("customer_zip_code")
         .agg(
             F.sum("d").cast("bigint").alias("delayed_shipments_count"),
@@ -314,9 +313,8 @@ def team_sales(
     """
     lo, hi = quarter_key_range(year, quarter)
     in_quarter = dim_date.where((F.col("year") == year) & (F.col("quarter") == quarter))
-    days = checked_broadcast(
+    days = broadcast_bounded(
         keep_bound(dim_date, in_quarter.select(F.col("date_id").alias("order_date_id"))),
-        CALENDAR_BROADCAST_ROWS,
     )
     sales = (
         fact_order.where(F.col("order_date_id").between(lo, hi))
@@ -334,7 +332,7 @@ def team_sales(
         .agg(F.count(F.lit(1)).alias("times"))
     )
     names = dim_staff.select("staff_id", full_name("first_name", "last_name").alias("name"))
-    return lookup_join(sales.join(team, "staff_id"), names, "staff_id").select(
+    return sales.join(team, "staff_id").join(names, "staff_id", "left").select(
         "staff_id",
         "name",
         from_cents(F.col("amount") * F.col("times")).alias("sales_amount"),
@@ -388,16 +386,6 @@ dim_date AS (
         FROM range(3000) t(i)))
 """
 
-REVENUE_TOTALS_SQL = f"""
-WITH {FACTS_SQL}
-SELECT CAST(SUM(fbo.order_amount) AS DECIMAL(38,2)) AS total_order_revenue,
-       CAST(SUM(fbo.discounted_order_amount) AS DECIMAL(38,2)) AS total_discounted_order_revenue,
-       CAST(SUM(fbs.shipment_amount) AS DECIMAL(38,2)) AS total_shipment_revenue,
-       CAST(SUM(fbs.discounted_shipment_amount) AS DECIMAL(38,2))
-         AS total_discounted_shipment_revenue
-FROM fact_order fbo JOIN fact_shipment fbs ON fbo.order_id = fbs.order_id
-"""
-
 REVENUE_TOTALS_CORRECTED_SQL = f"""
 WITH {FACTS_SQL}
 SELECT (SELECT CAST(SUM(order_amount) AS DECIMAL(38,2)) FROM fact_order) AS total_order_revenue,
@@ -409,16 +397,6 @@ SELECT (SELECT CAST(SUM(order_amount) AS DECIMAL(38,2)) FROM fact_order) AS tota
          AS total_discounted_shipment_revenue
 """
 
-ORDER_COUNTS_SQL = f"""
-WITH {FACTS_SQL}
-SELECT COUNT(DISTINCT fbo.order_id) AS total_orders,
-       COUNT(DISTINCT fbs.order_id) AS total_shipments,
-       COUNT(DISTINCT fbos.order_id) AS total_pending_orders
-FROM fact_order fbo
-LEFT JOIN fact_shipment fbs ON fbo.order_id = fbs.order_id
-LEFT JOIN fact_order_snapshot fbos ON fbo.order_id = fbos.order_id
-"""
-
 ORDER_COUNTS_CORRECTED_SQL = f"""
 WITH {FACTS_SQL}
 SELECT COUNT(DISTINCT fbo.order_id) AS total_orders,
@@ -431,17 +409,6 @@ LEFT JOIN (SELECT * FROM fact_order_snapshot
   ON fbo.order_id = fbos.order_id
 """
 
-STAFF_PROCESSING_SQL = f"""
-WITH {FACTS_SQL}
-SELECT fbo.staff_id,
-       COUNT(DISTINCT fbo.order_id) AS total_orders_handled,
-       AVG(CAST(strptime(CAST(fbo.order_date_id AS VARCHAR), '%Y%m%d') AS DATE)
-           - CAST(strptime(CAST(fbs.shipment_date_id AS VARCHAR), '%Y%m%d') AS DATE))
-         AS avg_order_processing_time
-FROM fact_order fbo LEFT JOIN fact_shipment fbs ON fbo.order_id = fbs.order_id
-GROUP BY fbo.staff_id
-"""
-
 STAFF_PROCESSING_CORRECTED_SQL = f"""
 WITH {FACTS_SQL},
 o AS (SELECT DISTINCT staff_id, order_id, order_date_id FROM fact_order),
@@ -454,16 +421,6 @@ FROM o LEFT JOIN s ON o.order_id = s.order_id
 GROUP BY o.staff_id
 """
 
-ON_TIME_SHIPMENTS_SQL = f"""
-WITH {FACTS_SQL}
-SELECT COUNT(DISTINCT fbs.order_id) AS total_on_time_shipments
-FROM fact_order fbs LEFT JOIN fact_shipment fbos ON fbs.order_id = fbos.order_id
-WHERE date_diff('day',
-                CAST(strptime(CAST(fbos.shipment_date_id AS VARCHAR), '%Y%m%d') AS DATE),
-                CAST(strptime(CAST(fbs.requirement_date_id AS VARCHAR), '%Y%m%d') AS DATE))
-      <= 0
-"""
-
 ON_TIME_SHIPMENTS_CORRECTED_SQL = f"""
 WITH {FACTS_SQL}
 SELECT COUNT(DISTINCT fbs.order_id) AS total_on_time_shipments
@@ -486,57 +443,6 @@ FROM fact_order fbo JOIN dim_date dd ON fbo.order_date_id = dd.date_id
 GROUP BY dd.year, dd.quarter ORDER BY dd.year, dd.quarter
 """
 
-DELAYED_BY_ZIP_SQL = f"""
-WITH {FACTS_SQL}, {DIM_DATE_SQL},
-dim_customer AS (
-  SELECT customer_id, COALESCE(zip_code, 'Unknown') AS zip_code FROM customers)
-SELECT dc.zip_code AS customer_zip_code,
-       CAST(SUM(CASE WHEN sdate.date IS NOT NULL AND rdate.date < sdate.date THEN 1
-                     WHEN sdate.date IS NULL AND rdate.date < DATE '2021-06-23' THEN 1
-                     ELSE 0 END) AS BIGINT) AS delayed_shipments_count,
-       COUNT(*) AS shipments_count
-FROM (SELECT order_id, customer_id, store_id, requirement_date_id FROM fact_order
-      GROUP BY order_id, customer_id, store_id, requirement_date_id) orders
-LEFT JOIN (SELECT order_id, shipment_date_id FROM fact_shipment
-           GROUP BY order_id, shipment_date_id) shipments
-  ON orders.order_id = shipments.order_id
-LEFT JOIN dim_customer dc ON orders.customer_id = dc.customer_id
-LEFT JOIN dim_date rdate ON orders.requirement_date_id = rdate.date_id
-LEFT JOIN dim_date sdate ON shipments.shipment_date_id = sdate.date_id
-GROUP BY dc.zip_code
-"""
-
-
-def _team_sales_sql(min_depth: int) -> str:
-    return f"""
-WITH RECURSIVE {FACTS_SQL}, {DIM_DATE_SQL},
-staff AS (SELECT DISTINCT staff_id, first_name, last_name, manager_id FROM staffs),
-linked AS (SELECT s.staff_id, m.staff_id AS manager_id
-           FROM staff s JOIN staff m ON s.manager_id = m.staff_id),
-staff_hierarchy(staff_id, subordinate_id, depth) AS (
-  SELECT staff_id, staff_id, 0 FROM staff
-  UNION ALL
-  SELECT l.manager_id, h.subordinate_id, h.depth + 1
-  FROM staff_hierarchy h JOIN linked l ON l.staff_id = h.staff_id)
-SELECT fbo.staff_id,
-       (SELECT first_name || ' ' || last_name FROM staff ds WHERE ds.staff_id = fbo.staff_id)
-         AS name,
-       CAST(SUM(fbo.order_amount) AS DECIMAL(38,2)) AS sales_amount
-FROM fact_order fbo, staff_hierarchy bridge, staff ds, dim_date dd
-WHERE fbo.staff_id = bridge.subordinate_id
-  AND ds.staff_id = bridge.staff_id
-  AND ds.first_name = 'Jannette'
-  AND bridge.depth >= {min_depth}
-  AND fbo.order_date_id = dd.date_id
-  AND dd.year = 2017 AND dd.quarter = 1
-GROUP BY fbo.staff_id
-"""
-
-
-TEAM_SALES_SQL = _team_sales_sql(0)
-TEAM_SALES_SUBORDINATES_SQL = _team_sales_sql(1)
-
-
 # ---------------------------------------------------------------------------------------
 # Reports over the star schema built from one source folder.
 
@@ -632,7 +538,7 @@ def stock_by_brand(fact_store_stock: DataFrame, dim_product: DataFrame) -> DataF
     brands = dim_product.select("product_id", "brand_name")
     q = F.col("quantity")
     return (
-        lookup_join(fact_store_stock, brands, "product_id")
+        fact_store_stock.join(brands, "product_id", "left")
         .groupBy("date_id", "store_id", "brand_name")
         .agg(
             F.count(F.lit(1)).alias("stock_rows"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,6 +146,19 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return read_files(spark, FileSource(source_dir), table)
 
 
+def read_if_present(
+    spark: SparkSession, path: str, schema: T.StructType | None = None
+) -> DataFrame | None:
+    """A Parquet table that may not have been written yet; any other error is raised."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def register_sources(
     spark: SparkSession,
     source: FileSource | JdbcSource,
@@ -165,13 +179,3 @@ def register_sources(
             prefix + name
         )
 
-
-def declared_schema_ddl(table: str) -> str:
-    """The declared schema as a DDL string (``name type, ...``)."""
-    return ", ".join(
-        f"{c.name} {c.dtype.simpleString()}" for c in _spec(table).columns
-    )
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

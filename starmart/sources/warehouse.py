@@ -1,27 +1,36 @@
-"""The warehouse: Parquet tables under one shared root folder.
+"""The warehouse: versioned Parquet tables under one shared root folder.
 
-Two ways of writing are offered.
+Every write puts its rows into a folder of its own and then commits a new version of the
+table: a record of all folders that make it up.  Replacing a table lists only the new
+folders, appending adds them to those of the version before, and replacing partitions
+drops the older folders of the partitions that were written.  Readers see one version or
+the next, never a mix, and files are never changed or removed.
 
-``replace`` publishes a whole new version of a table.  The rows go to a fresh folder, and
-only after that write has committed is a one-row commit record appended to the table's
-log; readers resolve the table through the log, so they see the previous version or the
-new one, never a mix, and a job that stops half-way leaves the current version intact.
-Old versions are never overwritten while they may be read.
-
-``overwrite_partitions`` and ``append`` write a partitioned table in place: the first
-replaces exactly the partitions present in the new rows (dynamic partition overwrite),
-the second adds rows by column name.
+A version can be committed once.  A writer that prepared its commit from an older version
+than the current one fails instead of hiding what was published in between.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
+
+from starmart.sources.readers import read_if_present
+
+_BATCH = "_batch"
+
 
-_LOG = "_commits"
+class Commit(NamedTuple):
+    """One version of a table; a retired table has no schema."""
+
+    version: int
+    folders: list[str]
+    schema: str | None
 
 
 def laid_out(
@@ -46,56 +55,76 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this writer committed itself; other versions are read from the log.
-        self._committed: dict[str, tuple[int, str]] = {}
 
     def _log_path(self, name: str) -> str:
-        return f"{self.root}/{name}/{_LOG}"
+        return f"{self.root}/{name}/_commits"
 
     def data_path(self, name: str) -> str:
         return f"{self.root}/{name}/data"
 
-    def _commits(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log_path(name))
-        except AnalysisException:
-            return None
-
-    def current_version(self, name: str) -> tuple[int, str] | None:
-        """(version, folder) of the table's latest committed version, if any."""
-        if name in self._committed:
-            return self._committed[name]
-        log = self._commits(name)
+    def current_version(self, name: str, version: int | None = None) -> Commit | None:
+        """The table's latest commit, or that of ``version``; None if it has none."""
+        log = read_if_present(self.spark, self._log_path(name))
         if log is None:
             return None
-        row = (
-            log.orderBy(F.col("version").desc(), F.col("committed_at").desc())
-            .select("version", "path")
-            .first()
-        )
-        return (int(row["version"]), row["path"]) if row else None
+        if version is not None:
+            log = log.where(F.col("version") == version)
+        row = log.orderBy(F.desc("version")).select("version", "folders", "schema").first()
+        return Commit(int(row[0]), list(row[1]), row[2]) if row else None
+
+    def _commit(self, name: str, version: int, folders: list[str], schema: str | None) -> None:
+        record = self.spark.createDataFrame(
+            [(folders, schema)], "folders array<string>, schema string"
+        ).withColumn("committed_at", F.current_timestamp())
+        path = f"{self._log_path(name)}/version={version}"
+        record.coalesce(1).write.mode("errorifexists").parquet(path)
 
     def exists(self, name: str) -> bool:
         current = self.current_version(name)
-        if current is not None:
-            return current[1] is not None
-        return self._has_data(name)
-
-    def _has_data(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.data_path(name))
-            return True
-        except AnalysisException:
-            return False
-
-    def table(self, name: str) -> DataFrame:
-        """The table as last published (by ``replace``) or as written in place."""
-        current = self.current_version(name)
-        if current is not None:
-            if current[1] is None:
-                raise LookupError(f"table {name} was dropped")
-            return self.spark.read.parquet(current[1])
-        return self.spark.read.parquet(self.data_path(name))
+        return current is not None and current.schema is not None
+
+    def table(self, name: str, version: int | None = None) -> DataFrame:
+        """The rows of the current version, or of an earlier one."""
+        commit = self.current_version(name, version)
+        if commit is None or commit.schema is None:
+            raise LookupError(f"table {name} was never published or was dropped")
+        schema = StructType.fromJson(json.loads(commit.schema))
+        if not commit.folders:
+            return self.spark.createDataFrame([], schema)
+        base = self.data_path(name)
+        rows = (
+            self.spark.read.schema(schema)
+            .option("basePath", base)
+            .parquet(*[f"{base}/{folder}" for folder in commit.folders])
+        )
+        return rows.select(*schema.names)
+
+    def _write(
+        self, name: str, df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
+    ) -> tuple[list[str], int, StructType]:
+        """Write rows to a new folder; returns the folders with rows, and their number.
+
+        The rows are counted while they are written, so no second pass is needed.
+        """
+        batch = f"{_BATCH}=b{uuid.uuid4().hex[:12]}"
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        rows = laid_out(df, partition_by, sort_by).observe(seen, F.count(F.lit(1)).alias("rows"))
+        path = f"{self.data_path(name)}/{batch}"
+        if not partition_by:
+            rows.write.parquet(path)
+            return [batch], int(seen.get.get("rows", 0)), df.schema
+        rows.write.partitionBy(*partition_by).parquet(path)
+        count = int(seen.get.get("rows", 0))
+        if not count:
+            return [], 0, df.schema
+        # One row for each partition written, read from the folder names.
+        values = self.spark.read.parquet(path).select(*partition_by).distinct().collect()
+        unknown = "__HIVE_DEFAULT_PARTITION__"
+        parts = [
+            "/".join(f"{c}={unknown if row[c] is None else row[c]}" for c in partition_by)
+            for row in values
+        ]
+        return [f"{batch}/{part}" for part in parts], count, df.schema
 
     def replace(
         self,
@@ -104,28 +133,14 @@ class Warehouse:
         partition_by: list[str] | None = None,
         sort_by: list[str] | None = None,
     ) -> int:
-        """Publish ``df`` as the next version of ``name``; returns the rows written.
+        """Publish ``df`` as the whole table; returns the rows written.
 
-        The rows are counted while they are written (an observed metric), so no second
-        pass over the data is needed.  See :func:`laid_out` for ``partition_by`` and
-        ``sort_by``.
+        See :func:`laid_out` for ``partition_by`` and ``sort_by``.
         """
+        folders, count, schema = self._write(name, df, partition_by, sort_by)
         current = self.current_version(name)
-        version = (current[0] if current else 0) + 1
-        folder = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        writer = laid_out(df, partition_by, sort_by).observe(
-            seen, F.count(F.lit(1)).alias("rows")
-        ).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(folder)
-        record = self.spark.createDataFrame(
-            [(version, folder)], "version int, path string"
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        self._committed[name] = (version, folder)
-        return int(seen.get.get("rows", 0))
+        self._commit(name, current.version + 1 if current else 1, folders, schema.json())
+        return count
 
     def overwrite_partitions(
         self,
@@ -134,48 +149,35 @@ class Warehouse:
         partition_by: list[str],
         sort_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` in place, replacing only the partitions its rows fall in.
+        """Replace only the partitions that the rows of ``df`` fall in; returns the rows written."""
+        current = self.current_version(name)
+        folders, count, schema = self._write(name, df, partition_by, sort_by)
+        new = {folder.split("/", 1)[1] for folder in folders}
+        older = current.folders if current and current.schema else []
+        if any("/" not in folder for folder in older):
+            raise ValueError(f"table {name} was not written in partitions")
+        kept = [folder for folder in older if folder.split("/", 1)[1] not in new]
+        self._commit(name, current.version + 1 if current else 1, kept + folders, schema.json())
+        return count
 
-        Returns the rows written.
-        """
-        seen = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        (
-            laid_out(df, partition_by, sort_by)
-            .observe(seen, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.data_path(name))
-        )
-        return int(seen.get.get("rows", 0))
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Add rows to a table, matching its columns by name."""
+        current = self.current_version(name)
+        older = []
+        if current and current.schema:
+            older = current.folders
+            target = self.table(name, current.version).schema
+            df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
+        folders, _, schema = self._write(name, df, partition_by, None)
+        self._commit(name, current.version + 1 if current else 1, older + folders, schema.json())
 
     def drop(self, name: str) -> None:
-        """Retire a published table: a commit record without a folder hides it.
-
-        Earlier versions stay on storage untouched; nothing is deleted.
-        """
+        """Retire a table: its next version has no folders.  Earlier versions stay."""
         current = self.current_version(name)
-        version = (current[0] if current else 0) + 1
-        record = self.spark.createDataFrame(
-            [(version, None)], "version int, path string"
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        self._committed[name] = (version, None)
+        self._commit(name, current.version + 1 if current else 1, [], None)
 
     def reset(self, names: list[str]) -> None:
         """Retire every named table (see :meth:`drop`), as a full rebuild starts."""
         for name in names:
             if self.exists(name):
                 self.drop(name)
-
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Add rows to a table written in place, matching its columns by name."""
-        if self._has_data(name):
-            target = self.spark.read.parquet(self.data_path(name))
-            df = df.select(
-                [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema]
-            )
-        writer = laid_out(df, partition_by, None).write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.data_path(name))

@@ -28,15 +28,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from starmart.functions.joins import checked_broadcast
 from starmart.functions.dates import key_to_date
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes, snapshots
 from starmart.operators.facts import distinct_headers
 from starmart.plans.extract import UPDATE_DATE, StarSchema
 from starmart.schemas import ORDER_CHANGES
+from starmart.sources.readers import read_if_present
 from starmart.sources.warehouse import Warehouse
 
 
@@ -93,12 +92,10 @@ class OrderHeaderStream:
 
     def logged_changes(self, before_epoch: int | None = None) -> DataFrame:
         """Every logged change row (latest per order per epoch), optionally before an epoch."""
-        try:
-            log = self.spark.read.schema(
-                ORDER_CHANGES.schema.add("epoch", "long")
-            ).parquet(self.log_dir)
-        except AnalysisException:
-            return self.spark.createDataFrame([], ORDER_CHANGES.schema.add("epoch", "long"))
+        schema = ORDER_CHANGES.schema.add("epoch", "long")
+        log = read_if_present(self.spark, self.log_dir, schema)
+        if log is None:
+            return self.spark.createDataFrame([], schema)
         if before_epoch is not None:
             log = log.where(F.col("epoch") < before_epoch)
         return log
@@ -108,7 +105,8 @@ class OrderHeaderStream:
         if not self.warehouse.exists("compaction"):
             return None
         mark = self.warehouse.table("compaction").first()
-        return self.spark.read.parquet(mark["path"]), int(mark["upto_epoch"])
+        state = self.warehouse.table("change_state", mark["state_version"])
+        return state, int(mark["upto_epoch"])
 
     def current_state(
         self, before_epoch: int | None = None, keys: DataFrame | None = None
@@ -140,9 +138,8 @@ class OrderHeaderStream:
 
     def pending_counts(self) -> DataFrame:
         """Pending orders per store after the last processed epoch."""
-        try:
-            counts = self.spark.read.parquet(self.pending_dir)
-        except AnalysisException:
+        counts = read_if_present(self.spark, self.pending_dir)
+        if counts is None:
             return self._base_pending()
         last = counts.agg(F.max("epoch")).first()[0]
         return (
@@ -191,7 +188,7 @@ class OrderHeaderStream:
         touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(
             "order_id"
         ).distinct()
-        ids = checked_broadcast(touched)
+        ids = touched
         start = self.snapshot_start.join(ids, "order_id", "left_semi")
         headers = self.current_headers(before_epoch=epoch + 1, keys=ids)
         items = self.items.join(ids, "order_id", "left_semi")
@@ -212,9 +209,8 @@ class OrderHeaderStream:
             key_to_date("order_date_id").alias("_order_date"),
             F.lit(None).cast("date").alias("_shipped"),
         )
-        try:
-            touched = self.spark.read.parquet(self.snapshot_touched_dir)
-        except AnalysisException:
+        touched = read_if_present(self.spark, self.snapshot_touched_dir)
+        if touched is None:
             return snapshots.age_rows(untouched, as_of)
         latest = touched.groupBy("order_id").agg(F.max("epoch").alias("epoch"))
         rows = self.spark.read.parquet(self.snapshot_rows_dir).join(
@@ -227,7 +223,7 @@ class OrderHeaderStream:
         touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(
             "order_id"
         )
-        ids = checked_broadcast(touched.distinct())
+        ids = touched.distinct()
         before = self.current_headers(before_epoch=epoch, keys=ids)
         after = self.current_headers(before_epoch=epoch + 1, keys=ids)
         delta = (
@@ -249,11 +245,10 @@ class OrderHeaderStream:
         updated.write.mode("overwrite").parquet(f"{self.pending_dir}/epoch={epoch}")
 
     def _counts_before(self, epoch: int) -> DataFrame:
-        try:
-            counts = self.spark.read.parquet(self.pending_dir).where(F.col("epoch") < epoch)
-            last = counts.agg(F.max("epoch")).first()[0]
-        except AnalysisException:
-            last = None
+        counts = read_if_present(self.spark, self.pending_dir)
+        if counts is None:
+            return self._base_pending()
+        last = counts.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
         if last is None:
             return self._base_pending()
         return counts.where(F.col("epoch") == last).select("store_id", "pending_orders")
@@ -262,18 +257,15 @@ class OrderHeaderStream:
 
     def start(
         self,
-        feed_dir: str,
-        file_pattern: str | None = None,
+        feed: str,
         available_now: bool = True,
         max_files_per_trigger: int | None = None,
     ) -> StreamingQuery:
-        """Start reading the feed files in ``feed_dir`` (optionally matching a glob)."""
+        """Start reading the feed: a folder of files, or a glob of files and folders."""
         reader = self.spark.readStream.schema(ORDER_CHANGES.schema)
-        if file_pattern:
-            reader = reader.option("pathGlobFilter", file_pattern)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        stream = reader.parquet(feed_dir)
+        stream = reader.parquet(feed)
         writer = stream.writeStream.foreachBatch(self._process).option(
             "checkpointLocation", self.checkpoint_dir
         )
@@ -283,12 +275,11 @@ class OrderHeaderStream:
 
     def run_to_end(
         self,
-        feed_dir: str,
-        file_pattern: str | None = None,
+        feed: str,
         max_files_per_trigger: int | None = None,
     ) -> None:
         """Process everything currently in the feed, then stop."""
-        query = self.start(feed_dir, file_pattern, True, max_files_per_trigger)
+        query = self.start(feed, True, max_files_per_trigger)
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
@@ -304,10 +295,10 @@ class OrderHeaderStream:
         last = self.logged_changes().agg(F.max("epoch")).first()[0]
         last = -1 if last is None else int(last)
         self.warehouse.replace("change_state", self.current_state(before_epoch=last + 1))
-        state_path = self.warehouse.current_version("change_state")[1]
-        state = self.spark.read.parquet(state_path)
+        version = self.warehouse.current_version("change_state").version
+        state = self.warehouse.table("change_state", version)
         written = self.warehouse.replace("store_orders", changes.headers_from_state(state))
-        mark = self.spark.createDataFrame([(last, state_path)], "upto_epoch long, path string")
+        mark = self.spark.createDataFrame([(last, version)], "upto_epoch long, state_version int")
         self.warehouse.replace("compaction", mark)
         return written
 
@@ -326,7 +317,8 @@ def _run_stream(
         snapshot_start=star.snapshot_open if snapshot else None,
         items=star.table("order_items") if snapshot else None,
     )
-    stream.run_to_end(source_dir, "order_changes.parquet")
+    # A glob finds the feed whether it is one file or a folder of part files.
+    stream.run_to_end(f"{source_dir}/order_changes.parque[t]")
     return stream
 
 

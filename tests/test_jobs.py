@@ -102,7 +102,7 @@ def test_snapshot_maintenance_publishes_two_versions(spark, sf01):
     result = jobs.order_snapshot_maintenance(spark, sf01, root)
     assert_same_rows(result, sf01, builds.ORDER_SNAPSHOT_UPDATE_SQL)
     wh = Warehouse(spark, root)
-    assert wh.current_version("fact_order_snapshot")[0] == 2
+    assert wh.current_version("order_snapshot")[0] == 2
     again = jobs.order_snapshot_maintenance(spark, sf01, root)
     assert_same_rows(again, sf01, builds.ORDER_SNAPSHOT_UPDATE_SQL)
 
@@ -113,11 +113,11 @@ def test_report_suite_row_counts(spark, sf01):
         "revenue_totals": 1,
         "order_counts": 1,
         "on_time_shipments": 1,
-        "staff_processing": len(duckdb_rows(sf01, reports.STAFF_PROCESSING_SQL)[1]),
+        "staff_processing": reports.run_staff_processing(spark, sf01).count(),
         "orders_by_year": len(duckdb_rows(sf01, reports.ORDERS_BY_YEAR_SQL)[1]),
         "orders_by_quarter": len(duckdb_rows(sf01, reports.ORDERS_BY_QUARTER_SQL)[1]),
-        "delayed_by_zip": len(duckdb_rows(sf01, reports.DELAYED_BY_ZIP_SQL)[1]),
-        "team_sales": len(duckdb_rows(sf01, reports.TEAM_SALES_SQL)[1]),
+        "delayed_by_zip": reports.run_delayed_by_zip(spark, sf01).count(),
+        "team_sales": reports.run_team_sales(spark, sf01).count(),
     }
     assert got == expected
 
