@@ -151,6 +151,9 @@ class ToxicityModel:
     curve: np.ndarray
 
     def score(self, text: str | None) -> float:
+        """0 to 1; a text without letters and digits says nothing and scores 0."""
+        if not any(map(str.isalnum, text or "")):
+            return 0.0
         whole, passage = evidence(text, self.ratios)
         return float(1 / (1 + np.exp(-np.dot(self.curve, (whole, passage, 1)))))
 
