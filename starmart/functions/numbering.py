@@ -10,9 +10,7 @@ counts (one row per partition) give each range its offset.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import cut_lineage
@@ -21,20 +19,13 @@ _PART = "_sm_part"
 _POS = "_sm_pos"
 
 
-def consecutive_numbers(
-    df: DataFrame, order_cols: list[str], name: str = "row_number", start: int = 1
-) -> DataFrame:
-    """Add ``name`` = start, start + 1, ... in ascending order of ``order_cols``.
-
-    Ties in ``order_cols`` are numbered in an arbitrary but fixed order; pass a unique
-    last column for a total order.
-    """
+def _numbered(df: DataFrame, order_cols: list[str], name: str, start: int) -> DataFrame:
+    """Rows with their number and the range partition, ``_PART``, and place in it, ``_POS``."""
     spark = df.sparkSession
     ranged = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     tagged = cut_lineage(
-        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(
-            _POS, F.monotonically_increasing_id()
-        )
+        ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_POS, place)
     )
     # One row per partition: bounded by the partition count, not by the data.
     counts = tagged.groupBy(_PART).count().collect()
@@ -42,38 +33,54 @@ def consecutive_numbers(
     for row in sorted(counts, key=lambda r: r[_PART]):
         offsets.append((row[_PART], total))
         total += row["count"]
-    if not offsets:
-        return tagged.drop(_PART, _POS).withColumn(name, F.lit(None).cast("long"))
     offset_df = spark.createDataFrame(offsets, f"{_PART} int, _sm_offset long")
-    local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
     return (
         tagged.join(F.broadcast(offset_df), _PART)
-        .withColumn(name, F.col("_sm_offset") + local)
-        .drop(_PART, _POS, "_sm_offset")
+        .withColumn(name, F.col("_sm_offset") + F.col(_POS))
+        .drop("_sm_offset")
     )
 
 
+def consecutive_numbers(
+    df: DataFrame, order_cols: list[str], name: str = "row_number", start: int = 1
+) -> DataFrame:
+    """Add ``name`` = start, start + 1, ... in ascending order of ``order_cols``.
+
+    Ties in ``order_cols`` are numbered in an arbitrary but fixed order; pass a unique
+    last column for a total order.
+    """
+    return _numbered(df, order_cols, name, start).drop(_PART, _POS)
+
+
 def rank_within_groups(
     df: DataFrame, group_cols: list[str], order_cols: list[str], name: str = "rank"
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each group, in ascending order of ``order_cols``.
 
-    The whole table is numbered once in (group, order) order; a group's rank is its row's
-    number minus the group's first number.  The first numbers come from a partial
-    aggregation, so a group holding a large share of all rows is never gathered into a
-    single task.
+    The table is cut into ranges in (group, order) order and each range ranks its own rows,
+    so a group with a large share of all rows is never gathered into a single task.  Only a
+    group at the start of a range can have begun in an earlier one: the first numbers of
+    those groups, at most one per range, are sent to all tasks.
     """
-    numbered = consecutive_numbers(df, group_cols + order_cols, "_sm_n")
-    firsts = numbered.groupBy(*group_cols).agg(F.min("_sm_n").alias("_sm_first"))
-    renamed = firsts.select(
-        *[F.col(c).alias(f"_sm_g_{c}") for c in group_cols], "_sm_first"
+    numbered = _numbered(df, group_cols + order_cols, "_sm_n", 1)
+    keys = [f"_sm_g{k}" for k in range(len(group_cols))]
+    heads = numbered.where(F.col(_POS) == 0).select(
+        *[F.col(c).alias(k) for c, k in zip(group_cols, keys, strict=True)]
     )
-    cond = reduce(
-        lambda a, b: a & b,
-        [numbered[c].eqNullSafe(renamed[f"_sm_g_{c}"]) for c in group_cols],
+    same = F.lit(True)
+    for c, k in zip(group_cols, keys, strict=True):
+        same = same & F.col(c).eqNullSafe(F.col(k))
+    firsts = (
+        numbered.join(F.broadcast(heads.distinct()), same)
+        .groupBy(*keys)
+        .agg(F.min("_sm_n").alias("_sm_first"))
     )
+    in_range = F.row_number().over(Window.partitionBy(_PART, *group_cols).orderBy(_POS))
     return (
-        numbered.join(renamed, cond)
-        .withColumn(name, (F.col("_sm_n") - F.col("_sm_first") + 1).cast("int"))
-        .drop("_sm_n", "_sm_first", *[f"_sm_g_{c}" for c in group_cols])
+        numbered.withColumn("_sm_local", in_range)
+        .join(F.broadcast(firsts), same, "left")
+        .withColumn(
+            name, F.coalesce(F.col("_sm_n") - F.col("_sm_first") + 1, "_sm_local").cast("int")
+        )
+        .drop(_PART, _POS, "_sm_n", "_sm_local", "_sm_first", *keys)
     )

@@ -62,8 +62,9 @@ def distinct_lines(items: DataFrame) -> DataFrame:
 
 def order_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Every distinct line of every distinct header, with the header's columns."""
-    lines = distinct_lines(items).select("order_id", "item_id", *LINE_COLUMNS)
-    return distinct_headers(orders).join(lines, "order_id")
+    # Dealt by order first, copies are dropped and the join is done without another shuffle.
+    dealt = items.select("order_id", "item_id", *LINE_COLUMNS).repartition("order_id")
+    return distinct_headers(orders).join(distinct_lines(dealt), "order_id")
 
 
 def _amount(price, qty):
@@ -103,6 +104,25 @@ def fact_order_from_lines(lines: DataFrame, discount: str = "absolute") -> DataF
     )
 
 
+def tracked_order_lines(lines: DataFrame) -> DataFrame:
+    """Order fact rows that also carry ``shipment_date_id`` and ``order_status``.
+
+    Reports on orders and their shipments read both from one join of headers and lines.
+    """
+    shipped = lines.select("*", date_key("shipped_date").alias("shipment_date_id"))
+    amounts = [
+        _amount(F.col("list_price"), F.col("quantity")).alias("order_amount"),
+        _discounted("absolute").alias("discounted_order_amount"),
+    ]
+    return shipped.select(
+        date_key("order_date").alias("order_date_id"),
+        date_key("required_date").alias("requirement_date_id"),
+        *["shipment_date_id", "order_status", "customer_id", "staff_id", "store_id"],
+        *["product_id", "order_id", "item_id", "quantity"],
+        *amounts,
+    )
+
+
 def fact_shipment_from_lines(lines: DataFrame, discount: str = "absolute") -> DataFrame:
     """The shipment fact: lines of orders with a ship date, keyed by that date.
 

@@ -102,14 +102,12 @@ def cycle_members(
     n = sized.get["n"]
     jumps = nodes.select("id", F.col("parent").alias("jump"))
     for _ in range(max(1, math.ceil(math.log2(n + 1)))):
-        pointing = Observation(f"jumps_{uuid.uuid4().hex[:8]}")
-        jumps = cut_lineage(
-            jumps.observe(pointing, F.count(F.col("jump")).alias("set"))
-        )
-        if pointing.get["set"] == 0:
+        # Chains that have ended hold no cycle and are left out.
+        jumps = going = cut_lineage(jumps.where(F.col("jump").isNotNull()))
+        if going.isEmpty():
             break
-        ahead = jumps.select(F.col("id").alias("jump"), F.col("jump").alias("next_jump"))
-        jumps = jumps.join(ahead, "jump", "left").select(
+        ahead = going.select(F.col("id").alias("jump"), F.col("jump").alias("next_jump"))
+        jumps = going.join(ahead, "jump").select(
             "id", F.col("next_jump").alias("jump")
         )
     return (

@@ -53,25 +53,6 @@ def orphans(
     return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
 
 
-def orphan_count(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str
-) -> DataFrame:
-    """One row, ``orphan_rows``: child rows (repeats counted) with a dangling value.
-
-    The child is first reduced to its distinct values and their row counts, so the
-    anti-join sees one row per value however skewed the child is.
-    """
-    per_value = (
-        child.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    keys = parent.select(F.col(parent_column).alias(column))
-    return per_value.join(keys, column, "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")
-    )
-
-
 def orphan_report(
     checks: list[tuple[DataFrame, str, DataFrame, str]],
 ) -> DataFrame:
@@ -138,7 +119,8 @@ def orphan_report(
 
 
 def _fits_decimal(c: Column, precision: int, scale: int) -> Column:
-    bound = F.lit(10 ** (precision - scale)).cast("decimal(38,0)")
+    # No wider than needed, or the comparison would round the value's own decimals away.
+    bound = F.lit(10 ** (precision - scale)).cast(T.DecimalType(precision - scale + 1, 0))
     return (F.abs(c) < bound) & (F.round(c, scale) == c)
 
 
@@ -233,10 +215,6 @@ def assign_keys(
 # Cascading deletes and re-keys.
 
 
-def _children(table: str, fks) -> list[ForeignKey]:
-    return [fk for fk in fks if fk.parent == table and fk.child != table]
-
-
 def _dependency_order(tables: list[str], fks) -> list[str]:
     """Tables ordered so every parent precedes its cascading children."""
     order, seen = [], set()
@@ -377,13 +355,17 @@ def cascade_rekey(
     table: str,
     mapping: dict | DataFrame,
     foreign_keys: tuple[ForeignKey, ...] = SOURCE_FOREIGN_KEYS,
+    changed: str | None = None,
 ) -> dict[str, DataFrame]:
     """The tables after changing primary-key values of ``table`` by ``mapping``.
 
     ``mapping`` is ``{old: new}`` or a DataFrame of (old, new).  The new values are
     carried into every column that refers to the key by a cascading foreign key.  Raises
-    :class:`RestrictViolation` if a NO ACTION reference to a changed key exists.
+    :class:`RestrictViolation` if a NO ACTION reference to a changed key exists.  With
+    ``changed``, the tables also get a boolean column of that name: whether the row differs.
     """
+    if changed:
+        tables = {name: df.withColumn(changed, F.lit(False)) for name, df in tables.items()}
     spark = tables[table].sparkSession
     key = ALL_SOURCE_TABLES[table].primary_key[0]
     dtype = tables[table].schema[key].dataType
@@ -404,6 +386,9 @@ def cascade_rekey(
     def remap(df: DataFrame, col: str) -> DataFrame:
         cols = df.columns
         joined = df.join(m, df[col] == m["_sm_old"], "left")
+        if changed:
+            moved = F.coalesce(F.col("_sm_new") != F.col("_sm_old"), F.lit(False))
+            joined = joined.withColumn(changed, F.col(changed) | moved)
         return joined.select(
             *[
                 F.coalesce(F.col("_sm_new"), F.col(c)).cast(df.schema[c].dataType).alias(c)
@@ -419,9 +404,3 @@ def cascade_rekey(
         if fk.parent == table and fk.cascade and fk.parent_column == key:
             out[fk.child] = remap(out[fk.child], fk.column)
     return out
-
-
-def rows_matching(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among the first column of ``values``."""
-    keys = values.select(F.col(values.columns[0]).alias(column))
-    return df.join(keys, column, "left_semi")

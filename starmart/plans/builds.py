@@ -9,6 +9,7 @@ same results independently as plain SQL over the source tables (DuckDB dialect).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes, hierarchy, snapshots
@@ -127,7 +128,7 @@ def run_order_counts_refreshed(spark: SparkSession, source_dir: str) -> DataFram
     snap = snapshots.refresh_order_snapshot(
         s.snapshot_open, s.current_headers, s.table("order_items"), UPDATE_DATE
     )
-    return order_counts_both(now.fact_order, now.fact_shipment, snap)
+    return order_counts_both(now.tracked_lines, None, snap)
 
 
 def live_orders_with_zip(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -139,8 +140,11 @@ def live_orders_with_zip(orders: DataFrame, dim_customer: DataFrame) -> DataFram
     headers = orders.select("order_id", "customer_id", "order_status").dropDuplicates(
         ["order_id"]
     )
-    zips = dim_customer.select("customer_id", "zip_code")
-    return headers.join(zips, "customer_id", "left").select(
+    # Orders without a customer match nothing; their own id spreads them over all tasks.
+    spread = F.when(F.col("customer_id").isNull(), F.col("order_id")).otherwise(0)
+    zips = dim_customer.select("customer_id", "zip_code", F.lit(0).cast("bigint").alias("_spread"))
+    keyed = headers.withColumn("_spread", spread.cast("bigint"))
+    return keyed.join(zips, ["customer_id", "_spread"], "left").select(
         "order_id", "customer_id", "order_status", "zip_code"
     )
 

@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.workdirs import cut_lineage
 from starmart.operators import changes, dimensions, facts, hierarchy, snapshots
 from starmart.sources.readers import read_table
 
@@ -52,6 +53,17 @@ class StarSchema:
     def lines(self) -> DataFrame:
         return facts.order_lines(self.headers, self.table("order_items"))
 
+    @cached_property
+    def tracked_lines(self) -> DataFrame:
+        return facts.tracked_order_lines(self.lines)
+
+    def stage_lines(self) -> "StarSchema":
+        """Join the order lines once, keep them in the shared folder and derive all line facts."""
+        self.lines = cut_lineage(self.lines)
+        self.fact_shipment = facts.fact_shipment_from_lines(self.lines)
+        self.snapshot_open = snapshots.open_rows_from_lines(self.lines, self.as_of)
+        return self
+
     @cached_property
     def fact_order(self) -> DataFrame:
         return facts.fact_order_from_lines(self.lines)

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from starmart.operators import integrity
 from starmart.plans.extract import StarSchema
 from starmart.schemas import (
-    ALL_SOURCE_TABLES,
     SOURCE_FOREIGN_KEYS,
     SOURCE_TABLES,
     SOURCE_UNIQUE_KEYS,
     WAREHOUSE_FOREIGN_KEYS,
 )
-from starmart.sources.readers import read_table
+from starmart.sources.readers import FileSource, read_files, read_table
 
 DELETE_BRAND = 5
 REKEY_STORE_FROM = 1
@@ -33,6 +32,14 @@ def source_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str,
     return {n: read_table(spark, source_dir, n) for n in (names or SOURCE_TABLES)}
 
 
+def tables_as_sent(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The operational tables with decimals wide enough to hold values that break their rule."""
+    return {
+        name: read_files(spark, FileSource(source_dir), spec.with_wide_decimals())
+        for name, spec in SOURCE_TABLES.items()
+    }
+
+
 def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every repeated value of each declared primary or unique key, one row per value.
 
@@ -95,7 +102,7 @@ def run_check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return column_report(source_tables(spark, source_dir))
+    return column_report(tables_as_sent(spark, source_dir))
 
 
 def warehouse_foreign_key_report(star: StarSchema) -> DataFrame:
@@ -125,7 +132,7 @@ def warehouse_foreign_key_report(star: StarSchema) -> DataFrame:
 
 
 def run_check_warehouse_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return warehouse_foreign_key_report(StarSchema(spark, source_dir))
+    return warehouse_foreign_key_report(StarSchema(spark, source_dir).stage_lines())
 
 
 def row_counts(tables: dict[str, DataFrame], column: str) -> DataFrame:
@@ -148,50 +155,22 @@ def run_cascade_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rekey_changes(
-    tables: dict[str, DataFrame], table: str, mapping: dict
-) -> DataFrame:
-    """Rows per table whose values a re-key of ``table`` changes, zero rows included.
-
-    A row changes when its key, or a column referring to the key by a cascading foreign
-    key, holds an old value that maps to a different new value.
-    """
-    spark = tables[table].sparkSession
-    key = ALL_SOURCE_TABLES[table].primary_key[0]
-    moved = [k for k, v in mapping.items() if k != v]
-    counts = []
-    for name, df in tables.items():
-        cols = [key] if name == table else []
-        cols += [
-            fk.column
-            for fk in SOURCE_FOREIGN_KEYS
-            if fk.child == name and fk.parent == table and fk.cascade
-            and fk.parent_column == key
-        ]
-        if cols and moved:
-            hit = reduce(lambda a, b: a | b, [F.col(c).isin(moved) for c in cols])
-            counts.append(
-                df.where(hit)
-                .agg(F.count(F.lit(1)).cast("bigint").alias("rows_changed"))
-                .select(F.lit(name).alias("table_name"), "rows_changed")
-            )
-        else:
-            counts.append(
-                spark.createDataFrame([(name, 0)], "table_name string, rows_changed bigint")
-            )
+def rekey_changes(tables: dict[str, DataFrame], table: str, mapping: dict) -> DataFrame:
+    """Re-key ``table`` and count, in each re-keyed table, the rows that differ."""
+    rekeyed = integrity.cascade_rekey(tables, table, mapping, changed="_changed")
+    counts = [
+        df.agg(F.count_if("_changed").alias("rows_changed")).select(
+            F.lit(name).alias("table_name"), "rows_changed"
+        )
+        for name, df in rekeyed.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
 def run_cascade_rekey(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows changed per table when store 1 takes the id 5000000000000.
-
-    The re-keyed tables themselves come from :func:`integrity.cascade_rekey`, which also
-    refuses the change if a NO ACTION reference to the store key exists.
-    """
-    before = source_tables(spark, source_dir)
-    mapping = {REKEY_STORE_FROM: REKEY_STORE_TO}
-    integrity.cascade_rekey(before, "stores", mapping)
-    return rekey_changes(before, "stores", mapping)
+    """Rows changed per table when store 1 takes the id 5000000000000."""
+    tables = source_tables(spark, source_dir)
+    return rekey_changes(tables, "stores", {REKEY_STORE_FROM: REKEY_STORE_TO})
 
 
 def run_restrict_violations(spark: SparkSession, source_dir: str) -> DataFrame:

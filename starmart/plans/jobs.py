@@ -90,7 +90,9 @@ def warehouse_full_load(
     checks = {
         "audit_unique": integrity_runs.duplicate_key_report(tables),
         "audit_foreign_keys": integrity_runs.foreign_key_report(tables),
-        "audit_columns": integrity_runs.column_report(tables),
+        "audit_columns": integrity_runs.column_report(
+            integrity_runs.tables_as_sent(spark, source_dir)
+        ),
     }
     dims = {
         "dim_product": star.dim_product,
@@ -424,7 +426,8 @@ def audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("child_column").alias("detail"),
         F.col("orphan_rows").alias("violations"),
     )
-    cols = integrity_runs.column_report(tables).select(
+    sent = integrity_runs.tables_as_sent(spark, source_dir)
+    cols = integrity_runs.column_report(sent).select(
         F.lit("column").alias("check_name"),
         "table_name",
         F.concat_ws(":", "column_name", "rule").alias("detail"),

@@ -9,6 +9,10 @@ the reduced sides are joined one row per order, and the pair totals follow as pr
 
 The ``*_SQL`` constants state each report independently as plain SQL over the source
 tables (DuckDB dialect), the way the statements read; the tests compare both.
+
+Reports on orders and shipments take the two facts as stored in a warehouse.  Without
+``fact_shipment`` they read ``fact_order`` alone, which then carries ``shipment_date_id`` and
+``order_status`` (see :func:`starmart.operators.facts.tracked_order_lines`).
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ TEAM_QUARTER = 1
 
 
 def revenue_totals(
-    fact_order: DataFrame, fact_shipment: DataFrame, corrected: bool = False
+    fact_order: DataFrame, fact_shipment: DataFrame | None = None, corrected: bool = False
 ) -> DataFrame:
     """One row of order and shipment revenue totals.
 
@@ -39,24 +43,27 @@ def revenue_totals(
     order (unshipped orders give no pair; each total is null without pairs).  Corrected:
     each fact summed on its own, so every line counts once.
     """
-    o = fact_order.select(
+    shipped = F.lit(False) if fact_shipment is not None else F.col("shipment_date_id").isNotNull()
+    u = fact_order.select(
         "order_id",
         cents("order_amount").alias("oa"),
         cents("discounted_order_amount").alias("oda"),
         F.lit(1).alias("o_line"),
-        F.lit(None).cast("bigint").alias("sa"),
-        F.lit(None).cast("bigint").alias("sda"),
-        F.lit(0).alias("s_line"),
-    )
-    s = fact_shipment.select(
-        "order_id",
-        F.lit(None).cast("bigint").alias("oa"),
-        F.lit(None).cast("bigint").alias("oda"),
-        F.lit(0).alias("o_line"),
-        cents("shipment_amount").alias("sa"),
-        cents("discounted_shipment_amount").alias("sda"),
-        F.lit(1).alias("s_line"),
+        F.when(shipped, cents("order_amount")).alias("sa"),
+        F.when(shipped, cents("discounted_order_amount")).alias("sda"),
+        shipped.cast("int").alias("s_line"),
     )
+    if fact_shipment is not None:
+        s = fact_shipment.select(
+            "order_id",
+            F.lit(None).cast("bigint").alias("oa"),
+            F.lit(None).cast("bigint").alias("oda"),
+            F.lit(0).alias("o_line"),
+            cents("shipment_amount").alias("sa"),
+            cents("discounted_shipment_amount").alias("sda"),
+            F.lit(1).alias("s_line"),
+        )
+        u = u.unionByName(s)
     names = [
         "total_order_revenue",
         "total_discounted_order_revenue",
@@ -64,13 +71,11 @@ def revenue_totals(
         "total_discounted_shipment_revenue",
     ]
     if corrected:
-        u = o.unionByName(s)
         return u.agg(
             *[from_cents(F.sum(c)).alias(n) for c, n in zip(["oa", "oda", "sa", "sda"], names)]
         )
     per_order = (
-        o.unionByName(s)
-        .groupBy("order_id")
+        u.groupBy("order_id")
         .agg(
             F.sum("oa").alias("oa"),
             F.sum("oda").alias("oda"),
@@ -90,20 +95,28 @@ def revenue_totals(
 
 
 def _order_flags(fact_order, fact_shipment, snapshot) -> DataFrame:
-    """One row per order of ``fact_order`` with shipment and pending flags."""
+    """One row per order of ``fact_order`` with shipment and pending flags.
+
+    Without ``snapshot``, the unshipped lines of ``fact_order`` are the open ones.
+    """
     zero, one = F.lit(0), F.lit(1)
-    open_pending = (
-        F.col("shipment_date_id").isNull() & F.col("order_status").isin(1, 2)
-    ).cast("int")
-    u = (
-        fact_order.select("order_id", one.alias("o"), zero.alias("s"), zero.alias("p"), zero.alias("pc"))
-        .unionByName(
-            fact_shipment.select("order_id", zero.alias("o"), one.alias("s"), zero.alias("p"), zero.alias("pc"))
-        )
-        .unionByName(
-            snapshot.select("order_id", zero.alias("o"), zero.alias("s"), one.alias("p"), open_pending.alias("pc"))
-        )
+    unshipped = F.col("shipment_date_id").isNull()
+    open_pending = (unshipped & F.col("order_status").isin(1, 2)).cast("int")
+
+    def flags(df, o, s, p, pc):
+        return df.select("order_id", o.alias("o"), s.alias("s"), p.alias("p"), pc.alias("pc"))
+
+    u = flags(
+        fact_order,
+        one,
+        zero if fact_shipment is not None else (~unshipped).cast("int"),
+        zero if snapshot is not None else unshipped.cast("int"),
+        zero if snapshot is not None else open_pending,
     )
+    if fact_shipment is not None:
+        u = u.unionByName(flags(fact_shipment, zero, one, zero, zero))
+    if snapshot is not None:
+        u = u.unionByName(flags(snapshot, zero, zero, one, open_pending))
     return (
         u.groupBy("order_id")
         .agg(*[F.max(c).alias(c) for c in ["o", "s", "p", "pc"]])
@@ -113,8 +126,8 @@ def _order_flags(fact_order, fact_shipment, snapshot) -> DataFrame:
 
 def order_counts(
     fact_order: DataFrame,
-    fact_shipment: DataFrame,
-    snapshot: DataFrame,
+    fact_shipment: DataFrame | None = None,
+    snapshot: DataFrame | None = None,
     corrected: bool = False,
 ) -> DataFrame:
     """Distinct orders, those shipped, and those pending, in one row.
@@ -132,7 +145,7 @@ def order_counts(
 
 
 def order_counts_both(
-    fact_order: DataFrame, fact_shipment: DataFrame, snapshot: DataFrame
+    fact_order: DataFrame, fact_shipment: DataFrame | None, snapshot: DataFrame
 ) -> DataFrame:
     """Order counts with both definitions of pending, in one pass."""
     flags = _order_flags(fact_order, fact_shipment, snapshot)
@@ -145,7 +158,7 @@ def order_counts_both(
 
 
 def staff_processing(
-    fact_order: DataFrame, fact_shipment: DataFrame, corrected: bool = False
+    fact_order: DataFrame, fact_shipment: DataFrame | None = None, corrected: bool = False
 ) -> DataFrame:
     """Orders handled per staff member and mean processing time in days.
 
@@ -154,13 +167,18 @@ def staff_processing(
     n_lines * n_shipped_lines.  Corrected: the mean of (ship date - order date) over the
     staff member's shipped orders, one term per order.  Null when nothing shipped.
     """
-    o = fact_order.groupBy("order_id", "staff_id", "order_date_id").agg(
-        F.count(F.lit(1)).alias("n_o")
-    )
-    s = fact_shipment.where(F.col("shipment_date_id").isNotNull()).groupBy(
-        "order_id", "shipment_date_id"
-    ).agg(F.count(F.lit(1)).alias("n_s"))
-    j = o.join(s, "order_id", "left")
+    per_order = ["order_id", "staff_id", "order_date_id"]
+    lines = F.count(F.lit(1))
+    if fact_shipment is not None:
+        o = fact_order.groupBy(*per_order).agg(lines.alias("n_o"))
+        s = fact_shipment.where(F.col("shipment_date_id").isNotNull()).groupBy(
+            "order_id", "shipment_date_id"
+        ).agg(lines.alias("n_s"))
+        j = o.join(s, "order_id", "left")
+    else:
+        j = fact_order.groupBy(*per_order, "shipment_date_id").agg(
+            lines.alias("n_o"), F.nullif(F.count("shipment_date_id"), F.lit(0)).alias("n_s")
+        )
     days = F.datediff(key_to_date("shipment_date_id"), key_to_date("order_date_id"))
     if corrected:
         per_order = j.groupBy("staff_id", "order_id").agg(F.min(days).alias("d"))
@@ -178,21 +196,29 @@ def staff_processing(
     )
 
 
+def _with_ship_date(
+    fact_order: DataFrame, fact_shipment: DataFrame | None, cols: list[str]
+) -> DataFrame:
+    """Distinct orders with ``cols`` and their ``shipment_date_id``, null when unshipped."""
+    if fact_shipment is None:
+        return fact_order.select(*cols, "shipment_date_id").distinct()
+    ships = fact_shipment.select("order_id", "shipment_date_id").distinct()
+    return fact_order.select(*cols).distinct().join(ships, "order_id", "left")
+
+
 def on_time_shipments(
-    fact_order: DataFrame, fact_shipment: DataFrame, corrected: bool = False
+    fact_order: DataFrame, fact_shipment: DataFrame | None = None, corrected: bool = False
 ) -> DataFrame:
     """Distinct orders counted as shipped on time.
 
     Default: required date minus ship date is zero or less, which selects orders shipped
     on or after their due date.  Corrected: shipped on or before the due date.
     """
-    o = fact_order.select("order_id", "requirement_date_id").distinct()
-    s = fact_shipment.select("order_id", "shipment_date_id").distinct()
+    dated = _with_ship_date(fact_order, fact_shipment, ["order_id", "requirement_date_id"])
     slack = F.datediff(key_to_date("requirement_date_id"), key_to_date("shipment_date_id"))
     cond = slack >= 0 if corrected else slack <= 0
     return (
-        o.join(s, "order_id")
-        .where(cond)
+        dated.where(cond)
         .agg(F.count_distinct("order_id").alias("total_on_time_shipments"))
     )
 
@@ -249,7 +275,7 @@ def orders_by_period_approx(
 
 def delayed_by_zip(
     fact_order: DataFrame,
-    fact_shipment: DataFrame,
+    fact_shipment: DataFrame | None,
     dim_customer: DataFrame,
     dim_date: DataFrame,
     as_of: str | _dt.date = AS_OF,
@@ -262,8 +288,9 @@ def delayed_by_zip(
     reduced per customer before the customer lookup, so a customer or zip with a large
     share of orders is pre-aggregated rather than shuffled row by row.
     """
-    orders = fact_order.select("order_id", "customer_id", "requirement_date_id").distinct()
-    ships = fact_shipment.select("order_id", "shipment_date_id").distinct()
+    orders = _with_ship_date(
+        fact_order, fact_shipment, ["order_id", "customer_id", "requirement_date_id"]
+    )
     rdate = _calendar(dim_date, "date").select(
         F.col("date_id").alias("requirement_date_id"), F.col("date").alias("rdate")
     )
@@ -271,8 +298,7 @@ def delayed_by_zip(
         F.col("date_id").alias("shipment_date_id"), F.col("date").alias("sdate")
     )
     o = (
-        orders.join(ships, "order_id", "left")
-        .join(rdate, "requirement_date_id", "left")
+        orders.join(rdate, "requirement_date_id", "left")
         .join(sdate, "shipment_date_id", "left")
     )
     delayed = (
@@ -455,42 +481,42 @@ def _star(spark, source_dir):
 
 def run_revenue_totals(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return revenue_totals(s.fact_order, s.fact_shipment)
+    return revenue_totals(s.tracked_lines)
 
 
 def run_revenue_totals_corrected(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return revenue_totals(s.fact_order, s.fact_shipment, corrected=True)
+    return revenue_totals(s.tracked_lines, corrected=True)
 
 
 def run_order_counts(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return order_counts(s.fact_order, s.fact_shipment, s.snapshot_open)
+    return order_counts(s.tracked_lines)
 
 
 def run_order_counts_corrected(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return order_counts(s.fact_order, s.fact_shipment, s.snapshot_open, corrected=True)
+    return order_counts(s.tracked_lines, corrected=True)
 
 
 def run_staff_processing(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return staff_processing(s.fact_order, s.fact_shipment)
+    return staff_processing(s.tracked_lines)
 
 
 def run_staff_processing_corrected(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return staff_processing(s.fact_order, s.fact_shipment, corrected=True)
+    return staff_processing(s.tracked_lines, corrected=True)
 
 
 def run_on_time_shipments(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return on_time_shipments(s.fact_order, s.fact_shipment)
+    return on_time_shipments(s.tracked_lines)
 
 
 def run_on_time_shipments_corrected(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return on_time_shipments(s.fact_order, s.fact_shipment, corrected=True)
+    return on_time_shipments(s.tracked_lines, corrected=True)
 
 
 def run_orders_by_year(spark, source_dir: str) -> DataFrame:
@@ -510,7 +536,7 @@ def run_orders_by_quarter_approx(spark, source_dir: str) -> DataFrame:
 
 def run_delayed_by_zip(spark, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
-    return delayed_by_zip(s.fact_order, s.fact_shipment, s.dim_customer, s.dim_date, AS_OF)
+    return delayed_by_zip(s.tracked_lines, None, s.dim_customer, s.dim_date, AS_OF)
 
 
 def run_team_sales(spark, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from the same place.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -63,6 +63,15 @@ class TableSpec:
                 return c
         raise KeyError(f"{self.name} has no column {name}")
 
+    def with_wide_decimals(self) -> "TableSpec":
+        """The same columns, with decimals that also hold values beyond their declared range."""
+        wide = T.DecimalType(37, 10)
+        columns = [
+            replace(c, dtype=wide) if isinstance(c.dtype, T.DecimalType) else c
+            for c in self.columns
+        ]
+        return replace(self, columns=tuple(columns))
+
     def required_columns(self) -> list[str]:
         """NOT NULL columns, primary-key columns included, in declared order."""
         return [

@@ -181,3 +181,8 @@ class Warehouse:
         for name in names:
             if self.exists(name):
                 self.drop(name)
+
+    def register_views(self, names: list[str], prefix: str = "") -> None:
+        """Give the current version of each table a name that plain SQL in this session can use."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(prefix + name)
