@@ -407,8 +407,11 @@ def run_report_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_suite(spark, source_dir, new_run_dir(spark, "reports"))
 
 
-def audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Repeated keys, orphan foreign keys and broken column rules, one row per rule."""
+def audit(tables: dict[str, DataFrame], sent: dict[str, DataFrame]) -> DataFrame:
+    """Repeated keys, orphan foreign keys and broken column rules, one row per rule.
+
+    Column rules are checked on ``sent``, the tables with their values as they were sent.
+    """
     unique_parts = []
     for table, cols in SOURCE_UNIQUE_KEYS:
         dups = integrity.duplicate_keys(tables[table], list(cols))
@@ -426,7 +429,6 @@ def audit(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("child_column").alias("detail"),
         F.col("orphan_rows").alias("violations"),
     )
-    sent = integrity_runs.tables_as_sent(spark, source_dir)
     cols = integrity_runs.column_report(sent).select(
         F.lit("column").alias("check_name"),
         "table_name",
@@ -441,7 +443,8 @@ def integrity_audit(spark: SparkSession, source_dir: str, warehouse_dir: str) ->
     wh = Warehouse(spark, warehouse_dir)
     names = list(dict.fromkeys([*integrity_runs.SOURCE_TABLES, "order_changes"]))
     tables = {n: read_table(spark, source_dir, n) for n in names}
-    wh.replace("integrity_audit", audit(tables))
+    sent = integrity_runs.tables_as_sent(spark, source_dir)
+    wh.replace("integrity_audit", audit(tables, sent))
     return wh.table("integrity_audit")
 
 
