@@ -3,16 +3,17 @@
 1. Every text becomes the set of its distinct word shingles, hashed with one function.
    Documents with equal sets form a class and go on as one.
 2. The smallest hashes of a set are its sketch.  Inverted lists over runs of retained
-   values bring together documents that share such a run; every member of a list is
-   compared with its first by the sketch of their union, which estimates how
-   similar the sets are.  What stays linked forms rough groups.
+   values bring together documents that share such a run.  Their similarity is estimated
+   by the sketch of their union: every member of a list is compared with its first, and
+   where that leaves a list in several groups, all its members with each other, in
+   blocks.  What stays linked forms rough groups.
 3. Inside a rough group all links are decided by the sizes of the intersections of the full
    sets.  A group too large for one task is cut into blocks: blocks are linked
    through a few central documents first, and only documents that this leaves apart are
    compared with all others.
 
-Two sets that are similar enough to be linked share a run of retained values with a
-probability above 0.999999; sets that fit in the sketch always do.
+Two sets that share 85 % of their union also share a run of retained values, and are
+estimated as similar, with a probability above 0.999999 each.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ RUN = 3
 # Estimated similarity below which two sets are not looked at; at the linking threshold
 # the estimate falls this low for fewer than one pair in a million.
 LEAST_ESTIMATE = 0.5
+# Members of an inverted list are compared in pairs of blocks of this size.
+LIST_BLOCK = 512
 # Documents of a rough group that one task compares with each other.
 BLOCK = 2048
 CENTRAL = 16
@@ -129,14 +132,23 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
     return classes.select("id", "sketch").mapInArrow(runs, "run long, id long")
 
 
-def estimated_similarity(a: bytes, b: bytes) -> float:
-    """Share of common values in the sketch of the union of two sets."""
-    x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
-    both = np.sort(np.concatenate((x, y)))
-    twice = np.append(both[1:] == both[:-1], False)
-    union = both[np.append(True, ~twice[:-1])]
-    kept = min(len(union), max(len(x), len(y)))
-    return float(twice[both <= union[kept - 1]].sum() / kept)
+def _padded(sketches: list[bytes]) -> np.ndarray:
+    """One sketch a row, filled up with -1."""
+    rows = np.full((len(sketches), SKETCH), -1, np.int64)
+    for row, sketch in zip(rows, sketches, strict=True):
+        row[: len(sketch) // 4] = np.frombuffer(sketch, "<u4")
+    return rows
+
+
+def estimated_similarity(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Share of common values in the sketch of the union of two sets, for each row."""
+    kept = np.maximum((x >= 0).sum(axis=1), (y >= 0).sum(axis=1))
+    both = np.sort(np.concatenate((x, y), axis=1), axis=1)
+    again = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] >= 0)
+    fresh = both >= 0
+    fresh[:, 1:] &= ~again
+    place = np.cumsum(fresh, axis=1)[:, 1:]
+    return (again & (place <= kept[:, None])).sum(axis=1) / np.maximum(kept, 1)
 
 
 def _rough_groups(classes: DataFrame) -> DataFrame:
@@ -152,15 +164,64 @@ def _rough_groups(classes: DataFrame) -> DataFrame:
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            both = zip(batch["sketch"].to_pylist(), batch["other_sketch"].to_pylist(), strict=True)
-            keep = pa.array([estimated_similarity(a, b) >= LEAST_ESTIMATE for a, b in both])
+            x, y = (_padded(batch[name].to_pylist()) for name in ("sketch", "other_sketch"))
+            keep = pa.array(estimated_similarity(x, y) >= LEAST_ESTIMATE)
             yield pa.RecordBatch.from_arrays([batch["id"], batch["other"]], ["a", "b"]).filter(keep)
 
-    return connected_components(sketched.mapInArrow(similar, "a long, b long"))
+    found = staged(connected_components(sketched.mapInArrow(similar, "a long, b long")), "near-copies")
+    edges = found.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected_components(edges.union(_links_in_lists(lists, sketches, found)))
+
+
+def _links_in_lists(lists: DataFrame, sketches: DataFrame, found: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between members of one list that ``found`` has in different groups."""
+    members = lists.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Lists with the same members need one comparison; the two hashes tell them apart.
+    same = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"members{k}") for k in range(2)]
+    apart = (
+        members.groupBy("run")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), *same)
+        .where("low < high")
+        .groupBy("n", "members0", "members1")
+        .agg(F.min("run").alias("run"))
+        .select("run", F.ceil(F.col("n") / F.lit(LIST_BLOCK)).alias("blocks"))
+    )
+    # Each block of a long list meets every other block; a short list is one block.
+    others = F.explode(F.expr("sequence(least(1, blocks - 1), blocks - 1)"))
+    placed = (
+        members.join(apart, "run")
+        .withColumns({"block": F.pmod(F.xxhash64("id"), "blocks"), "step": others})
+        .withColumn("other", F.pmod(F.col("block") + F.col("step"), "blocks"))
+        .select(
+            *["id", "component", "run"],
+            F.least("block", "other").alias("one"),
+            F.greatest("block", "other").alias("two"),
+        )
+    )
 
+    def compare(members: pa.Table) -> pa.Table:
+        sketches, groups = members["sketch"].to_pylist(), members["component"].to_numpy()
+        rows = _padded(sketches)
+        size = (rows >= 0).sum(axis=1)
+        sets = [np.frombuffer(sketch, "<u4") for sketch in sketches]
+        enough = common_values(sets, sets) >= LEAST_ESTIMATE * np.maximum(size[:, None], size)
+        a, b = np.nonzero(np.triu(enough & (groups[:, None] != groups), 1))
+        linked = np.zeros(enough.shape, bool)
+        for at in range(0, len(a), 1 << 15):
+            x, y = a[at : at + (1 << 15)], b[at : at + (1 << 15)]
+            linked[x, y] = linked[y, x] = estimated_similarity(rows[x], rows[y]) >= LEAST_ESTIMATE
+        roots = _clusters(linked)
+        kept = np.flatnonzero(roots != np.arange(len(roots)))
+        ids = members["id"]
+        return pa.table([ids.take(pa.array(kept)), ids.take(pa.array(roots[kept]))], names=["a", "b"])
+
+    return (
+        placed.join(sketches, "id").groupBy("run", "one", "two").applyInArrow(compare, "a long, b long")
+    )
 
-def links(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of ``sets`` and ``others`` have at least ``percent`` of their union in common."""
+
+def common_values(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of ``sets`` has in common with each of ``others``."""
     own = np.array([len(s) for s in sets], np.int64)
     theirs = np.array([len(s) for s in others], np.int64)
     every = np.concatenate((*sets, *others))
@@ -180,6 +241,14 @@ def links(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.
         holds = np.zeros((len(own) + len(theirs), width), np.float32)
         holds[owner[part], column[part] - low] = 1
         common += holds[: len(own)] @ holds[len(own) :].T
+    return common
+
+
+def links(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``sets`` and ``others`` have at least ``percent`` of their union in common."""
+    own = np.array([len(s) for s in sets], np.int64)
+    theirs = np.array([len(s) for s in others], np.int64)
+    common = common_values(sets, others)
     return 100 * common >= percent * (own[:, None] + theirs - common)
 
 

@@ -100,6 +100,32 @@ def test_exact_copies_by_digest_and_by_bytes(docs):
     assert groups(weak) == strong
 
 
+def components_of_all_pairs(texts: dict[int, str | None], percent: int) -> dict[int, tuple[int, int]]:
+    """Size and component of each text, from the comparison of every text with every other."""
+    sets = {}
+    for k, text in texts.items():
+        w = (text or "").lower().split()
+        sets[k] = {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    root = {k: k for k in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = {k: low if r == high else r for k, r in root.items()}
+    return {k: (len(sets[k]), root[k]) for k in sets}
+
+
+def test_near_copies_whose_passages_all_occur_in_earlier_texts(spark, monkeypatch):
+    # Lists of single values, in blocks of one member, stand for the long lists of large tables.
+    monkeypatch.setattr(near_copies, "RUN", 1)
+    monkeypatch.setattr(near_copies, "LIST_BLOCK", 1)
+    whole = words(50, 154).split()
+    texts = {k: " ".join(whole[25 * k : 25 * k + 29]) + " " + words(60 + k, 80) for k in range(6)}
+    texts |= {10: " ".join(whole), 11: " ".join(whole) + " more"}
+    rows = find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=85)
+    assert {r.id: (r.size, r.component) for r in rows.collect()} == components_of_all_pairs(texts, 85)
+
+
 @pytest.mark.parametrize("block", [4, 2048])
 def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
