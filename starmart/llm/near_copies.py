@@ -13,7 +13,8 @@
    compared with all others.
 
 Two sets that share 85 % of their union also share a run of retained values, and are
-estimated as similar, with a probability above 0.999999 each.
+estimated as similar, with a probability above 0.999999 each; at 80 % it is above 0.99997.
+Sets that fit in the sketch always share a run at these thresholds.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ SHINGLE_WORDS = 5
 # Smallest hashes kept of each set, and how many neighbours in their order form a run.
 SKETCH = 34
 RUN = 3
-# Estimated similarity below which two sets are not looked at; at the linking threshold
-# the estimate falls this low for fewer than one pair in a million.
+# Sets of so few shingles also have runs of two: one shingle more can part four others in
+# the middle, at a similarity of 80 %.
+FEW = 5
+# Estimated similarity below which two sets are not looked at; the estimate falls this low
+# for fewer than one pair in a million at 85 % and one in 40,000 at 80 %.
 LEAST_ESTIMATE = 0.5
 # Members of an inverted list are compared in pairs of blocks of this size.
 LIST_BLOCK = 512
@@ -117,12 +121,13 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
             keys, counts = [np.zeros(0, np.uint64)], []
             for sketch in batch["sketch"]:
                 values = np.frombuffer(sketch.as_py(), "<u4").astype(np.uint64)
-                length = min(RUN, len(values))
-                run = np.full(len(values) - length + 1, length, np.uint64)
-                for k in range(length):
-                    run = run + values[k : k + len(run)] * _PLACES[k]
-                keys.append(_mixed(run))
-                counts.append(len(run))
+                counts.append(0)
+                for length in (2, RUN) if RUN <= len(values) <= FEW else (min(RUN, len(values)),):
+                    run = np.full(len(values) - length + 1, length, np.uint64)
+                    for k in range(length):
+                        run = run + values[k : k + len(run)] * _PLACES[k]
+                    keys.append(_mixed(run))
+                    counts[-1] += len(run)
             owners = np.repeat(np.arange(batch.num_rows), counts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), batch["id"].take(pa.array(owners))],

@@ -126,6 +126,12 @@ def test_near_copies_whose_passages_all_occur_in_earlier_texts(spark, monkeypatc
     assert {r.id: (r.size, r.component) for r in rows.collect()} == components_of_all_pairs(texts, 85)
 
 
+def test_near_copies_of_short_texts_with_a_word_more(spark):
+    texts = {2 * k + more: words(3000 + k, 8) + " more" * more for k in range(40) for more in (0, 1)}
+    rows = find_near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), percent=80)
+    assert {r.id: (r.size, r.component) for r in rows.collect()} == components_of_all_pairs(texts, 80)
+
+
 @pytest.mark.parametrize("block", [4, 2048])
 def test_near_copies_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
