@@ -19,8 +19,13 @@ from starmart.llm.packing import pack_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language and fill in a missing language."""
+    """Drop documents without a letter and fill in a missing language.
+
+    When no document names its language there is nothing to learn from, and it stays missing.
+    """
     model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language_column(model, F.col("text")))
     known = found.where(F.col("_found.lang") != UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)

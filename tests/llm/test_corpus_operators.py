@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starmart.llm import near_copies, token_counts
 from starmart.llm.common import read_text, tokenizer_file
 from starmart.llm.exact_copies import find_exact_copies
@@ -220,6 +221,13 @@ def test_nearest_neighbours_against_all_vectors(spark):
     assert sorted(found) == list(range(0, 1500, 100)) and hits >= 135
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == rows[:2]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     write_token_store(none, f"{tmp_path}/none", tokenizer_file(BYTES), 0)
