@@ -4,7 +4,7 @@ A tree of centroids is fitted on a bounded sample and every vector is sent down
 A query opens leaves best bin first: a priority queue holds the branches seen so far, the
 closest centroid first.  How many leaves a query opens is calibrated: the true neighbours
 of some queries are found among all vectors, and visits widen until the leaves opened hold
-the wanted share of them.
+the wanted share of them.  A query whose leaves hold too few vectors opens more.
 
 Equal vectors are searched once: of each distinct vector only the ids that can appear in a
 result are kept, so a vector that fills much of the table costs no more than any other.
@@ -177,14 +177,24 @@ def search_neighbours(
     visits = _calibrated_visits(queries, placed, tree, neighbours, target_recall)
 
     # One row per leaf, as many as the sample allows.
-    sizes = dict(placed.groupBy("leaf").count().collect())
-    chunks = {leaf: -(-size // CHUNK_VECTORS) for leaf, size in sizes.items()}
+    sizes = placed.groupBy("leaf").agg(F.count("*"), F.sum(F.size("ids"))).collect()
+    chunks = {leaf: -(-size // CHUNK_VECTORS) for leaf, size, _ in sizes}
+    held = {leaf: ids for leaf, _, ids in sizes}
+
+    def leaves_for(query: np.ndarray) -> list[int]:
+        leaves, ids = [], 0
+        for leaf in tree.best_bins(query):
+            # One of the ids is the query's own.
+            if len(leaves) >= visits and ids > neighbours:
+                break
+            leaves.append(leaf)
+            ids += held.get(leaf, 0)
+        return leaves
 
     def open_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, query in enumerate(_matrix(batch["vector"])):
-                leaves = [leaf for leaf, _ in zip(tree.best_bins(query), range(visits))]
-                parts = [(leaf, k) for leaf in leaves for k in range(chunks.get(leaf, 0))]
+                parts = [(leaf, k) for leaf in leaves_for(query) for k in range(chunks.get(leaf, 0))]
                 same = pa.array([at] * len(parts), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [

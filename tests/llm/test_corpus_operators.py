@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starmart.llm import near_copies, token_counts
+from starmart.llm import near_copies, nearest, token_counts
 from starmart.llm.common import read_text, tokenizer_file
 from starmart.llm.exact_copies import find_exact_copies
 from starmart.llm.language import fit_language_model, language_column
@@ -221,6 +221,17 @@ def test_nearest_neighbours_against_all_vectors(spark):
     assert sorted(found) == list(range(0, 1500, 100)) and hits >= 135
 
 
+def test_a_query_in_a_small_cluster_has_all_its_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_calibrated_visits", lambda *_: 1)
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(10, 8)) * 100
+    vectors = np.concatenate([c + rng.normal(size=(200, 8)) for c in centres] + [1e5 + rng.normal(size=(4, 8))])
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search_neighbours(table, lambda id: id % 20 == 0).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(0, 2004, 20), 10)
+
+
 def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "some words", None), (2, "слова", None), (3, "12 !", None), (4, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
