@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
-from starmart.llm.common import read_table, tokenizer_file
+from starmart.llm.common import read_table, staged, tokenizer_file
 from starmart.llm.exact_copies import find_exact_copies
 from starmart.llm.language import UNDETERMINED, fit_language_model, language_column
 from starmart.llm.mixing import mix_sources
@@ -31,16 +31,35 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a unique ``_row``, as document ids can be null or repeated."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The row with the smallest document id of every group; ``groups`` has ``_row``, ``group``."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (
+        rows.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(F.min(order).alias("first"))
+    )
+    kept = first.select("first._row").hint("shuffle_hash")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group with the same text."""
-    kept = find_exact_copies(docs).where("kept").select(F.col("id").alias("doc_id"))
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    rows = with_row_keys(docs)
+    found = find_exact_copies(rows, id_col="_row")
+    groups = found.select(F.col("id").alias("_row"), F.col("keep_id").alias("group"))
+    return first_of_each(rows, groups).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
-    kept = find_near_copies(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    rows = with_row_keys(docs)
+    found = find_near_copies(rows, id_col="_row")
+    groups = found.select(F.col("id").alias("_row"), F.col("component").alias("group"))
+    return first_of_each(rows, groups).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,20 +67,21 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document stays whole: each time the mix takes at least half of its words counts.
     """
+    rows = with_row_keys(docs)
     share = F.round(F.sum("words") / F.first("size")).cast("int")
     taken = (
-        mix_sources(docs)
+        mix_sources(rows, id_col="_row", shuffle_by=("doc_id", "text"))
         .where("slot is not null")
-        .groupBy(F.col("id").alias("doc_id"))
+        .groupBy(F.col("id").alias("_row"))
         .agg(F.sort_array(F.collect_set("slot")).alias("_slots"), share.alias("_copies"))
         .where("_copies > 0")
     )
     # Copies start at evenly spaced slots among those that hold the document.
     turn = F.expr("_slots[cast(_turn * size(_slots) / _copies as int)]")
     turns = taken.withColumn("_turn", F.explode(F.expr("sequence(0, _copies - 1)"))).select(
-        "doc_id", turn.alias("_slot")
+        "_row", turn.alias("_slot")
     )
-    mixed = docs.join(turns.hint("shuffle_hash"), "doc_id")
+    mixed = rows.join(turns.hint("shuffle_hash"), "_row")
     ordered = mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id")
     return ordered.select(*docs.columns)
 

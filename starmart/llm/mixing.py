@@ -144,7 +144,11 @@ def _slots(spark: SparkSession, targets: list[SourceTarget]) -> tuple[DataFrame,
 
 
 def mix_sources(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    shuffle_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """The mix as pieces of documents, in the order of ``slot``.
 
@@ -153,7 +157,8 @@ def mix_sources(
     sequence), ``slot``, ``start`` (words of the document before the piece) and ``words``.
     A document taken several times has pieces in several slots; one that the mix leaves
     out, or without words, has one row with a null slot.  A null source is a source of its
-    own.  The table of sources, one row each, must fit in the driver's memory.
+    own.  The table of sources, one row each, must fit in the driver's memory.  Documents are
+    shuffled by the hash of ``shuffle_by``, by default of their id.
     """
     spark = docs.sparkSession
     sized = staged(
@@ -161,13 +166,13 @@ def mix_sources(
             F.col(id_col).cast("long").alias("id"),
             F.col(source_col).cast("string").alias("source"),
             word_count(text_col).alias("size"),
+            F.xxhash64(*(shuffle_by or (F.col(id_col).cast("long"),)), F.lit("mix")).alias("mixed"),
         ),
         "mixing",
     )
     sizes = {r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()}
     targets = share_targets(sizes)
-    mixed = F.xxhash64("id", F.lit("mix"))
-    shuffled = sized.withColumn("mixed", mixed).repartitionByRange("source", "mixed", "id")
+    shuffled = sized.repartitionByRange("source", "mixed", "id")
     placed, _ = _running_totals(shuffled.sortWithinPartitions("source", "mixed", "id"))
 
     if sum(t.words for t in targets):

@@ -239,6 +239,17 @@ def test_documents_stay_when_no_language_is_known(spark):
     assert sorted(map(tuple, kept)) == rows[:2]
 
 
+def test_stages_choose_rows_when_ids_are_repeated_or_null(spark):
+    one, other, third = words(71, 40), words(72, 40), words(73, 40)
+    rows = [(1, one, "s"), (1, one, "s"), (2, one, "s"), (3, other, "s"), (3, third, "s"), (None, words(74, 40), "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = sorted(rows[1:2] + rows[3:], key=str)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(map(tuple, stage(spark, docs, "").collect()), key=str) == want
+    unique = spark.createDataFrame(want, docs.schema)
+    assert sorted(map(tuple, corpus_pipeline.mix_to_weights(spark, unique, "").collect()), key=str) == want
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     write_token_store(none, f"{tmp_path}/none", tokenizer_file(BYTES), 0)
