@@ -8,14 +8,15 @@ A byte-level pair-merging tokenizer works in two steps, and so does this module:
   the number of tokens that the byte adds (none or a negative number when tokens merge).
   States and transitions are compiled when a text first needs them.
 
-Every unit starts in the same state, whatever came before.  The map of a chunk of text that
-ends with a unit is therefore a constant state and a count, and chunks compose by a prefix
-sum over their counts.
+Long texts are cut into chunks where a unit ends.  Every unit starts in the same state,
+whatever came before, so the map of a chunk is a constant state and a count, and chunks
+compose by a prefix sum over their counts.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -47,7 +48,7 @@ _NEVER = 1 << 60
 
 
 @cache
-def _classes() -> np.ndarray:
+def character_classes() -> np.ndarray:
     """Class of each code point."""
     kinds = {"L": _LETTER, "N": _NUMBER}
     table = np.fromiter(
@@ -57,7 +58,7 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """Byte behind each character of a byte-level vocabulary: printable ones stand for
     themselves, the others for code points from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -73,7 +74,7 @@ class CountingTransducer:
         if model["model"]["type"] != "BPE" or model["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only byte-level pair-merging tokenizers can be compiled")
         self.specials = [t["content"] for t in model["added_tokens"]]
-        vocabulary, alphabet = model["model"]["vocab"], _alphabet()
+        vocabulary, alphabet = model["model"]["vocab"], byte_alphabet()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
         self._rank = {(vocabulary[a], vocabulary[b]): k for k, (a, b) in enumerate(pairs)}
         # The two parts of each merged token and the rank of their merge.
@@ -260,11 +261,51 @@ def unit_starts(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _last_start(text: str, low: int, high: int) -> int:
+    """The last place in ``(low, high]`` to cut before a unit; ``low`` if there is none.
+
+    White space before a cut would be split differently without the text after it.
+    """
+    back = 256
+    while True:
+        first = max(low, high - back)
+        # Whether a unit starts depends on the three characters on either side.
+        codes = np.frombuffer(text[max(0, first - 3) : high + 4].encode("utf-32-le"), "<u4")
+        kinds = character_classes()[codes]
+        starts = unit_starts(codes, kinds) & (np.append(_END, kinds[:-1]) != _SPACE)
+        places = np.flatnonzero(starts) + max(0, first - 3)
+        places = places[(places > first) & (places <= high)]
+        if len(places):
+            return int(places[-1])
+        if first == low:
+            return low
+        back *= 16
+
+
+def chunks_of_units(text: str, size: int = _CHUNK_CHARS) -> Iterator[str]:
+    """The text in parts of about ``size`` characters, none of which cuts a unit in two."""
+    start = reach = 0
+    while len(text) - reach > size:
+        cut = _last_start(text, reach, reach + size)
+        if cut > reach:
+            yield text[start:cut]
+            start = reach = cut
+        else:
+            reach += size
+    yield text[start:]
+
+
+def special_pattern(specials: list[str]) -> re.Pattern | None:
+    """Finds the strings that the tokenizer takes as one token each, the longest first."""
+    ordered = sorted(specials, key=len, reverse=True)
+    return re.compile("(" + "|".join(map(re.escape, ordered)) + ")") if ordered else None
+
+
 def count_texts(machine: CountingTransducer, texts: list[str]) -> np.ndarray:
     """Tokens of each text, from one pass over all of them."""
     joined = "\0".join(texts) + "\0"
     codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    kinds = _classes()[codes]
+    kinds = character_classes()[codes]
     stops = np.cumsum([len(text) + 1 for text in texts]) - 1
     kinds[stops] = _END
     starts = np.flatnonzero(unit_starts(codes, kinds))
@@ -297,18 +338,31 @@ def _machine_for(definition: str) -> CountingTransducer:
     return _MACHINES[key]
 
 
-def _counts(machine: CountingTransducer, texts: list[str]) -> Iterator[int]:
+def _counts(machine: CountingTransducer, texts: Iterable[str]) -> list[int]:
     """Token counts in order; special strings inside a text are one token each."""
-    parts, owners, extra = [], [], [0] * len(texts)
-    for k, text in enumerate(texts):
-        pieces = [text]
-        for special in machine.specials:
-            pieces = [p for piece in pieces for p in piece.split(special)]
-            extra[k] = len(pieces) - 1
-        parts.extend(pieces)
-        owners.extend([k] * len(pieces))
-    totals = np.bincount(owners, count_texts(machine, parts), minlength=len(texts))
-    yield from (totals.astype(np.int64) + extra).tolist()
+    pattern, totals = special_pattern(machine.specials), []
+    chunks, owners, held = [], [], 0
+
+    def count() -> None:
+        for owner, found in zip(owners, count_texts(machine, chunks).tolist(), strict=True):
+            totals[owner] += found
+        chunks.clear()
+        owners.clear()
+
+    for row, text in enumerate(texts):
+        parts = pattern.split(text) if pattern else [text]
+        totals.append(len(parts) // 2)
+        for part in parts[::2]:
+            for chunk in chunks_of_units(part):
+                chunks.append(chunk)
+                owners.append(row)
+                held += len(chunk) + 1
+                if held >= _CHUNK_CHARS:
+                    count()
+                    held = 0
+    if chunks:
+        count()
+    return totals
 
 
 def count_tokens(
@@ -320,15 +374,7 @@ def count_tokens(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = _machine_for(definition)
         for batch in batches:
-            totals, waiting, held = [], [], 0
-            for text in batch["text"]:
-                waiting.append(text.as_py() or "")
-                held += len(waiting[-1]) + 1
-                if held >= _CHUNK_CHARS:
-                    totals.extend(_counts(machine, waiting))
-                    waiting, held = [], 0
-            if waiting:
-                totals.extend(_counts(machine, waiting))
+            totals = _counts(machine, (text.as_py() for text in batch["text"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["n_bytes"], pa.array(totals, pa.int64())],
                 ["id", "n_bytes", "n_tokens"],

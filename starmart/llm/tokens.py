@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Letters of the Latin blocks; a run of them that ends before an ASCII non-letter is a
-# whole unit of the tokenizers' split patterns.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+# whole unit of the tokenizers' split patterns.  Not İ: lower-cased it ends in a dot that is
+# no letter and joins the signs after it.
+_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 _SPACE = "\\t-\\r \\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECE = re.compile(
     f" ?[{_LATIN}]+(?=[\\x00-@\\[-`{{-\\x7f]|\\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
@@ -27,11 +28,42 @@ _CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 _SEPARATORS = ("\n", " \x01 ")
 
 _BLOCK_CHARS = 1 << 20
-_CACHE_PIECES = 600_000
+# Pieces in each of the two generations that a worker keeps.
+_CACHE_PIECES = 400_000
 
 _ENCODERS: dict[str, "DocumentEncoder"] = {}
 
 
+class PieceCache:
+    """Ids of the pieces seen lately; only new pieces are encoded.
+
+    When the younger generation is full it becomes the older one, and pieces of it that come
+    up again move back.  So frequent pieces stay, and memory is bounded.
+    """
+
+    def __init__(
+        self, encode: Callable[[list], Iterable[bytes]], pieces: int = _CACHE_PIECES
+    ):
+        self._encode, self._limit = encode, pieces
+        self._younger: dict[Hashable, bytes] = {}
+        self._older: dict[Hashable, bytes] = {}
+
+    def ids_of(self, pieces: list) -> list[bytes]:
+        """The ids of each piece, in order."""
+        found = list(map(self._younger.get, pieces))
+        if None not in found:
+            return found
+        missing = {piece for piece, ids in zip(pieces, found, strict=True) if ids is None}
+        if len(self._younger) + len(missing) > self._limit:
+            self._older, self._younger = self._younger, {}
+            missing = set(pieces)
+        known = {piece: self._older[piece] for piece in missing if piece in self._older}
+        new = [piece for piece in missing if piece not in known]
+        self._younger.update(known)
+        self._younger.update(zip(new, self._encode(new), strict=True))
+        return list(map(self._younger.__getitem__, pieces))
+
+
 def encoder_for(definition: str) -> "DocumentEncoder":
     """The worker's encoder for a tokenizer definition (the text of its .json file)."""
     key = hashlib.sha256(definition.encode()).hexdigest()
@@ -47,9 +79,8 @@ class DocumentEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._limit = cache_pieces
-        self._known: dict[str, bytes] = {}
         self._separator, self._mark = self._find_separator()
+        self._cache = PieceCache(self._encode_pieces, cache_pieces)
 
     def _ids(self, text: str) -> np.ndarray:
         encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
@@ -65,10 +96,9 @@ class DocumentEncoder:
                     return text, ids[len(first)]
         return None, -1
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces not seen yet, many in one call."""
-        if len(self._known) + len(pieces) > self._limit:
-            self._known.clear()
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; most are encoded together, with a separator between them."""
+        found: dict[str, bytes] = {}
         sep = (self._separator or "").strip(" ")
         plain = [p for p in pieces if sep and sep not in p and not p[-1:].isspace()]
         for at in range(0, len(plain), 4096):
@@ -79,13 +109,11 @@ class DocumentEncoder:
                 starts = np.concatenate(([0], ends + 1))
                 stops = np.concatenate((ends, [len(ids)]))
                 raw = ids.tobytes()
-                self._known.update(
+                found.update(
                     (p, raw[4 * a : 4 * b])
                     for p, a, b in zip(part, starts.tolist(), stops.tolist(), strict=True)
                 )
-        for piece in pieces:
-            if piece not in self._known:
-                self._known[piece] = self._ids(piece).tobytes()
+        return [found[p] if p in found else self._ids(p).tobytes() for p in pieces]
 
     def _blocks(self, text: str) -> Iterator[str]:
         """A very long text in parts, cut at a space between two letters."""
@@ -104,13 +132,6 @@ class DocumentEncoder:
             return b""
         if _UNUSUAL.search(text) or any(s in text for s in self._specials):
             return self._ids(text).tobytes()
-        out = []
-        for block in self._blocks(text):
-            pieces = _PIECE.findall(block)
-            missing = set(pieces).difference(self._known)
-            if missing:
-                self._learn(missing)
-                if not self._known.keys() >= set(pieces):
-                    self._learn(set(pieces))
-            out.append(b"".join(map(self._known.__getitem__, pieces)))
-        return b"".join(out)
+        return b"".join(
+            b"".join(self._cache.ids_of(_PIECE.findall(block))) for block in self._blocks(text)
+        )
