@@ -17,12 +17,12 @@ all results are exact integers.  Two reports come out of one pass over the texts
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.common import read_table, staged
@@ -34,8 +34,8 @@ TOP_TERMS = 50
 
 # A task hands on its sums when it holds this many terms.
 _HELD_TERMS = 300_000
-# Terms whose shares are compared at once in one task.
-_BLOCK_TERMS = 20_000
+# Counts of terms in sources that one task compares at once.
+_BLOCK_COUNTS = 200_000
 _MATRIX_CELLS = 1 << 20
 _PART_BYTES = 1 << 20
 
@@ -62,29 +62,32 @@ def term_counts(text: bytes) -> Counter:
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents per language, source and term; the empty term counts documents."""
+    # Documents that hold each term, and its occurrences beyond the first in each of them.
     groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
     def rows() -> pa.RecordBatch:
-        columns: list[list] = [[], [], [], [], []]
-        for (lang, source), (occurrences, documents) in groups.items():
-            columns[0] += [lang] * len(documents)
-            columns[1] += [source] * len(documents)
-            columns[2] += [term.decode("utf-8", "replace") for term in documents]
-            columns[3] += map(occurrences.__getitem__, documents)
-            columns[4] += documents.values()
+        tables = []
+        for (lang, source), (documents, further) in groups.items():
+            further[b""] = -documents[b""]
+            counts = np.fromiter(documents.values(), np.int64, len(documents))
+            more = np.fromiter((further.get(term, 0) for term in documents), np.int64, len(documents))
+            columns = [pa.repeat(pa.scalar(name, pa.string()), len(documents)) for name in (lang, source)]
+            columns.append(pa.array(documents, pa.binary()).cast(pa.string()))
+            tables.append(pa.table([*columns, pa.array(counts + more), pa.array(counts)], schema=_COUNTS_ARROW))
         groups.clear()
-        arrays = [pa.array(c, f.type) for c, f in zip(columns, _COUNTS_ARROW, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, schema=_COUNTS_ARROW)
+        return pa.concat_tables(tables).combine_chunks().to_batches()[0]
 
     held = 0
     for batch in batches:
         langs, sources = batch["lang"].to_pylist(), batch["source"].to_pylist()
         for lang, source, text in zip(langs, sources, batch["text"], strict=True):
-            occurrences, documents = groups.setdefault((lang, source), (Counter(), Counter()))
+            documents, further = groups.setdefault((lang, source), (Counter(), Counter()))
             before = len(documents)
             found = term_counts(text.as_py())
-            occurrences.update(found)
             documents.update(found.keys())
+            for term, count in found.items():
+                if count > 1:
+                    further[term] += count - 1
             documents[b""] += 1
             held += len(documents) - before
             if held >= _HELD_TERMS:
@@ -94,14 +97,11 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
-def _share(count: str, total: str) -> Column:
-    """The share of a term: ``1 + floor(SCALE * (count + SMOOTHING) / (total + SMOOTHING * terms))``."""
-    above = f"cast({count} + {SMOOTHING} as decimal(20,0)) * cast({SCALE} as decimal(10,0))"
-    return F.expr(f"1 + {above} div cast({total} + {SMOOTHING} * terms as decimal(20,0))")
-
-
 def _shares(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """The same for arrays, three digits at a time so that no product overflows."""
+    """``1 + floor(SCALE * (count + SMOOTHING) / below)``, three digits at a time.
+
+    So no product overflows.
+    """
     whole, rest = np.divmod(counts + SMOOTHING, below)
     for _ in range(3):
         more, rest = np.divmod(rest * 1000, below)
@@ -109,25 +109,56 @@ def _shares(counts: np.ndarray, below: np.ndarray) -> np.ndarray:
     return whole + 1
 
 
-def _pair_sums(key: tuple, terms: pa.Table, sources: pa.Table) -> pa.Table:
-    """Sums of differences between each two sources over one block of terms of a language."""
-    names = sources["source"].combine_chunks()
-    below = sources["total"].to_numpy() + SMOOTHING * sources["terms"].to_numpy()
-    sums = np.zeros((len(names), len(names)), np.int64)
-    absent = _shares(np.zeros(len(names), np.int64), below) if terms.num_rows else below
-    step = max(1, _MATRIX_CELLS // len(names))
-    for at in range(0, terms.num_rows, step):
-        found = terms["sources"].slice(at, step).combine_chunks()
-        values = found.flatten()
-        column = pc.index_in(values.field("source"), value_set=names).to_numpy()
-        row = pc.list_parent_indices(found).to_numpy()
-        shares = np.tile(absent, (len(found), 1))
-        shares[row, column] = _shares(values.field("occurrences").to_numpy(), below[column])
-        for one in range(len(names) - 1):
-            sums[one, one + 1 :] += np.abs(shares[:, one + 1 :] - shares[:, one, None]).sum(axis=0)
-    one, other = np.triu_indices(len(names), 1)
-    lang = pa.array([key[0].as_py()] * len(one), pa.string())
-    return pa.table([lang, names.take(one), names.take(other), sums[one, other]], ["lang", "source", "item", "value"])
+def _compared(top_terms: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Both reports over one block of terms of a language.
+
+    Takes the counts of the block's terms and all sources of the language; returns the sums of
+    differences for each two sources and the ``top_terms`` best terms of each source.
+    """
+
+    def compare(key: tuple, counts: pa.Table, sources: pa.Table) -> pa.Table:
+        names = sources["source"].combine_chunks()
+        smooth = SMOOTHING * sources["terms"].to_numpy()
+        below = sources["total"].to_numpy() + smooth
+        sums = np.zeros((len(names), len(names)), np.int64)
+        one, other = np.triu_indices(len(names), 1)
+        best = [names.slice(0, 0), pa.array([], pa.string()), np.zeros(0, np.int64)]
+        if counts.num_rows:
+            coded = counts["term"].combine_chunks().dictionary_encode()
+            # Terms numbered in the order of their bytes.
+            number = np.argsort(pc.sort_indices(coded.dictionary).to_numpy())[coded.indices.to_numpy()]
+            order = np.argsort(number, kind="stable")
+            row = number[order]
+            column = pc.index_in(counts["source"], value_set=names).to_numpy()[order]
+            share = _shares(counts["occurrences"].to_numpy()[order], below[column])
+
+            above = share - _shares(
+                counts["lang_count"].to_numpy()[order], (sources["lang_total"].to_numpy() + smooth)[column]
+            )
+            ranked = np.lexsort((row, -above, column))
+            ranked = ranked[(counts["occurrences"].to_numpy()[order] > 0)[ranked] & (above[ranked] > 0)]
+            place = np.arange(len(ranked)) - np.searchsorted(column[ranked], column[ranked])
+            ranked = ranked[place < top_terms]
+            best = [names.take(column[ranked]), counts["term"].take(order[ranked]).combine_chunks(), above[ranked]]
+
+            absent = _shares(np.zeros(len(names), np.int64), below)
+            step = max(1, _MATRIX_CELLS // len(names))
+            for at in range(0, int(row[-1]) + 1, step):
+                low, high = np.searchsorted(row, [at, at + step])
+                shares = np.tile(absent, (int(row[high - 1]) + 1 - at, 1))
+                shares[row[low:high] - at, column[low:high]] = share[low:high]
+                for k in range(len(names) - 1):
+                    sums[k, k + 1 :] += np.abs(shares[:, k + 1 :] - shares[:, k, None]).sum(axis=0)
+        found = [(names.take(one), "pair", names.take(other), sums[one, other]), (best[0], "term", *best[1:])]
+        return pa.concat_tables(
+            pa.table(
+                [pa.repeat(key[0].cast(pa.string()), len(source)), source, pa.repeat(part, len(source)), item, value],
+                ["lang", "source", "part", "item", "value"],
+            )
+            for source, part, item, value in found
+        )
+
+    return compare
 
 
 def audit_sources(
@@ -150,57 +181,50 @@ def audit_sources(
         *[F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"))],
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    # Dealt by term once, both sums need no further shuffle.
+    # Dealt by term once, all sums by term need no further shuffle.  Both sums below read every
+    # column, so that Spark sees one and the same shuffle and goes over the texts once.
     counted = texts.mapInArrow(_counted, _COUNTS).repartition("lang", "term")
-    by_source = counted.groupBy("lang", "term", "source").agg(
-        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
-    )
-    by_term = by_source.groupBy("lang", "term").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("documents").alias("documents"),
-        F.collect_list(F.struct("source", "occurrences")).alias("sources"),
+    sums = [F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")]
+    by_lang = counted.groupBy("lang", "term").agg(*sums, F.count("source").alias("parts"))
+    frequent = by_lang.where(
+        ((F.col("documents") >= least_documents) | (F.col("term") == "")) & (F.col("parts") > 0)
+    ).select("lang", "term", F.col("occurrences").alias("lang_count"))
+    by_source = (
+        counted.join(frequent.hint("shuffle_hash"), ["lang", "term"])
+        .groupBy("lang", "term", "lang_count", "source")
+        .agg(*sums)
     )
-    stored = staged(by_term.where((F.col("documents") >= least_documents) | (F.col("term") == "")), "source-terms")
+    stored = staged(by_source, "source-terms")
     kept = stored.where("term <> ''")
 
     # The empty term stands for the documents and so names every source.
-    sizes = stored.groupBy("lang").agg(
-        F.count_if(F.col("term") != "").alias("terms"), F.sum("occurrences").alias("lang_total")
-    )
-    groups = (
-        stored.select("lang", F.inline("sources"))
-        .groupBy("lang", "source")
-        .agg(F.sum("occurrences").alias("total"))
-        .join(sizes, "lang")
-    )
-    groups = staged(groups, "source-groups")
-
-    used = kept.select("lang", "term", F.col("occurrences").alias("lang_count"), F.inline("sources"))
-    above = (
-        used.join(groups, ["lang", "source"])
-        .withColumn("value", _share("occurrences", "total") - _share("lang_count", "lang_total"))
-        .where("value > 0")
-        .select("lang", "source", F.col("term").alias("item"), "value")
+    terms = stored.groupBy("lang", "term").agg(F.first("lang_count").alias("lang_count"))
+    sizes = terms.groupBy("lang").agg(
+        F.count_if(F.col("term") != "").alias("terms"), F.sum("lang_count").alias("lang_total")
     )
+    totals = stored.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
+    groups = staged(totals.join(sizes, "lang"), "source-groups")
 
-    blocks = 1 + kept.count() // _BLOCK_TERMS
+    blocks = 1 + kept.count() // _BLOCK_COUNTS
     dealt = kept.withColumn("block", F.pmod(F.xxhash64("term"), F.lit(blocks)))
     everywhere = groups.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
-    half = (
+    compared = (
         dealt.groupBy("lang", "block")
         .cogroup(everywhere.groupBy("lang", "block"))
-        .applyInArrow(_pair_sums, "lang string, source string, item string, value long")
-        .groupBy("lang", "source", "item")
+        .applyInArrow(_compared(top_terms), "lang string, source string, part string, item string, value long")
+        .groupBy("lang", "source", "part", "item")
         .agg(F.sum("value").alias("value"))
     )
-    both = F.array(F.struct("source", "item"), F.struct(F.col("item").alias("source"), F.col("source").alias("item")))
-    pairs = half.select("lang", "value", F.inline(both)).select("lang", "source", "item", "value")
-
-    rank = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
-    columns = ["lang", "source", "part", "item", "value", "rank"]
-    ranked_pairs = pairs.withColumn("rank", rank).withColumn("part", F.lit("pair"))
-    ranked_terms = above.withColumn("rank", rank).where(F.col("rank") <= top_terms).withColumn("part", F.lit("term"))
-    return ranked_pairs.select(columns).unionByName(ranked_terms.select(columns))
+    # Each two sources were compared once; both have the sum.
+    there = F.struct("source", "item")
+    back = F.struct(F.col("item").alias("source"), F.col("source").alias("item"))
+    both = F.when(F.col("part") == "pair", F.array(there, back)).otherwise(F.array(there))
+    rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
+    return (
+        compared.select("lang", "part", "value", F.inline(both))
+        .select("lang", "source", "part", "item", "value", rank.alias("rank"))
+        .where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
+    )
 
 
 def run_source_audit(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ def test_equals_plain_counting(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "text string, lang string, source string").repartition(4)
     assert {tuple(r) for r in audit_sources(docs, least_documents=12, top_terms=3).collect()} == expected(rows, 12, 3)
 
-    # Sums handed on early, blocks of one term and matrices of one row change nothing.
-    monkeypatch.setattr("starmart.llm.source_audit._BLOCK_TERMS", 2)
+    # Small blocks and matrices of one row change nothing.
+    monkeypatch.setattr("starmart.llm.source_audit._BLOCK_COUNTS", 9)
     monkeypatch.setattr("starmart.llm.source_audit._MATRIX_CELLS", 1)
     again = audit_sources(docs, least_documents=12, top_terms=3)
     assert {tuple(r) for r in again.collect()} == expected(rows, 12, 3)
