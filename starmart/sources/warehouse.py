@@ -6,23 +6,31 @@ folders, appending adds them to those of the version before, and replacing parti
 drops the older folders of the partitions that were written.  Readers see one version or
 the next, never a mix, and files are never changed or removed.
 
-A version can be committed once.  A writer that prepared its commit from an older version
-than the current one fails instead of hiding what was published in between.
+A version can be committed once: its record is prepared in a folder of its own and renamed to
+the version's name, which file systems do for one writer only.  A writer that prepared its
+commit from an older version than the current one fails instead of hiding what was published
+in between.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.readers import read_if_present
-
 _BATCH = "_batch"
+_RECORD = "commit.json"
+_UNKNOWN = "__HIVE_DEFAULT_PARTITION__"
+
+
+class CommitConflict(RuntimeError):
+    """Another writer has committed the version that this one prepared."""
 
 
 class Commit(NamedTuple):
@@ -33,6 +41,14 @@ class Commit(NamedTuple):
     schema: str | None
 
 
+class Batch(NamedTuple):
+    """Rows written at once: their folders, their number and their schema."""
+
+    folders: list[str]
+    rows: int
+    schema: StructType
+
+
 def laid_out(
     df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
 ) -> DataFrame:
@@ -62,22 +78,44 @@ class Warehouse:
     def data_path(self, name: str) -> str:
         return f"{self.root}/{name}/data"
 
+    def _file_system(self, path: str):
+        """The Hadoop file system that holds ``path``, and ``path`` as its own path type."""
+        context = self.spark.sparkContext
+        place = context._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(context._jsc.hadoopConfiguration()), place
+
     def current_version(self, name: str, version: int | None = None) -> Commit | None:
         """The table's latest commit, or that of ``version``; None if it has none."""
-        log = read_if_present(self.spark, self._log_path(name))
-        if log is None:
+        files, log = self._file_system(self._log_path(name))
+        if not files.exists(log):
+            return None
+        names = [entry.getPath().getName() for entry in files.listStatus(log)]
+        known = [int(n.split("=")[1]) for n in names if n.startswith("version=")]
+        wanted = max(known, default=None) if version is None else version
+        if wanted not in known:
             return None
-        if version is not None:
-            log = log.where(F.col("version") == version)
-        row = log.orderBy(F.desc("version")).select("version", "folders", "schema").first()
-        return Commit(int(row[0]), list(row[1]), row[2]) if row else None
+        stream = files.open(self._file_system(f"{self._log_path(name)}/version={wanted}/{_RECORD}")[1])
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        record = json.loads(text)
+        return Commit(wanted, record["folders"], record["schema"])
 
     def _commit(self, name: str, version: int, folders: list[str], schema: str | None) -> None:
-        record = self.spark.createDataFrame(
-            [(folders, schema)], "folders array<string>, schema string"
-        ).withColumn("committed_at", F.current_timestamp())
-        path = f"{self._log_path(name)}/version={version}"
-        record.coalesce(1).write.mode("errorifexists").parquet(path)
+        """Publish a version, or raise :class:`CommitConflict` if it exists."""
+        log, attempt = self._log_path(name), f"_attempt-{uuid.uuid4().hex}"
+        files, prepared = self._file_system(f"{log}/{attempt}")
+        stream = files.create(self._file_system(f"{log}/{attempt}/{_RECORD}")[1])
+        try:
+            stream.write(bytearray(json.dumps({"folders": folders, "schema": schema}).encode()))
+        finally:
+            stream.close()
+        final = f"{log}/version={version}"
+        # Renaming to a folder that exists fails or moves the attempt inside it.
+        renamed = files.rename(prepared, self._file_system(final)[1])
+        if not renamed or files.exists(self._file_system(f"{final}/{attempt}")[1]):
+            raise CommitConflict(f"version {version} of table {name} was committed by another writer")
 
     def exists(self, name: str) -> bool:
         current = self.current_version(name)
@@ -88,43 +126,37 @@ class Warehouse:
         commit = self.current_version(name, version)
         if commit is None or commit.schema is None:
             raise LookupError(f"table {name} was never published or was dropped")
-        schema = StructType.fromJson(json.loads(commit.schema))
-        if not commit.folders:
+        return self._rows(name, commit.folders, StructType.fromJson(json.loads(commit.schema)))
+
+    def written(self, name: str, batch: Batch) -> DataFrame:
+        """The rows of one batch alone."""
+        return self._rows(name, batch.folders, batch.schema)
+
+    def _rows(self, name: str, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema)
         base = self.data_path(name)
-        rows = (
-            self.spark.read.schema(schema)
-            .option("basePath", base)
-            .parquet(*[f"{base}/{folder}" for folder in commit.folders])
-        )
-        return rows.select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
         self, name: str, df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
-    ) -> tuple[list[str], int, StructType]:
-        """Write rows to a new folder; returns the folders with rows, and their number.
-
-        The rows are counted while they are written, so no second pass is needed.
-        """
+    ) -> Batch:
+        """Write rows to a new folder, counting them on the way."""
         batch = f"{_BATCH}=b{uuid.uuid4().hex[:12]}"
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         rows = laid_out(df, partition_by, sort_by).observe(seen, F.count(F.lit(1)).alias("rows"))
         path = f"{self.data_path(name)}/{batch}"
         if not partition_by:
             rows.write.parquet(path)
-            return [batch], int(seen.get.get("rows", 0)), df.schema
+            return Batch([batch], int(seen.get.get("rows", 0)), df.schema)
         rows.write.partitionBy(*partition_by).parquet(path)
-        count = int(seen.get.get("rows", 0))
-        if not count:
-            return [], 0, df.schema
-        # One row for each partition written, read from the folder names.
-        values = self.spark.read.parquet(path).select(*partition_by).distinct().collect()
-        unknown = "__HIVE_DEFAULT_PARTITION__"
-        parts = [
-            "/".join(f"{c}={unknown if row[c] is None else row[c]}" for c in partition_by)
-            for row in values
-        ]
-        return [f"{batch}/{part}" for part in parts], count, df.schema
+        # The partitions written are the folders of the files.
+        files = self.spark.read.schema(df.schema).parquet(path).inputFiles()
+        parts = {unquote(file).split(f"/{batch}/", 1)[1].rsplit("/", 1)[0] for file in files}
+        return Batch(
+            [f"{batch}/{part}" for part in sorted(parts)], int(seen.get.get("rows", 0)), df.schema
+        )
 
     def replace(
         self,
@@ -137,10 +169,10 @@ class Warehouse:
 
         See :func:`laid_out` for ``partition_by`` and ``sort_by``.
         """
-        folders, count, schema = self._write(name, df, partition_by, sort_by)
+        batch = self._write(name, df, partition_by, sort_by)
         current = self.current_version(name)
-        self._commit(name, current.version + 1 if current else 1, folders, schema.json())
-        return count
+        self._commit(name, current.version + 1 if current else 1, batch.folders, batch.schema.json())
+        return batch.rows
 
     def overwrite_partitions(
         self,
@@ -148,28 +180,39 @@ class Warehouse:
         df: DataFrame,
         partition_by: list[str],
         sort_by: list[str] | None = None,
-    ) -> int:
-        """Replace only the partitions that the rows of ``df`` fall in; returns the rows written."""
+        emptied: Iterable[tuple] = (),
+    ) -> Batch:
+        """Replace only the partitions that the rows of ``df`` fall in; returns what was written.
+
+        ``emptied`` names further partitions, by their values, that have no rows any more.
+        """
         current = self.current_version(name)
-        folders, count, schema = self._write(name, df, partition_by, sort_by)
-        new = {folder.split("/", 1)[1] for folder in folders}
+        batch = self._write(name, df, partition_by, sort_by)
+        new = {folder.split("/", 1)[1] for folder in batch.folders}
+        new |= {
+            "/".join(f"{c}={_UNKNOWN if v is None else v}" for c, v in zip(partition_by, values, strict=True))
+            for values in emptied
+        }
         older = current.folders if current and current.schema else []
         if any("/" not in folder for folder in older):
             raise ValueError(f"table {name} was not written in partitions")
         kept = [folder for folder in older if folder.split("/", 1)[1] not in new]
-        self._commit(name, current.version + 1 if current else 1, kept + folders, schema.json())
-        return count
+        version = current.version + 1 if current else 1
+        self._commit(name, version, kept + batch.folders, batch.schema.json())
+        return batch
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Add rows to a table, matching its columns by name."""
+    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> Batch:
+        """Add rows to a table, matching its columns by name; returns what was written."""
         current = self.current_version(name)
         older = []
         if current and current.schema:
             older = current.folders
             target = self.table(name, current.version).schema
             df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target])
-        folders, _, schema = self._write(name, df, partition_by, None)
-        self._commit(name, current.version + 1 if current else 1, older + folders, schema.json())
+        batch = self._write(name, df, partition_by, None)
+        version = current.version + 1 if current else 1
+        self._commit(name, version, older + batch.folders, batch.schema.json())
+        return batch
 
     def drop(self, name: str) -> None:
         """Retire a table: its next version has no folders.  Earlier versions stay."""

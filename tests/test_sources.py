@@ -67,3 +67,39 @@ def test_warehouse_versions_drop_and_reset(spark):
     Warehouse(spark, root).reset(["t", "u", "never_written"])
     fresh = Warehouse(spark, root)
     assert not fresh.exists("t") and not fresh.exists("u")
+
+
+def test_one_of_two_writers_commits_a_version(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from starmart.sources.warehouse import CommitConflict, Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.replace("t", spark.range(1))
+    schema = wh.current_version("t").schema
+
+    def commit(writer: int) -> bool:
+        try:
+            wh._commit("t", 2, [f"writer-{writer}"], schema)
+        except CommitConflict:
+            return False
+        return True
+
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(commit, range(8)))
+    assert won.count(True) == 1
+    assert wh.current_version("t").folders == [f"writer-{won.index(True)}"]
+    assert wh.current_version("t", 1).version == 1 and wh.current_version("t", 3) is None
+
+
+def test_partitions_are_replaced_or_emptied(spark):
+    from starmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    rows = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, None), (4, "c")], "id int, part string")
+    assert wh.overwrite_partitions("t", rows, ["part"]).rows == 4
+    batch = wh.overwrite_partitions("t", rows.where("id = 1"), ["part"], emptied=[(None,)])
+    assert [tuple(r) for r in wh.written("t", batch).collect()] == [(1, "a b")]
+    assert sorted(map(tuple, wh.table("t").collect())) == [(1, "a b"), (4, "c")]
+    wh.overwrite_partitions("t", rows.limit(0), ["part"], emptied=[("a b",), ("c",)])
+    assert wh.table("t").isEmpty()
