@@ -1,7 +1,7 @@
 """Command line: ``python -m starmart JOB --source DIR --target DIR``.
 
 Jobs: ``full-load``, ``dimensions``, ``facts``, ``snapshot``, ``reports``, ``audit``,
-``validate``, ``new-orders``, ``new-shipments``.  ``--source`` is the folder of
+``validate``, ``new-orders``, ``new-shipments``, ``catch-up``, ``source-load``.  ``--source`` is the folder of
 operational extracts (one ``{table}.parquet`` each); ``--target`` is the warehouse or
 staging folder the job writes.  The summary is printed when the job finishes.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from starmart.plans import jobs
+from starmart.plans import catch_up, jobs, source_load
 from starmart.session import build_session
 
 JOBS = {
@@ -23,6 +23,8 @@ JOBS = {
     "validate": jobs.source_extract_validate,
     "new-orders": jobs.fact_order_incremental,
     "new-shipments": jobs.fact_shipment_incremental,
+    "catch-up": catch_up.warehouse_catch_up,
+    "source-load": source_load.operational_source_load,
 }
 
 

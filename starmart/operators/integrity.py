@@ -240,6 +240,12 @@ def _key_frame(spark: SparkSession, values, dtype: T.DataType, name: str) -> Dat
     return spark.createDataFrame([(v,) for v in values], schema)
 
 
+def _target_keys(spark: SparkSession, values, dtype: T.DataType, name: str) -> DataFrame:
+    """The distinct keys to remove; a list of them is small enough for every task."""
+    keys = _key_frame(spark, values, dtype, name).distinct()
+    return keys if isinstance(values, DataFrame) else broadcast_bounded(mark_bounded(keys, len(values)))
+
+
 def removed_rows(
     tables: dict[str, DataFrame],
     table: str,
@@ -254,9 +260,7 @@ def removed_rows(
     """
     spark = next(iter(tables.values())).sparkSession
     dtype = tables[table].schema[column].dataType
-    target = broadcast_bounded(
-        mark_bounded(_key_frame(spark, values, dtype, column), len(values))
-    )
+    target = _target_keys(spark, values, dtype, column)
     removed = {table: tables[table].join(target, column, "left_semi")}
     cascading = [fk for fk in foreign_keys if fk.cascade]
     for t in _dependency_order(list(tables), cascading):
@@ -274,9 +278,7 @@ def _remaining(tables, removed, foreign_keys, table, column, values):
     spark = next(iter(tables.values())).sparkSession
     out = dict(tables)
     dtype = tables[table].schema[column].dataType
-    target = broadcast_bounded(
-        mark_bounded(_key_frame(spark, values, dtype, column), len(values))
-    )
+    target = _target_keys(spark, values, dtype, column)
     out[table] = tables[table].join(target, column, "left_anti")
     cascading = [fk for fk in foreign_keys if fk.cascade]
     for t in _dependency_order(list(tables), cascading):

@@ -155,7 +155,7 @@ def run_federated_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_federated_join(spark: SparkSession, source_dir: str) -> DataFrame:
     s = StarSchema(spark, source_dir)
-    live = read_source(spark, FileSource(source_dir), "store_orders", "order_id")
+    live = read_source(spark, FileSource(source_dir), "store_orders")
     return live_orders_with_zip(live, s.dim_customer)
 
 
@@ -266,7 +266,7 @@ FROM fact_order_snapshot s
 LEFT JOIN (SELECT * FROM cur WHERE shipped_date IS NOT NULL) c ON s.order_id = c.order_id
 """
 
-_REFRESH_SQL = f"""
+REFRESHED_SNAPSHOT_CTE = f"""
 refreshed AS (
   SELECT s.order_id, s.item_id,
          CASE WHEN c.order_id IS NULL THEN s.order_date_id
@@ -302,12 +302,12 @@ refreshed AS (
 """
 
 ORDER_SNAPSHOT_REFRESH_SQL = f"""
-WITH {FACTS_SQL}, {_headers_sql(None)}, {_REFRESH_SQL}
+WITH {FACTS_SQL}, {_headers_sql(None)}, {REFRESHED_SNAPSHOT_CTE}
 SELECT * FROM refreshed
 """
 
 ORDER_COUNTS_REFRESHED_SQL = f"""
-WITH {FACTS_SQL}, {_headers_sql(None)}, {_REFRESH_SQL},
+WITH {FACTS_SQL}, {_headers_sql(None)}, {REFRESHED_SNAPSHOT_CTE},
 fo AS (SELECT DISTINCT c.order_id FROM cur c JOIN itm i ON c.order_id = i.order_id),
 fs AS (SELECT DISTINCT c.order_id FROM cur c JOIN itm i ON c.order_id = i.order_id
        WHERE c.shipped_date IS NOT NULL)

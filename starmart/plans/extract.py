@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.workdirs import cut_lineage
 from starmart.operators import changes, dimensions, facts, hierarchy, snapshots
-from starmart.sources.readers import read_table
+from starmart.sources.readers import Source, read_table
 
 EXTRACT_DATE = "2021-06-23"
 UPDATE_DATE = "2021-07-16"
 
 
 class StarSchema:
-    """Source tables of ``source_dir`` and the warehouse tables built from them.
+    """Source tables of ``source_dir``, a folder or a source, and the warehouse tables built from them.
 
     ``headers`` replaces the extract's order headers (for example with the headers after
     the change feed); by default they are ``store_orders`` as extracted.
@@ -30,7 +30,7 @@ class StarSchema:
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        source_dir: str | Source,
         headers: DataFrame | None = None,
         as_of: str | _dt.date = EXTRACT_DATE,
     ):

@@ -20,7 +20,7 @@ from starmart.schemas import (
     SOURCE_UNIQUE_KEYS,
     WAREHOUSE_FOREIGN_KEYS,
 )
-from starmart.sources.readers import FileSource, read_files, read_table
+from starmart.sources.readers import Source, read_table
 
 DELETE_BRAND = 5
 REKEY_STORE_FROM = 1
@@ -28,14 +28,14 @@ REKEY_STORE_TO = 5_000_000_000_000
 DELETE_STORE = 1
 
 
-def source_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
+def source_tables(spark: SparkSession, source_dir: str | Source, names=None) -> dict[str, DataFrame]:
     return {n: read_table(spark, source_dir, n) for n in (names or SOURCE_TABLES)}
 
 
-def tables_as_sent(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def tables_as_sent(spark: SparkSession, source_dir: str | Source) -> dict[str, DataFrame]:
     """The operational tables with decimals wide enough to hold values that break their rule."""
     return {
-        name: read_files(spark, FileSource(source_dir), spec.with_wide_decimals())
+        name: read_table(spark, source_dir, spec.with_wide_decimals())
         for name, spec in SOURCE_TABLES.items()
     }
 

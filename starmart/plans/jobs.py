@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.concurrency import run_all
-from starmart.functions.workdirs import new_run_dir
+from starmart.functions.workdirs import cut_lineage, new_run_dir
 from starmart.operators import facts, integrity, snapshots
 from starmart.plans import integrity_runs, reports
 from starmart.plans.builds import CURRENT_HEADERS_CTE
@@ -26,7 +26,7 @@ from starmart.schemas import (
     FACT_REQUIRED_COLUMNS,
     SOURCE_UNIQUE_KEYS,
 )
-from starmart.sources.readers import read_table
+from starmart.sources.readers import Source, read_table
 from starmart.sources.warehouse import Warehouse
 
 # Year partition column of each stored fact, from its date key.
@@ -45,7 +45,7 @@ def split_required(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return df.where(ok), df.where(~ok)
 
 
-def _with_year(df: DataFrame, table: str) -> DataFrame:
+def with_year(df: DataFrame, table: str) -> DataFrame:
     year_col, key = FACT_PARTITIONS[table]
     return df.withColumn(year_col, facts.year_of_key(key))
 
@@ -55,9 +55,9 @@ def _publish(wh: Warehouse, name: str, df: DataFrame, partition_by=None, sort_by
     return lambda: wh.replace(name, df, partition_by, sort_by)
 
 
-def _overwrite(wh: Warehouse, name: str, df: DataFrame, partition_by, sort_by=None):
+def _overwrite(wh: Warehouse, name: str, df: DataFrame, partition_by, sort_by=None, emptied=()):
     """A deferred ``wh.overwrite_partitions`` for :func:`run_all`."""
-    return lambda: wh.overwrite_partitions(name, df, partition_by, sort_by)
+    return lambda: wh.overwrite_partitions(name, df, partition_by, sort_by, emptied)
 
 
 def _summary(rows: list[tuple], schema: str, spark: SparkSession) -> DataFrame:
@@ -70,7 +70,7 @@ def _summary(rows: list[tuple], schema: str, spark: SparkSession) -> DataFrame:
 
 def warehouse_full_load(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | Source,
     warehouse_dir: str,
     as_of: str | _dt.date = EXTRACT_DATE,
 ) -> DataFrame:
@@ -129,9 +129,9 @@ def warehouse_full_load(
         good, bad = split_required(df, name)
         if name in FACT_PARTITIONS:
             year_col, key = FACT_PARTITIONS[name]
-            writes[name] = _publish(wh, name, _with_year(good, name), [year_col], [key])
+            writes[name] = _publish(wh, name, with_year(good, name), [year_col], [key])
             writes[f"{name}_quarantine"] = _publish(
-                wh, f"{name}_quarantine", _with_year(bad, name)
+                wh, f"{name}_quarantine", with_year(bad, name)
             )
         else:
             writes[name] = _publish(wh, name, good)
@@ -199,33 +199,30 @@ def fact_load(
     writes = {}
     for name, df in loads.items():
         year_col, key = FACT_PARTITIONS[name]
-        staged = _with_year(df, name)
+        staged = with_year(df, name)
         good, bad = split_required(staged, name)
-        writes[name] = _overwrite(wh, name, good, [year_col], [key])
-        writes[f"{name}_quarantine"] = _overwrite(wh, f"{name}_quarantine", bad, [year_col])
+        # A year of this load is replaced in both tables, also where one has no rows for it now.
+        years = [tuple(row) for row in staged.select(year_col).distinct().collect()]
+        writes[name] = _overwrite(wh, name, good, [year_col], [key], years)
+        writes[f"{name}_quarantine"] = _overwrite(
+            wh, f"{name}_quarantine", bad, [year_col], emptied=years
+        )
     stock = facts.fact_store_stock(star.table("stocks"), snapshot_date)
     writes["fact_store_stock"] = _overwrite(wh, "fact_store_stock", stock, ["date_id"])
-    run_all(writes)
-    summaries = [_year_summary(wh, name, F.col(FACT_PARTITIONS[name][0]), True) for name in loads]
-    summaries.append(_year_summary(wh, "fact_store_stock", facts.year_of_key("date_id"), False))
-    return reduce(DataFrame.unionByName, summaries)
-
-
-def _year_summary(wh: Warehouse, name: str, year, quarantined: bool) -> DataFrame:
-    """Rows stored per partition year, in the table and in its quarantine."""
-    kept = wh.table(name).select(year.cast("int").alias("partition_year"), F.lit(1).alias("kept"))
-    if quarantined:
-        held = wh.table(f"{name}_quarantine").select(
-            year.cast("int").alias("partition_year"), F.lit(0).alias("kept")
-        )
-        kept = kept.unionByName(held)
+    written = run_all(writes)
+    counts = []
+    for table, batch in written.items():
+        name, held = table.removesuffix("_quarantine"), table.endswith("_quarantine")
+        year = F.col(FACT_PARTITIONS[name][0]) if name in FACT_PARTITIONS else facts.year_of_key("date_id")
+        # The rows of this load alone; counting them by folder reads no column.
+        per_year = wh.written(table, batch).groupBy(year.cast("int").alias("partition_year")).count()
+        counts.append(per_year.select(F.lit(name).alias("table_name"), "*", F.lit(held).alias("held")))
+    total = F.coalesce(F.sum(F.when(~F.col("held"), F.col("count"))), F.lit(0).cast("bigint"))
+    kept_back = F.coalesce(F.sum(F.when(F.col("held"), F.col("count"))), F.lit(0).cast("bigint"))
     return (
-        kept.groupBy("partition_year")
-        .agg(
-            F.sum("kept").cast("bigint").alias("rows_written"),
-            F.sum(1 - F.col("kept")).cast("bigint").alias("rows_quarantined"),
-        )
-        .select(F.lit(name).alias("table_name"), "partition_year", "rows_written", "rows_quarantined")
+        reduce(DataFrame.unionByName, counts)
+        .groupBy("table_name", "partition_year")
+        .agg(total.alias("rows_written"), kept_back.alias("rows_quarantined"))
     )
 
 
@@ -273,19 +270,23 @@ def _ensure_base_fact(wh: Warehouse, name: str, star: StarSchema) -> None:
     if wh.exists(name):
         return
     base = star.fact_order if name == "fact_order" else star.fact_shipment
-    wh.overwrite_partitions(name, _with_year(base, name), [FACT_PARTITIONS[name][0]])
+    wh.overwrite_partitions(name, with_year(base, name), [FACT_PARTITIONS[name][0]])
 
 
-def _append_new_lines(
-    wh: Warehouse, name: str, rows: DataFrame, batch_dir: str
-) -> DataFrame:
-    """Append fact rows whose line is not yet in the table; returns the appended rows."""
+def _append_new_lines(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Append fact rows whose line is not yet in the table; returns the appended rows.
+
+    The range of order ids in ``rows`` is pushed into the scan of the stored fact, so files
+    that hold other orders only are skipped.
+    """
+    rows = cut_lineage(rows)
+    low, high = rows.agg(F.min("order_id"), F.max("order_id")).first()
     existing = wh.table(name).select("order_id", "item_id")
+    if low is not None:
+        existing = existing.where(F.col("order_id").between(low, high))
     fresh = rows.join(existing, ["order_id", "item_id"], "left_anti")
-    fresh.write.mode("errorifexists").parquet(batch_dir)
-    batch = wh.spark.read.parquet(batch_dir)
-    wh.append(name, _with_year(batch, name), [FACT_PARTITIONS[name][0]])
-    return batch
+    batch = wh.append(name, with_year(fresh, name), [FACT_PARTITIONS[name][0]])
+    return wh.written(name, batch)
 
 
 def fact_order_incremental(
@@ -304,7 +305,7 @@ def fact_order_incremental(
         star.table("store_orders").select("order_id"), "order_id", "left_anti"
     )
     rows = facts.fact_order(new_orders, star.table("order_items"))
-    batch = _append_new_lines(wh, "fact_order", rows, f"{warehouse_dir}/_batches/fact_order-{_stamp()}")
+    batch = _append_new_lines(wh, "fact_order", rows)
     return batch.select(*facts.FACT_ORDER_COLUMNS)
 
 
@@ -325,18 +326,10 @@ def fact_shipment_incremental(
         .drop("_was_shipped")
     )
     rows = facts.fact_shipment(shipped_since, star.table("order_items"))
-    batch = _append_new_lines(
-        wh, "fact_shipment", rows, f"{warehouse_dir}/_batches/fact_shipment-{_stamp()}"
-    )
+    batch = _append_new_lines(wh, "fact_shipment", rows)
     return batch.select(*facts.FACT_SHIPMENT_COLUMNS)
 
 
-def _stamp() -> str:
-    import uuid
-
-    return uuid.uuid4().hex[:12]
-
-
 def run_fact_order_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_order_incremental(spark, source_dir, new_run_dir(spark, "increment"))
 
@@ -368,7 +361,7 @@ def report_suite(spark: SparkSession, source_dir: str, warehouse_dir: str) -> Da
     its previous table.  Returns ``report_name, row_count``.
     """
     wh = Warehouse(spark, warehouse_dir)
-    star = StarSchema(spark, source_dir)
+    star = StarSchema(spark, source_dir).stage_lines()
     inputs = {
         "fact_order": star.fact_order,
         "fact_shipment": star.fact_shipment,

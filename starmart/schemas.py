@@ -293,10 +293,11 @@ WAREHOUSE_FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("fact_order_snapshot", "product_id", "dim_product", "product_id"),
 )
 
-# Fact columns declared NOT NULL in the warehouse whose source column may be null.
+# Fact columns declared NOT NULL in the warehouse; rows without them go to quarantine.
+_PARTIES = ("customer_id", "staff_id", "store_id")
 FACT_REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
-    "fact_order": ("customer_id",),
-    "fact_shipment": ("customer_id",),
-    "fact_order_snapshot": ("customer_id",),
+    "fact_order": (*_PARTIES, "order_date_id", "requirement_date_id"),
+    "fact_shipment": _PARTIES,
+    "fact_order_snapshot": (*_PARTIES, "order_date_id", "order_status"),
     "fact_store_stock": (),
 }

@@ -1,8 +1,9 @@
 """Readers for operational sources: lake files, live JDBC tables and warehouse tables.
 
 Every reader applies the declared schema from :mod:`starmart.schemas` and never infers
-one.  Live databases are read in parallel key ranges; file sources rely on the Parquet
-scan's own split planning, with filters and column pruning pushed into the scan.
+one.  A source may have its own names for the tables.  Live databases are read in parallel
+ranges of a key; tables of files are dealt into such ranges when a key is given, and otherwise
+rely on the scan's own split planning, with filters and column pruning pushed into it.
 """
 
 from __future__ import annotations
@@ -19,14 +20,29 @@ from starmart.schemas import ALL_SOURCE_TABLES, TableSpec
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder of lake files, one ``{table}.{format}`` entry per table."""
+    """A folder of lake files, one ``{table}.{format}`` entry per table.
+
+    ``names`` holds the source's own name of each table that it calls differently.
+    """
 
     root: str
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
+    names: dict[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table}.{self.format}"
+        return f"{self.root.rstrip('/')}/{self.names.get(table, table)}.{self.format}"
+
+
+@dataclass(frozen=True)
+class CatalogSource:
+    """Tables of a catalog schema, such as that of a database attached to the session."""
+
+    schema: str
+    names: dict[str, str] = field(default_factory=dict)
+
+    def qualified(self, table: str) -> str:
+        return f"{self.schema}.{self.names.get(table, table)}"
 
 
 @dataclass(frozen=True)
@@ -41,9 +57,14 @@ class JdbcSource:
     schema: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     fetch_size: int = 10_000
+    names: dict[str, str] = field(default_factory=dict)
 
     def qualified(self, table: str) -> str:
-        return f"{self.schema}.{table}" if self.schema else table
+        own = self.names.get(table, table)
+        return f"{self.schema}.{own}" if self.schema else own
+
+
+Source = FileSource | CatalogSource | JdbcSource
 
 
 def _spec(table: str | TableSpec) -> TableSpec:
@@ -66,25 +87,29 @@ def read_files(
     return reader.load(source.path(spec.name))
 
 
+def range_predicates(column: str, bounds: list[int]) -> list[str]:
+    """Conditions of which every row meets exactly one, whatever the bounds.
+
+    The first and last range are open, and rows without a key fall in the first.
+    """
+    cuts = sorted(set(bounds))
+    if not cuts:
+        return ["1 = 1"]
+    inner = [f"{column} >= {a} AND {column} < {b}" for a, b in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
 def _jdbc_bounds(
-    spark: SparkSession, source: JdbcSource, table: str, column: str
-) -> tuple[int, int] | None:
-    """Smallest and largest key, computed by the database (an aggregate pushed down)."""
+    spark: SparkSession, source: JdbcSource, table: str, column: str, ranges: int
+) -> list[int]:
+    """Keys that cut the table into ranges of about equal row counts, found by the database."""
     query = (
-        f"SELECT MIN({column}) AS lo, MAX({column}) AS hi "
-        f"FROM {source.qualified(table)}"
-    )
-    row = (
-        spark.read.format("jdbc")
-        .option("url", source.url)
-        .option("query", query)
-        .options(**source.properties)
-        .load()
-        .first()
+        f"SELECT MIN(cut_key) AS low FROM (SELECT {column} AS cut_key, NTILE({ranges}) "
+        f"OVER (ORDER BY {column}) AS part FROM {source.qualified(table)} "
+        f"WHERE {column} IS NOT NULL) parts WHERE part > 1 GROUP BY part"
     )
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
+    reader = spark.read.format("jdbc").option("url", source.url).option("query", query)
+    return [int(row.low) for row in reader.options(**source.properties).load().collect()]
 
 
 def read_jdbc(
@@ -93,57 +118,52 @@ def read_jdbc(
     table: str | TableSpec,
     partition_column: str | None = None,
     num_partitions: int = 64,
-    bounds: tuple[int, int] | None = None,
+    bounds: list[int] | None = None,
 ) -> DataFrame:
-    """Read a live table in ``num_partitions`` parallel ranges of an integer key.
+    """Read a live table, in parallel ranges of an integer key if one is given.
 
-    Spark's JDBC range split keeps rows outside the bounds (the first and last ranges are
-    open) and puts null keys in the first range, so no row is lost or repeated whatever
-    bounds are used.  Bounds default to the table's own min and max.  The declared column
-    types are imposed with ``customSchema`` and a final cast, so the remote driver's
+    ``bounds`` are the keys between the ranges; by default the database finds some that give
+    ranges of equal size.  No row is lost or repeated whatever bounds are used.  The declared
+    column types are imposed with ``customSchema`` and a final cast, so the remote driver's
     integer widths do not leak into the warehouse.
     """
     spec = _spec(table)
     custom = ", ".join(f"{c.name} {c.dtype.simpleString()}" for c in spec.columns)
-    reader = (
-        spark.read.format("jdbc")
-        .option("url", source.url)
-        .option("dbtable", source.qualified(spec.name))
-        .option("fetchsize", str(source.fetch_size))
-        .option("customSchema", custom)
-        .options(**source.properties)
-    )
-    if partition_column is not None:
-        if bounds is None:
-            bounds = _jdbc_bounds(spark, source, spec.name, partition_column)
-        if bounds is not None:
-            lo, hi = bounds
-            parts = max(1, min(num_partitions, hi - lo + 1))
-            reader = (
-                reader.option("partitionColumn", partition_column)
-                .option("lowerBound", str(lo))
-                .option("upperBound", str(hi + 1))
-                .option("numPartitions", str(parts))
-            )
-    return conform_types(reader.load(), spec)
+    options = {**source.properties, "fetchsize": str(source.fetch_size), "customSchema": custom}
+    name = source.qualified(spec.name)
+    if partition_column is None:
+        return conform_types(spark.read.jdbc(source.url, name, properties=options), spec)
+    if bounds is None:
+        bounds = _jdbc_bounds(spark, source, spec.name, partition_column, num_partitions)
+    ranges = range_predicates(partition_column, bounds)
+    return conform_types(spark.read.jdbc(source.url, name, predicates=ranges, properties=options), spec)
 
 
 def read_source(
     spark: SparkSession,
-    source: FileSource | JdbcSource,
+    source: Source,
     table: str | TableSpec,
     partition_column: str | None = None,
     num_partitions: int = 64,
 ) -> DataFrame:
-    """Read a source table, live or from the lake, under its declared schema."""
+    """Read a source table, live or from the lake, under its declared schema.
+
+    With ``partition_column`` the rows come in up to ``num_partitions`` ranges of that key.  A
+    database reads each range on its own; files are read once and dealt into the ranges.
+    """
     if isinstance(source, JdbcSource):
         return read_jdbc(spark, source, table, partition_column, num_partitions)
-    return read_files(spark, source, table)
+    if isinstance(source, CatalogSource):
+        spec = _spec(table)
+        rows = conform_types(spark.table(source.qualified(spec.name)), spec)
+    else:
+        rows = read_files(spark, source, table)
+    return rows.repartitionByRange(num_partitions, partition_column) if partition_column else rows
 
 
-def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read ``{source_dir}/{table}.parquet`` under the table's declared schema."""
-    return read_files(spark, FileSource(source_dir), table)
+def read_table(spark: SparkSession, source: str | Source, table: str | TableSpec) -> DataFrame:
+    """Read a table of a source, or of a folder of Parquet files, under its declared schema."""
+    return read_source(spark, FileSource(source) if isinstance(source, str) else source, table)
 
 
 def read_if_present(
@@ -161,7 +181,7 @@ def read_if_present(
 
 def register_sources(
     spark: SparkSession,
-    source: FileSource | JdbcSource,
+    source: Source,
     tables: list[str] | None = None,
     prefix: str = "",
     partition_columns: dict[str, str] | None = None,

@@ -208,3 +208,16 @@ def test_approximate_quarters_stay_within_two_percent(spark, sf01):
     approx = {(r.year, r.quarter): r.total_orders for r in reports.run_orders_by_quarter_approx(spark, sf01).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.02 * exact[k] for k in exact)
+
+
+def test_keys_to_remove_may_be_a_table(spark):
+    tables = golden.tables(spark)
+    keys = spark.createDataFrame([(2,), (2,)], "brand_id int")
+    by_table = integrity.cascade_delete(tables, "brands", "brand_id", keys)
+    by_list = integrity.cascade_delete(tables, "brands", "brand_id", [2])
+    for name in tables:
+        assert sorted(map(tuple, by_table[name].collect()), key=str) == sorted(
+            map(tuple, by_list[name].collect()), key=str
+        )
+    stores = spark.createDataFrame([(1,)], "store_id long")
+    assert integrity.blocking_rows(tables, "stores", "store_id", stores).count() > 0

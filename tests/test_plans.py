@@ -8,8 +8,10 @@ import tempfile
 
 import pytest
 
-from starmart.operators import dimensions, facts, hierarchy
+from starmart.operators import dimensions, facts, hierarchy, snapshots
 from starmart.plans import builds, reports
+from starmart.plans.catch_up import of_orders
+from starmart.plans.extract import UPDATE_DATE, StarSchema
 from starmart.sources.readers import read_table
 
 
@@ -20,6 +22,16 @@ def plan_of(df) -> str:
     return buf.getvalue()
 
 
+def current_headers(spark, source_dir):
+    return StarSchema(spark, source_dir).current_headers
+
+
+def refreshed_snapshot(spark, source_dir):
+    star = StarSchema(spark, source_dir)
+    items = star.table("order_items")
+    return snapshots.refresh_order_snapshot(star.snapshot_open, star.current_headers, items, UPDATE_DATE)
+
+
 READ_ONLY = [
     reports.run_revenue_totals,
     reports.run_order_counts,
@@ -28,8 +40,8 @@ READ_ONLY = [
     reports.run_orders_by_quarter,
     reports.run_orders_by_quarter_approx,
     reports.run_delayed_by_zip,
-    builds.run_order_changes_apply,
-    builds.run_order_snapshot_refresh,
+    current_headers,
+    refreshed_snapshot,
     builds.run_order_counts_refreshed,
     builds.run_federated_join,
 ]
@@ -43,10 +55,17 @@ def test_no_cartesian_product_or_python(spark, sf01, run):
 
 
 def test_ship_date_filter_reaches_the_scan(spark, sf01):
-    plan = plan_of(builds.run_fact_shipment(spark, sf01))
+    plan = plan_of(StarSchema(spark, sf01).fact_shipment)
     assert "PushedFilters: [IsNotNull(shipped_date)" in plan
 
 
+def test_appends_read_the_stored_fact_in_the_range_of_the_new_lines(spark, sf01):
+    orders = spark.createDataFrame([(7,), (9,)], "order_id long")
+    stored = read_table(spark, sf01, "order_items")
+    plan = plan_of(of_orders(stored, orders))
+    assert "GreaterThanOrEqual(order_id,7), LessThanOrEqual(order_id,9)" in plan
+
+
 def test_only_needed_columns_are_read(spark, sf01):
     plan = plan_of(builds.run_federated_join(spark, sf01))
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_status:smallint>" in plan
