@@ -6,6 +6,10 @@ closest centroid first.  How many leaves a query opens is calibrated: the true n
 of some queries are found among all vectors, and visits widen until the leaves opened hold
 the wanted share of them.  A query whose leaves hold too few vectors opens more.
 
+Leaves are kept together in shards that fill one task.  A query is first compared with the
+leaves it opens in the shard of its closest one.  The tenth-best distance found there bounds the
+rest: leaves that lie farther away are skipped, and other shards return only closer vectors.
+
 Equal vectors are searched once: of each distinct vector only the ids that can appear in a
 result are kept, so a vector that fills much of the table costs no more than any other.
 """
@@ -32,8 +36,10 @@ LEAST_SAMPLE_PER_LEAF = 8
 # Queries whose true neighbours calibrate the number of leaves to open.
 CALIBRATION_QUERIES = 128
 TARGET_RECALL = 0.97
-# A leaf with more vectors is searched in several tasks.
-CHUNK_VECTORS = 4000
+# Vectors that one task holds; a larger leaf is searched in several tasks.
+SHARD_VECTORS = 100_000
+# Queries that one task compares with them.
+QUERY_BLOCK = 200_000
 
 
 @dataclass(frozen=True)
@@ -167,53 +173,138 @@ def search_neighbours(
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = tree.leaf_of(_matrix(batch["vector"]))
-            yield batch.append_column("leaf", pa.array(leaves, pa.int64()))
-
-    placed = staged(
-        distinct.mapInArrow(place, "vector array<double>, ids array<long>, leaf long"), "nearest"
-    )
+            matrix = _matrix(batch["vector"])
+            leaves = tree.leaf_of(matrix)
+            away = np.sqrt(((matrix - tree.centroids[leaves]) ** 2).sum(axis=1)) if len(matrix) else leaves
+            yield batch.append_column("leaf", pa.array(leaves, pa.int64())).append_column(
+                "away", pa.array(away, pa.float64())
+            )
+
+    schema = "vector array<double>, ids array<long>, leaf long, away double"
+    placed = staged(distinct.mapInArrow(place, schema), "nearest")
     queries = rows.where(is_query(F.col("id")))
     visits = _calibrated_visits(queries, placed, tree, neighbours, target_recall)
+    shards = _Shards(tree, placed, visits, neighbours)
+
+    # As many rows as there are leaves, which the sample bounds.
+    layout = spark.createDataFrame(shards.layout(), "leaf long, first_shard long, parts long")
+    spread = F.col("first_shard") + F.pmod(F.xxhash64("ids"), F.col("parts"))
+    points = placed.join(F.broadcast(layout), "leaf").select("vector", "ids", "leaf", spread.alias("shard"))
+    blocks = 1 + queries.count() // QUERY_BLOCK
+    points = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")))
+
+    def compared(opened: DataFrame) -> DataFrame:
+        dealt = opened.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        return (
+            dealt.groupBy("shard", "block")
+            .cogroup(points.groupBy("shard", "block"))
+            .applyInArrow(_compare(neighbours), "query_id long, id long, distance double")
+        )
+
+    asked = "id long, vector array<double>, bound double, shard long, leaves array<long>"
+    unbounded = queries.select("id", "vector", F.lit(float("inf")).alias("bound"))
+    near = staged(compared(unbounded.mapInArrow(shards.opened(home=True), asked)), "nearest")
+    bounds = near.groupBy(F.col("query_id").alias("id")).agg(
+        F.when(F.count("*") >= neighbours, F.max("distance")).otherwise(float("inf")).alias("bound")
+    )
+    bounded = queries.join(bounds, "id", "left").select(
+        "id", "vector", F.coalesce("bound", F.lit(float("inf"))).alias("bound")
+    )
+    further = compared(bounded.mapInArrow(shards.opened(home=False), asked))
+    order = Window.partitionBy("query_id").orderBy("distance", "id")
+    ranked = near.unionByName(further).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "distance")
 
-    # One row per leaf, as many as the sample allows.
-    sizes = placed.groupBy("leaf").agg(F.count("*"), F.sum(F.size("ids"))).collect()
-    chunks = {leaf: -(-size // CHUNK_VECTORS) for leaf, size, _ in sizes}
-    held = {leaf: ids for leaf, _, ids in sizes}
 
-    def leaves_for(query: np.ndarray) -> list[int]:
-        leaves, ids = [], 0
-        for leaf in tree.best_bins(query):
+class _Shards:
+    """Which leaves a query opens, and the shards that hold them."""
+
+    def __init__(self, tree: CentroidTree, placed: DataFrame, visits: int, neighbours: int):
+        self.tree, self.visits, self.neighbours = tree, visits, neighbours
+        found = placed.groupBy("leaf").agg(F.count("*"), F.sum(F.size("ids")), F.max("away")).collect()
+        sizes = {leaf: size for leaf, size, _, _ in found}
+        self.held = {leaf: ids for leaf, _, ids, _ in found}
+        self.radius = {leaf: away for leaf, _, _, away in found}
+        # Leaf to its first shard and the number of shards it is spread over.
+        self.places: dict[int, tuple[int, int]] = {}
+        shard, filled = 0, 0
+        for leaf in sorted(sizes):
+            parts = -(-sizes[leaf] // SHARD_VECTORS)
+            if filled and (parts > 1 or filled + sizes[leaf] > SHARD_VECTORS):
+                shard, filled = shard + 1, 0
+            self.places[leaf] = (shard, parts)
+            if parts > 1:
+                shard += parts
+            else:
+                filled += sizes[leaf]
+
+    def layout(self) -> list[tuple[int, int, int]]:
+        return [(leaf, *place) for leaf, place in self.places.items()]
+
+    def leaves_for(self, query: np.ndarray) -> list[int]:
+        """The leaves to search, the closest first."""
+        leaves, opened, ids = [], 0, 0
+        for leaf in self.tree.best_bins(query):
             # One of the ids is the query's own.
-            if len(leaves) >= visits and ids > neighbours:
+            if opened >= self.visits and ids > self.neighbours:
                 break
-            leaves.append(leaf)
-            ids += held.get(leaf, 0)
+            opened += 1
+            ids += self.held.get(leaf, 0)
+            if leaf in self.places:
+                leaves.append(leaf)
         return leaves
 
-    def open_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, query in enumerate(_matrix(batch["vector"])):
-                parts = [(leaf, k) for leaf in leaves_for(query) for k in range(chunks.get(leaf, 0))]
-                same = pa.array([at] * len(parts), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["id"].take(same),
-                        batch["vector"].take(same),
-                        pa.array([leaf for leaf, _ in parts], pa.int64()),
-                        pa.array([k for _, k in parts], pa.int64()),
-                    ],
-                    ["id", "vector", "leaf", "chunk"],
-                )
+    def opened(self, home: bool):
+        """Each query once per shard, with the leaves to search there.
+
+        With ``home`` only the shards of its closest leaf, otherwise all the others; leaves
+        that lie wholly beyond the query's bound are skipped.
+        """
+
+        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at, shards, wanted = [], [], []
+                bounds = batch["bound"].to_numpy()
+                for row, query in enumerate(_matrix(batch["vector"])):
+                    leaves = self.leaves_for(query)
+                    first = self.places[leaves[0]] if leaves else (0, 0)
+                    at_home = range(first[0], first[0] + max(first[1], 1))
+                    away = np.sqrt(((self.tree.centroids[leaves] - query) ** 2).sum(axis=1)) if leaves else []
+                    by_shard: dict[int, list[int]] = {}
+                    for leaf, distance in zip(leaves, away, strict=True):
+                        # A little more than the bound, as distances are rounded.
+                        if distance - self.radius[leaf] <= bounds[row] * (1 + 1e-9):
+                            start, parts = self.places[leaf]
+                            for shard in range(start, start + parts):
+                                if (shard in at_home) == home:
+                                    by_shard.setdefault(shard, []).append(leaf)
+                    at += [row] * len(by_shard)
+                    shards += by_shard.keys()
+                    wanted += by_shard.values()
+                same = pa.array(at, pa.int64())
+                columns = [batch[name].take(same) for name in ("id", "vector", "bound")]
+                columns += [pa.array(shards, pa.int64()), pa.array(wanted, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "bound", "shard", "leaves"])
+
+        return rows
+
+
+def _compare(neighbours: int):
+    """Compares the queries of a shard with the vectors of the leaves that each one opens."""
 
     def compare(opened: pa.Table, points: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if opened.num_rows and points.num_rows:
+            points = points.sort_by("leaf")
             matrix = _matrix(points["vector"].combine_chunks())
-            ids = points["ids"].to_pylist()
+            ids, leaf = points["ids"].combine_chunks(), points["leaf"].to_numpy()
             targets = _matrix(opened["vector"].combine_chunks())
-            for query_id, query in zip(opened["id"].to_pylist(), targets, strict=True):
-                found.extend(_closest(query_id, query, matrix, ids, neighbours))
+            asked = zip(opened["id"].to_pylist(), targets, opened["bound"].to_pylist(), opened["leaves"], strict=True)
+            for query_id, query, bound, leaves in asked:
+                ranges = zip(*(np.searchsorted(leaf, leaves.values.to_numpy(), side) for side in ("left", "right")))
+                rows = np.concatenate([np.arange(low, high) for low, high in ranges])
+                if len(rows):
+                    found.extend(_closest(query_id, query, matrix, rows, ids, neighbours, bound))
         columns = zip(*found, strict=True) if found else ([], [], [])
         types = (pa.int64(), pa.int64(), pa.float64())
         return pa.table(
@@ -221,28 +312,28 @@ def search_neighbours(
             names=["query_id", "id", "distance"],
         )
 
-    opened = queries.mapInArrow(open_leaves, "id long, vector array<double>, leaf long, chunk long")
-    pieces = F.create_map(*[F.lit(x) for pair in chunks.items() for x in pair])
-    points = placed.withColumn("chunk", F.pmod(F.xxhash64("ids"), pieces[F.col("leaf")]))
-    found = (
-        opened.groupBy("leaf", "chunk")
-        .cogroup(points.groupBy("leaf", "chunk"))
-        .applyInArrow(compare, "query_id long, id long, distance double")
-    )
-    order = Window.partitionBy("query_id").orderBy("distance", "id")
-    ranked = found.withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= neighbours).select("query_id", "rank", "id", "distance")
+    return compare
 
 
 def _closest(
-    query_id: int, query: np.ndarray, matrix: np.ndarray, ids: list[list[int]], neighbours: int
+    query_id: int,
+    query: np.ndarray,
+    matrix: np.ndarray,
+    rows: np.ndarray,
+    ids: pa.Array,
+    neighbours: int,
+    bound: float,
 ) -> list[tuple[int, int, float]]:
-    """The nearest ids of one leaf; every distance that ties with the last is looked at."""
-    distance = _distances(query, matrix)
+    """The nearest ids among some rows, up to ``bound``; all that tie with the last are looked at."""
+    distance = _distances(query, matrix[rows])
     most = min(neighbours + 1, len(distance))
-    limit = np.partition(distance, most - 1)[most - 1]
-    rows = np.flatnonzero(distance <= limit).tolist()
-    near = [(float(distance[k]), one) for k in rows for one in ids[k] if one != query_id]
+    limit = min(bound, np.partition(distance, most - 1)[most - 1])
+    near = [
+        (float(distance[k]), one)
+        for k in np.flatnonzero(distance <= limit).tolist()
+        for one in ids[int(rows[k])].as_py()
+        if one != query_id
+    ]
     return [(query_id, one, d) for d, one in heapq.nsmallest(neighbours, near)]
 
 

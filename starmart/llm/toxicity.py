@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import bounded_sample, held_out, read_table
+from starmart.llm.common import bounded_sample, held_out, read_table, staged
 
 SYMBOLS = 32
 ORDER = 4
@@ -30,6 +30,8 @@ CELLS = SYMBOLS**ORDER
 DISCOUNT = 0.75
 # Characters of the passage that is judged on its own.
 PASSAGE = 48
+# Labelled documents per class that are counted as such, chosen by the hash of their id.
+CLASS_DOCUMENTS = 100_000
 # Documents per class that fit the logistic curve.
 CURVE_DOCUMENTS = 4000
 THRESHOLD = 0.3
@@ -181,15 +183,18 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the labels of ``labels`` and the texts of all ``docs``.
 
-    The counts cover every text.  One labelled document in four is counted as unlabelled
-    and left to fit the curve, from at most about :data:`CURVE_DOCUMENTS` per class.
-    Without labels of both kinds every text scores 0.
+    The counts cover every text.  At most about :data:`CLASS_DOCUMENTS` per class count as
+    labelled, so their ids are sent to all tasks and no text is moved to find them.  One
+    labelled document in four is counted as unlabelled and left to fit the curve, from at most
+    about :data:`CURVE_DOCUMENTS` per class.  Without labels of both kinds every text scores 0.
+    Null texts count as empty, null labels as none, and repeated rows count each time.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")
     )
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    joined = texts.join(known, "id", "left")
+    known = staged(bounded_sample(known, "id", CLASS_DOCUMENTS, "label"), "toxicity-labels")
+    joined = texts.join(F.broadcast(known), "id", "left")
     for_curve = F.xxhash64("id", F.lit("curve")) % 4 == 0
     counted = joined.withColumn("label", F.when(~for_curve, F.col("label")))
     ratios = log_ratios(count_sequences(counted))
@@ -197,7 +202,7 @@ def fit_toxicity_model(
     pool = known.where(for_curve)
     totals = dict(pool.groupBy("label").count().collect())
     chosen = bounded_sample(pool, "id", CURVE_DOCUMENTS, "label")
-    rows = [(*evidence(r.text, ratios), r.label) for r in texts.join(chosen, "id").toLocalIterator()]
+    rows = [(*evidence(r.text, ratios), r.label) for r in texts.join(F.broadcast(chosen), "id").toLocalIterator()]
     y = np.array([r[2] > 0 for r in rows], float)
     if not 0 < y.sum() < len(y):
         return ToxicityModel(ratios, np.array([0, 0, -50.0]))
@@ -209,7 +214,10 @@ def fit_toxicity_model(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``id`` and ``score`` (0 to 1, higher is more toxic) of every whole text."""
+    """``id`` and ``score`` (0 to 1, higher is more toxic) of every whole text.
+
+    A text that is null, empty or without letters and digits scores 0; repeated rows score alike.
+    """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
