@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-Elements that never belong to an article (menus, forms, scripts, adverts, comments, ...)
-are left out first, by tag, role and class.  For every node that remains, the characters per
+Elements that never belong to an article (menus, scripts, adverts, comments, ...) are left out
+first, by tag, role and class; one that holds most of the page's text outside links, and the
+article's heading if there is one, is a wrapper with a misleading name and stays.  For every node that remains, the characters per
 tag are computed and lowered by the share of text that stands in links.  The node whose
 children have the largest sum of densities holds the article.  The lowest density on the
 path from the body to that node is the threshold for neighbours of it to belong as well.
@@ -10,6 +11,7 @@ path from the body to that node is the threshold for neighbours of it to belong
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -37,7 +39,7 @@ _ENDED_BY = {
 # An open element of these keeps an inner list or table from ending an outer row or item.
 _SCOPES = frozenset("ul ol menu dl table select".split())
 _LEFT_OUT_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script "
+    "aside audio button canvas dialog footer head iframe menu nav noscript object script "
     "search select style svg template textarea video".split()
 )
 _LEFT_OUT_ROLES = frozenset(
@@ -51,6 +53,9 @@ _LEFT_OUT_NAMES = frozenset(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _HEADINGS = frozenset(("header", "masthead"))
+# Readers' texts can be longer than the article; they stay only if it is inside them.
+_READERS = frozenset("comment comments disqus respond".split())
+_TITLES = frozenset(("h1", "h2"))
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _NAME = re.compile(r"[a-z]+")
 
@@ -63,37 +68,58 @@ class _Page(HTMLParser):
         self.tags = ["#page"]
         self.parents = [-1]
         self.flow: list[tuple[int, str | None]] = []
+        # Nodes to leave out unless they hold most of the text, and whether readers wrote them.
+        self.doubtful: dict[int, bool] = {}
         self._open = [0]
+        self._count = Counter()
         self._skipped: list[str] = []
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _LEFT_OUT_TAGS:
-            return True
-        if tag in ("html", "body", "main"):
-            return False
-        inside = any(self.tags[k] in _ARTICLE_TAGS for k in self._open)
-        if tag == "header" and not inside:
-            return True
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """``<![...`` means nothing in a page and is read as a comment."""
+        return self.parse_bogus_comment(i)
+
+    def _doubt(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool | None:
+        """Whether readers wrote the element, if its tag, role or names speak against it; else None."""
+        if tag in ("html", "body", *_ARTICLE_TAGS):
+            return None
+        inside = any(self._count[t] for t in _ARTICLE_TAGS)
+        found = tag == "form" or (tag == "header" and not inside)
         for name, value in attrs:
             value = (value or "").lower()
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
-            if name == "style" and "display:none" in value.replace(" ", ""):
-                return True
             if name == "role" and value in _LEFT_OUT_ROLES:
-                return True
+                found = True
             if name in ("class", "id"):
                 words = set(_NAME.findall(value))
-                if words & _LEFT_OUT_NAMES or (not inside and words & _HEADINGS):
+                if words & _READERS:
                     return True
+                if words & _LEFT_OUT_NAMES or (not inside and words & _HEADINGS):
+                    found = True
+        return False if found else None
+
+    @staticmethod
+    def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+        for name, value in attrs:
+            value = (value or "").lower()
+            if name == "hidden" or (name == "aria-hidden" and value == "true"):
+                return True
+            if name == "style" and "display:none" in value.replace(" ", ""):
+                return True
         return False
 
+    def _end(self, at: int) -> None:
+        """End the open element at this depth and all inside it."""
+        for node in self._open[at:]:
+            self._count[self.tags[node]] -= 1
+        del self._open[at:]
+
     def _close(self, names: tuple[str, ...], scopes: frozenset[str] = frozenset()) -> None:
         """End the innermost open element of ``names`` and all inside it."""
+        if not any(self._count[name] for name in names):
+            return
         for at in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[at]]
             if tag in names:
-                del self._open[at:]
+                self._end(at)
                 self._break()
                 return
             if tag in scopes:
@@ -111,7 +137,7 @@ class _Page(HTMLParser):
             self._close(("p",), _SCOPES)
         if tag in _ENDED_BY:
             self._close(_ENDED_BY[tag], _SCOPES)
-        if tag not in _VOID and self._left_out(tag, attrs):
+        if tag not in _VOID and (tag in _LEFT_OUT_TAGS or self._hidden(attrs)):
             self._skipped.append(tag)
             self._break()
             return
@@ -122,7 +148,12 @@ class _Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self._open[-1])
         if tag not in _VOID:
+            doubt = self._doubt(tag, attrs)
+            if doubt is not None:
+                self.doubtful[len(self.tags) - 1] = doubt
+                self._break()
             self._open.append(len(self.tags) - 1)
+            self._count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # Only void elements end by themselves; a slash in other tags means nothing.
@@ -139,10 +170,13 @@ class _Page(HTMLParser):
             return
         if tag in _BLOCKS:
             self._close((tag,))
-        else:
+        elif self._count[tag]:
             for at in range(len(self._open) - 1, 0, -1):
                 if self.tags[self._open[at]] == tag:
-                    del self._open[at:]
+                    ended = self._open[at]
+                    self._end(at)
+                    if ended in self.doubtful:
+                        self._break()
                     break
                 if self.tags[self._open[at]] in _BLOCKS:
                     break
@@ -152,8 +186,8 @@ class _Page(HTMLParser):
             self.flow.append((self._open[-1], data))
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
-    """Each node's composite density, the sum of its children's, and its characters."""
+def _totals(page: _Page) -> list[list[int]]:
+    """Characters, characters in links, tags and links of each node with all inside it."""
     size = len(page.tags)
     chars, linked, tags, links = [0] * size, [0] * size, [1] * size, [0] * size
     in_link = [False] * size
@@ -165,10 +199,36 @@ def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
             count = len("".join(text.split()))
             chars[node] += count
             linked[node] += count * in_link[node]
+    totals = [chars, linked, tags, links]
+    for node in range(size - 1, 0, -1):
+        for values in totals:
+            values[page.parents[node]] += values[node]
+    return totals
+
+
+def _leave_out(page: _Page) -> None:
+    """Remove the text of doubtful elements, but for those that hold most of the page's text."""
+    chars, linked, _, _ = _totals(page)
+    most = (chars[0] - linked[0]) / 2
+    size = len(page.tags)
+    article = [tag in _ARTICLE_TAGS or tag == "h1" for tag in page.tags]
     for node in range(size - 1, 0, -1):
-        parent = page.parents[node]
-        for values in (chars, linked, tags, links):
-            values[parent] += values[node]
+        article[page.parents[node]] |= article[node]
+    gone = [False] * size
+    for node in range(1, size):
+        gone[node] = gone[page.parents[node]]
+        readers = page.doubtful.get(node)
+        if readers is not None:
+            # An advert can be longer than a short article beside it.
+            holds_it = article[node] or not (readers or article[0])
+            gone[node] |= chars[node] - linked[node] <= most or not holds_it
+    page.flow = [(node, None if gone[node] else text) for node, text in page.flow]
+
+
+def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
+    """Each node's composite density, the sum of its children's, and its characters."""
+    chars, linked, tags, links = _totals(page)
+    size = len(page.tags)
     share = linked[0] / max(chars[0], 1)
     density, sums = [0.0] * size, [0.0] * size
     for node in range(size - 1, -1, -1):
@@ -182,11 +242,21 @@ def _densities(page: _Page) -> tuple[list[float], list[float], list[int]]:
     return density, sums, chars
 
 
+def _whole_tags(html: str) -> str:
+    """The page without a comment or tag that never ends and so hides all that follows."""
+    comment = html.find("<!--", html.rfind("-->") + 1)
+    if comment >= 0:
+        html = html[:comment]
+    end = html.rfind(">") + 1
+    return html[:end] + html[end:].partition("<")[0]
+
+
 def extract_main_text(html: str | None) -> str:
     """The article of a page: one line for each block, white space inside it as one space."""
     page = _Page()
-    page.feed(html or "")
+    page.feed(_whole_tags(html or ""))
     page.close()
+    _leave_out(page)
     density, sums, chars = _densities(page)
     if not chars[0]:
         return ""
@@ -204,8 +274,7 @@ def extract_main_text(html: str | None) -> str:
             node
             for node in range(1, len(page.tags))
             if page.parents[node] == page.parents[best]
-            and page.tags[node] == page.tags[best]
-            and density[node] >= threshold
+            and (density[node] >= threshold or page.tags[node] in _TITLES)
         }
 
     inside = [False] * len(page.tags)
