@@ -18,15 +18,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Rows with whole texts that go to a Python worker at once.
+TEXT_ROWS = 500
+
+
+def staged(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared folder and return the stored table.
 
     Later steps read the files instead of repeating the work, and a lost executor takes
-    none of it along.
+    none of it along.  ``batch_rows`` bounds the rows that go to a Python worker at once, for
+    tables with long texts.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(_BATCH_ROWS)
+    if batch_rows:
+        spark.conf.set(_BATCH_ROWS, batch_rows)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

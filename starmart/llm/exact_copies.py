@@ -19,14 +19,16 @@ from starmart.functions.workdirs import new_run_dir
 from starmart.llm.common import read_table, staged
 
 _STATE = "spark.sql.streaming.stateStore."
-# Many small stores share a disk, so none reserves space ahead of its data, and only
-# changes are sent to the shared folder.
+# Many small stores share a disk and the memory of an executor, so none reserves space ahead
+# of its data, all share one bounded cache, and only changes are sent to the shared folder.
 _STATE_CONF = {
     f"{_STATE}providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE}rocksdb.allowFAllocate": "false",
     f"{_STATE}rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE}rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE}rocksdb.maxMemoryUsageMB": "128",
 }
 
 # A run of white space that is not one plain space already.

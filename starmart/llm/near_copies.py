@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, staged
+from starmart.llm.common import TEXT_ROWS, read_table, staged
 from starmart.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -340,14 +340,12 @@ def _confirmed(texts: DataFrame, groups: DataFrame, words: int, percent: int) ->
     """``id`` and ``component`` of documents linked by their full shingle sets."""
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                sets = [shingle_set(text.as_py(), words).tobytes() for text in batch["text"]]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"], batch["component"], batch["block"], pa.array(sets, pa.binary())],
-                    ["id", "component", "block", "shingles"],
-                )
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["component"], batch["block"], pa.array(sets, pa.binary())],
+                ["id", "component", "block", "shingles"],
+            )
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
     placed = groups.join(blocks, "component").select(
@@ -359,6 +357,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, words: int, percent: int) ->
         .select("id", "text", "component", "block")
         .mapInArrow(shingled, "id long, component long, block long, shingles binary"),
         "near-copies",
+        TEXT_ROWS,
     )
     inside = staged(_block_links(members, percent), "near-copies")
     edges = inside.select(F.col("id").alias("a"), F.col("root").alias("b"))
@@ -415,7 +414,7 @@ def find_near_copies(
     set and are linked with nothing.  Ids must be unique and not null.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = staged(_describe(texts, words), "near-copies")
+    described = staged(_describe(texts, words), "near-copies", TEXT_ROWS)
     filled = described.where("size > 0")
     classes = staged(
         filled.groupBy("key").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")),
