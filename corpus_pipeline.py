@@ -6,11 +6,14 @@ the same columns; the last one returns the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
-from starmart.llm.common import read_table, staged, tokenizer_file
+from starmart.llm.common import TEXT_ROWS, read_table, staged, tokenizer_file
 from starmart.llm.exact_copies import find_exact_copies
 from starmart.llm.language import UNDETERMINED, fit_language_model, language_column
 from starmart.llm.mixing import mix_sources
@@ -18,6 +21,22 @@ from starmart.llm.near_copies import find_near_copies
 from starmart.llm.packing import pack_documents
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "lang", "source")
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Give columns that no stage uses plain names while it runs, as theirs can be any."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in USED else f"column{k}" for k, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).select(*names).toDF(*docs.columns)
+
+    return run_stage
+
+
+@keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and fill in a missing language.
 
@@ -26,9 +45,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_column(model, F.col("text")))
-    known = found.where(F.col("_found.lang") != UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
+    found = docs.withColumn("found", language_column(model, F.col("text")))
+    known = staged(found, "corpus-languages", TEXT_ROWS).where(F.col("found.lang") != UNDETERMINED)
+    return known.withColumn("lang", F.coalesce("lang", "found.lang"))
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -46,22 +65,25 @@ def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
+@keeping_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group with the same text."""
     rows = with_row_keys(docs)
     found = find_exact_copies(rows, id_col="_row")
     groups = found.select(F.col("id").alias("_row"), F.col("keep_id").alias("group"))
-    return first_of_each(rows, groups).select(*docs.columns)
+    return first_of_each(rows, groups)
 
 
+@keeping_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group of near duplicates."""
     rows = with_row_keys(docs)
     found = find_near_copies(rows, id_col="_row")
     groups = found.select(F.col("id").alias("_row"), F.col("component").alias("group"))
-    return first_of_each(rows, groups).select(*docs.columns)
+    return first_of_each(rows, groups)
 
 
+@keeping_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents as the mix takes them, in the order of the mix.
 
@@ -82,8 +104,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         "_row", turn.alias("_slot")
     )
     mixed = rows.join(turns.hint("shuffle_hash"), "_row")
-    ordered = mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id")
-    return ordered.select(*docs.columns)
+    return mixed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
