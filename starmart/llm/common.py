@@ -19,6 +19,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Frees the shuffle files of a write when it ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows with whole texts that go to a Python worker at once.
 TEXT_ROWS = 500
 
@@ -32,13 +34,15 @@ def staged(df: DataFrame, job: str, batch_rows: int | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, job)
-    before = spark.conf.get(_BATCH_ROWS)
+    before = {name: spark.conf.get(name) for name in (_BATCH_ROWS, _FREE_SHUFFLES)}
+    spark.conf.set(_FREE_SHUFFLES, "true")
     if batch_rows:
         spark.conf.set(_BATCH_ROWS, batch_rows)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 
