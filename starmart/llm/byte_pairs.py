@@ -26,7 +26,7 @@ from starmart.llm.token_counts import (
     special_pattern,
     unit_starts,
 )
-from starmart.llm.tokens import PieceCache
+from starmart.llm.tokens import DocumentEncoder, PieceCache, encoder_for
 
 _DECODED_IDS = 1 << 20
 
@@ -52,6 +52,7 @@ class BytePairCodec:
             for one, other in zip(raw, raw[1:]):
                 together[one << 8 | other] = True
         self._forced = ~together
+        self.size = max(self._bytes) + 1
         self._merges = Tokenizer.from_str(definition).model
         self._cache = PieceCache(self._merged)
 
@@ -106,6 +107,12 @@ def _codec_for(definition: str) -> BytePairCodec:
     return _CODECS[definition]
 
 
+def fastest_encoder(definition: str) -> BytePairCodec | DocumentEncoder:
+    """The worker's encoder for a tokenizer definition of any kind."""
+    byte_level = json.loads(definition)["pre_tokenizer"]["type"] == "ByteLevel"
+    return _codec_for(definition) if byte_level else encoder_for(definition)
+
+
 def encode_documents(
     docs: DataFrame,
     tokenizer_path: str,

@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
+from starmart.llm.byte_pairs import fastest_encoder
 from starmart.llm.common import bounded_sample, read_table, read_text, tokenizer_file
-from starmart.llm.tokens import encoder_for
 
 DICTIONARY_BYTES = 64 * 1024
 # Documents whose ids train the dictionary, chosen by the hash of their id.
@@ -109,11 +109,11 @@ def write_token_store(
     """Encode every whole text, append ``end_id`` and store the ids in ascending id order."""
     spark = docs.sparkSession
     definition = read_text(tokenizer_path)
-    width = 2 if max(encoder_for(definition).size, end_id + 1) <= 1 << 16 else 4
+    width = 2 if max(fastest_encoder(definition).size, end_id + 1) <= 1 << 16 else 4
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     sample = bounded_sample(docs, "id", DICTIONARY_SAMPLE).select("text").toLocalIterator()
-    encode = encoder_for(definition).encode
+    encode = fastest_encoder(definition).encode
     dictionary = _train([_serialised(encode(r.text), end_id, width) for r in sample])
     sha = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(sha, dictionary)], "sha256 string, content binary").coalesce(
@@ -121,7 +121,7 @@ def write_token_store(
     ).write.parquet(f"{path}/dictionary")
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder_for(definition).encode
+        encode = fastest_encoder(definition).encode
         shared = zstandard.ZstdCompressionDict(dictionary)
         compress = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared).compress
         total, block = 0, None
