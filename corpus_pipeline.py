@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,22 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` with a unique ``_row``, as document ids can be null or repeated."""
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    """``docs`` with a unique ``_row``, as document ids can be null or repeated.
+
+    A row is known by its file and its place there, which stay the same however often the
+    table is read.  Documents that do not come from files are stored first.
+    """
+    try:
+        placed = docs.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return with_row_keys(staged(docs, "corpus-rows"))
+    # One row per file.
+    paths = sorted(row[0] for row in placed.select("file_path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(
+        [(path, k << 36) for k, path in enumerate(paths)], "file_path string, first long"
+    )
+    key = (F.col("first") + F.col("row_index")).alias("_row")
+    return placed.join(F.broadcast(numbers), "file_path").select(*docs.columns, key)
 
 
 def first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
