@@ -108,17 +108,22 @@ def dim_date(
     start: str | _dt.date = CALENDAR_START,
     days: int = CALENDAR_DAYS,
 ) -> DataFrame:
-    """A calendar of exactly ``days`` consecutive days from ``start``.
+    """A calendar of exactly ``days`` consecutive days from ``start``."""
+    base = spark.range(days).select(
+        F.date_add(F.lit(as_date(start)), F.col("id").cast("int")).alias("date")
+    )
+    return mark_bounded(calendar_rows(base), days)
+
+
+def calendar_rows(dates: DataFrame) -> DataFrame:
+    """Calendar columns of each ``date``.
 
     Day of week follows the convention Sunday = 0 for the weekend flag (Saturday and
     Sunday); week of year is the ISO week; week of month counts days 1 to 7 as week 1.
     Day and month names are full English names.
     """
     d = F.col("date")
-    base = spark.range(days).select(
-        F.date_add(F.lit(as_date(start)), F.col("id").cast("int")).alias("date")
-    )
-    calendar = base.select(
+    return dates.select(
         date_key(d).alias("date_id"),
         d,
         F.date_format(d, "EEEE").alias("day_name"),
@@ -131,4 +136,3 @@ def dim_date(
         F.year(d).alias("year"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )
-    return mark_bounded(calendar, days)

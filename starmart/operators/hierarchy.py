@@ -1,11 +1,10 @@
 """Parent-child hierarchies: the ancestor/descendant bridge and cycle detection.
 
 The manager tree is stored as one parent pointer per person.  The bridge pairs every
-person with everyone at or below them; it is built by walking up one level at a time, so
-each level's frontier holds at most one row per person still climbing, and each level is
-materialised in the shared checkpoint folder to keep the plan short; the level's size and
-any node that reaches itself are counted while it is written.  Cycle members are
-found by pointer doubling, which needs only ``log2(n)`` rounds however deep the tree.
+person with everyone at or below them.  Each round doubles the distance covered, so a tree
+of depth ``d`` takes about ``log2(d)`` rounds, and every pair is made once.  What a round
+finds is stored in the shared checkpoint folder; nodes that reach themselves are counted
+while it is written.  Cycle members are found by pointer doubling in the same way.
 """
 
 from __future__ import annotations
@@ -51,33 +50,40 @@ def hierarchy_bridge(
     :class:`HierarchyCycleError` if a chain of parents returns to a node on it.
     """
     nodes = cut_lineage(_nodes(df, id_col, parent_col))
-    edges = nodes.where(F.col("parent").isNotNull()).select(
-        F.col("id").alias("anc"), F.col("parent").alias("next_anc")
-    )
-    levels = [nodes.select(F.col("id").alias("anc"), F.col("id").alias("sub"), F.lit(0).alias("depth"))]
-    frontier = nodes.where(F.col("parent").isNotNull()).select(
+    own = nodes.select(F.col("id").alias("anc"), F.col("id").alias("sub"), F.lit(0).alias("depth"))
+    pairs = nodes.where(F.col("parent").isNotNull()).select(
         F.col("parent").alias("anc"), F.col("id").alias("sub"), F.lit(1).alias("depth")
     )
+    batches = []
+    reach = 1
     while True:
-        seen = Observation(f"level_{uuid.uuid4().hex[:8]}")
-        frontier = cut_lineage(
-            frontier.observe(
+        seen = Observation(f"reach_{uuid.uuid4().hex[:8]}")
+        pairs = cut_lineage(
+            pairs.observe(
                 seen,
-                F.count(F.lit(1)).alias("n"),
-                F.count(F.when(F.col("anc") == F.col("sub"), 1)).alias("loops"),
+                F.count_if(F.col("depth") == reach).alias("farthest"),
+                F.count_if(F.col("anc") == F.col("sub")).alias("loops"),
             )
         )
         stats = seen.get
-        if stats["n"] == 0:
-            break
         if stats["loops"] > 0:
             raise HierarchyCycleError(
                 f"{stats['loops']} node(s) reach themselves through their parents"
             )
-        levels.append(frontier)
-        frontier = frontier.join(edges, "anc").select(
-            F.col("next_anc").alias("anc"), "sub", (F.col("depth") + 1).alias("depth")
+        batches.append(pairs)
+        if stats["farthest"] == 0:
+            break
+        # From the farthest ancestors known, every pair found so far leads on.
+        onward = reduce(DataFrame.unionByName, batches).select(
+            F.col("anc").alias("next_anc"), F.col("sub").alias("anc"), F.col("depth").alias("more")
+        )
+        pairs = (
+            pairs.where(F.col("depth") == reach)
+            .join(onward, "anc")
+            .select(F.col("next_anc").alias("anc"), "sub", (F.col("more") + reach).alias("depth"))
         )
+        reach *= 2
+    levels = [own, *batches]
     bridge = reduce(DataFrame.unionByName, levels)
     return bridge.select(
         F.col("anc").alias(ancestor_name),

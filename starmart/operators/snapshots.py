@@ -6,6 +6,9 @@ order has shipped since get the ship key, the current status and their age to th
 day; nothing else changes.  ``refresh_order_snapshot`` is the corrected maintenance: every
 row is refreshed from the current header, open rows are aged, shipped rows are aged to the
 ship date, and lines of newly opened orders are added.
+
+``deliver_order_snapshot`` carries the snapshot to a later full extract instead, for sources
+without a change feed, and fills in when the carrier delivered each order.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_literal, key_to_date
-from starmart.operators.facts import distinct_lines, order_lines
+from starmart.operators.facts import distinct_headers, distinct_lines, order_lines
 
 SNAPSHOT_COLUMNS = [
     "order_id",
@@ -190,3 +193,59 @@ def refresh_order_snapshot(
     added.  Refreshing twice with the same inputs gives the same rows.
     """
     return age_rows(refreshed_rows(snapshot, headers, items), as_of)
+
+
+def deliver_order_snapshot(
+    snapshot: DataFrame,
+    earlier: DataFrame,
+    headers: DataFrame,
+    items: DataFrame,
+    deliveries: DataFrame,
+    as_of: str | _dt.date,
+) -> DataFrame:
+    """Carry the snapshot to the full extract ``headers`` and ``items``, up to delivery.
+
+    ``earlier`` has the headers that the snapshot was opened from.  Added are the lines of
+    orders that are new since then, or were unshipped in either extract.  Header columns and
+    ``days_pending`` are refreshed as in :func:`refresh_order_snapshot`; lines and orders that
+    the later extract lacks keep their values.  ``deliveries`` fills the delivery key and adds
+    no rows.  Running it again on its own result changes nothing.
+    """
+    now = distinct_headers(headers)
+    before = distinct_headers(earlier).select(
+        "order_id", F.lit(True).alias("_known"), F.col("shipped_date").alias("_shipped_before")
+    )
+    moving = F.col("_known").isNull() | F.col("_shipped_before").isNull() | F.col("shipped_date").isNull()
+    in_progress = now.join(before, "order_id", "left").where(moving).select("order_id")
+    tracked = in_progress.union(snapshot.select("order_id")).distinct()
+    current = now.select("*", F.lit(True).alias("_cur")).join(tracked, "order_id", "left_semi")
+    lines = distinct_lines(
+        items.select("order_id", "item_id", F.col("product_id").alias("_product")).join(
+            tracked, "order_id", "left_semi"
+        )
+    )
+    delivered = deliveries.groupBy("order_id").agg(F.max("delivered_date").alias("_delivered"))
+
+    old = snapshot.select("order_id", "item_id", F.struct(*SNAPSHOT_COLUMNS[2:]).alias("_old"))
+    rows = (
+        old.join(lines, ["order_id", "item_id"], "full_outer")
+        .join(current, "order_id", "left")
+        .where(F.col("_old").isNotNull() | F.col("_cur"))
+        .join(delivered, "order_id", "left")
+    )
+
+    def pick(new, name):
+        return F.when(F.col("_cur"), new).otherwise(F.col(f"_old.{name}")).alias(name)
+
+    end = F.coalesce(F.col("shipped_date"), date_literal(as_of))
+    return rows.select(
+        "order_id",
+        "item_id",
+        pick(date_key("order_date"), "order_date_id"),
+        pick(date_key("required_date"), "requirement_date_id"),
+        pick(date_key("shipped_date"), "shipment_date_id"),
+        date_key("_delivered").alias("delivery_date_id"),
+        *[pick(F.col(name), name) for name in ("order_status", "customer_id", "staff_id", "store_id")],
+        F.coalesce("_product", "_old.product_id").alias("product_id"),
+        pick(F.datediff(end, F.col("order_date")), "days_pending"),
+    )

@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
-from starmart.operators import changes, hierarchy, snapshots
+from starmart.operators import changes, hierarchy, late_shipments, snapshots
 from starmart.operators.facts import year_of_key
-from starmart.plans.extract import UPDATE_DATE, StarSchema
+from starmart.plans.extract import UPDATE_DATE, StarSchema, later_extract
 from starmart.plans.reports import FACTS_SQL, order_counts_both
-from starmart.sources.readers import FileSource, read_source
+from starmart.schemas import DELIVERIES
+from starmart.sources.readers import FileSource, read_source, read_table
 from starmart.sources.warehouse import Warehouse
 
 AS_OF_INSTANT = "2021-07-01T00:00:00+00:00"
+# Orders before this day teach the late-shipment model; those from it on are scored.
+RISK_START = "2021-03-25"
 
 
 def _stored(
@@ -121,6 +124,23 @@ def run_order_snapshot_refresh(spark: SparkSession, source_dir: str) -> DataFram
     return _stored(spark, "order_snapshot", refreshed)
 
 
+def run_order_snapshot_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The snapshot as opened, then its next version carried to the later extract."""
+    star = StarSchema(spark, source_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "build"))
+    wh.replace("order_snapshot", star.snapshot_open)
+    delivered = snapshots.deliver_order_snapshot(
+        wh.table("order_snapshot"),
+        star.table("store_orders"),
+        later_extract(spark, source_dir, "store_orders"),
+        later_extract(spark, source_dir, "order_items"),
+        read_table(spark, source_dir, DELIVERIES),
+        UPDATE_DATE,
+    )
+    wh.replace("order_snapshot", delivered)
+    return wh.table("order_snapshot")
+
+
 def run_order_counts_refreshed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order counts after the feed: facts rebuilt from current headers, snapshot refreshed."""
     s = StarSchema(spark, source_dir)
@@ -131,6 +151,13 @@ def run_order_counts_refreshed(spark: SparkSession, source_dir: str) -> DataFram
     return order_counts_both(now.tracked_lines, None, snap)
 
 
+def run_late_shipment_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn and store late shares of past orders, then score recent orders with the stored table."""
+    orders = StarSchema(spark, source_dir).table("store_orders")
+    shares = _stored(spark, "late_shares", late_shipments.learn_late_shares(orders, RISK_START))
+    return late_shipments.late_risk(orders.where(F.col("order_date") >= RISK_START), shares)
+
+
 def live_orders_with_zip(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Live order headers (exact repeats once) with their customer's zip code.
 
@@ -213,6 +240,38 @@ SELECT CAST(20210623 AS INTEGER) AS date_id, store_id, product_id, quantity FROM
 
 ORDER_SNAPSHOT_OPEN_SQL = f"WITH {FACTS_SQL} SELECT * FROM fact_order_snapshot"
 
+ORDER_SNAPSHOT_DELIVERY_SQL = f"""
+WITH {FACTS_SQL},
+later AS (SELECT DISTINCT * FROM store_orders_later),
+later_items AS (SELECT DISTINCT * FROM order_items_later),
+wanted AS (
+  SELECT order_id, item_id FROM fact_order_snapshot
+  UNION
+  SELECT i.order_id, i.item_id FROM later_items i JOIN later l USING (order_id)
+  LEFT JOIN hdr h USING (order_id)
+  WHERE h.order_id IS NULL OR h.shipped_date IS NULL OR l.shipped_date IS NULL)
+SELECT w.order_id, w.item_id,
+       CASE WHEN l.order_id IS NULL THEN s.order_date_id
+            ELSE CAST(strftime(l.order_date, '%Y%m%d') AS INTEGER) END AS order_date_id,
+       CASE WHEN l.order_id IS NULL THEN s.requirement_date_id
+            ELSE CAST(strftime(l.required_date, '%Y%m%d') AS INTEGER) END AS requirement_date_id,
+       CAST(strftime(l.shipped_date, '%Y%m%d') AS INTEGER) AS shipment_date_id,
+       CAST(strftime(d.delivered_date, '%Y%m%d') AS INTEGER) AS delivery_date_id,
+       CASE WHEN l.order_id IS NULL THEN s.order_status ELSE l.order_status END AS order_status,
+       CASE WHEN l.order_id IS NULL THEN s.customer_id ELSE l.customer_id END AS customer_id,
+       CASE WHEN l.order_id IS NULL THEN s.staff_id ELSE l.staff_id END AS staff_id,
+       CASE WHEN l.order_id IS NULL THEN s.store_id ELSE l.store_id END AS store_id,
+       CASE WHEN i.order_id IS NULL THEN s.product_id ELSE i.product_id END AS product_id,
+       CASE WHEN l.order_id IS NULL THEN s.days_pending
+            ELSE CAST(COALESCE(l.shipped_date, DATE '{UPDATE_DATE}') - l.order_date AS INTEGER)
+       END AS days_pending
+FROM wanted w
+LEFT JOIN fact_order_snapshot s ON s.order_id = w.order_id AND s.item_id = w.item_id
+LEFT JOIN later l ON l.order_id = w.order_id
+LEFT JOIN later_items i ON i.order_id = w.order_id AND i.item_id = w.item_id
+LEFT JOIN (SELECT DISTINCT * FROM deliveries) d ON d.order_id = w.order_id
+"""
+
 ORDER_CHANGES_DEDUP_SQL = """
 SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY changed_at, change_id)
                AS INTEGER) AS order_seq

@@ -8,18 +8,25 @@ that needs two facts plans them from the same extract.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.workdirs import cut_lineage
 from starmart.operators import changes, dimensions, facts, hierarchy, snapshots
+from starmart.schemas import ALL_SOURCE_TABLES
 from starmart.sources.readers import Source, read_table
 
 EXTRACT_DATE = "2021-06-23"
 UPDATE_DATE = "2021-07-16"
 
 
+def later_extract(spark: SparkSession, source: str | Source, table: str) -> DataFrame:
+    """The second full extract of ``table``, stored as ``{table}_later``."""
+    return read_table(spark, source, replace(ALL_SOURCE_TABLES[table], name=f"{table}_later"))
+
+
 class StarSchema:
     """Source tables of ``source_dir``, a folder or a source, and the warehouse tables built from them.
 

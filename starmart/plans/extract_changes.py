@@ -7,15 +7,13 @@ time to time, so that lost or wrong changes are found before the warehouse relie
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes
 from starmart.plans.builds import CURRENT_HEADERS_CTE
-from starmart.plans.extract import StarSchema
+from starmart.plans.extract import StarSchema, later_extract
 from starmart.schemas import ALL_SOURCE_TABLES
 from starmart.sources.readers import Source, read_table
 from starmart.sources.warehouse import Warehouse
@@ -57,10 +55,6 @@ def apply_table_changes(before: DataFrame, found: DataFrame, keys: list[str]) ->
     return kept.unionByName(fresh.select(*before.columns))
 
 
-def _later(spark: SparkSession, source: str | Source, table: str) -> DataFrame:
-    return read_table(spark, source, replace(ALL_SOURCE_TABLES[table], name=f"{table}_later"))
-
-
 def extract_change_set(spark: SparkSession, source_dir: str | Source, warehouse_dir: str) -> DataFrame:
     """Store what changed in order headers and lines from one full extract to the next.
 
@@ -71,7 +65,7 @@ def extract_change_set(spark: SparkSession, source_dir: str | Source, warehouse_
     parts = []
     for table, keys in KEYS.items():
         before = read_table(spark, source_dir, table)
-        wh.replace(f"changes_{table}", table_changes(before, _later(spark, source_dir, table), keys))
+        wh.replace(f"changes_{table}", table_changes(before, later_extract(spark, source_dir, table), keys))
         item = F.col("item_id") if "item_id" in keys else F.lit(None).cast("int")
         parts.append(
             wh.table(f"changes_{table}").select(
@@ -107,7 +101,7 @@ def run_extract_change_set(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_change_feed_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     star = StarSchema(spark, source_dir)
-    later = _later(spark, source_dir, "store_orders")
+    later = later_extract(spark, source_dir, "store_orders")
     return change_feed_reconcile(star.current_headers, later, star.table("order_changes"))
 
 

@@ -235,6 +235,11 @@ SOURCE_TABLES: dict[str, TableSpec] = {
 FEED_TABLES: dict[str, TableSpec] = {"order_changes": ORDER_CHANGES}
 ALL_SOURCE_TABLES: dict[str, TableSpec] = {**SOURCE_TABLES, **FEED_TABLES}
 
+# What the carrier reports, apart from the operational tables.
+DELIVERIES = TableSpec(
+    "deliveries", (_c("order_id", ID, True), _c("delivered_date", DATE)), ("order_id",)
+)
+
 HEADER_COLUMNS = STORE_ORDERS.column_names
 
 # The eleven declared foreign keys of the operational schema.  ``cascade`` is True for

@@ -31,6 +31,6 @@ def test_equals_sql(spark, request, folder, run, sql):
 
 @pytest.mark.parametrize("table", ["store_orders", "order_items"])
 def test_applied_changes_give_the_later_extract(spark, sf01, table):
-    before, after, keys = read_table(spark, sf01, table), ec._later(spark, sf01, table), ec.KEYS[table]
+    before, after, keys = read_table(spark, sf01, table), ec.later_extract(spark, sf01, table), ec.KEYS[table]
     applied = ec.apply_table_changes(before, ec.table_changes(before, after, keys), keys)
     assert rows(applied.columns, applied.collect()) == rows(after.columns, after.distinct().collect())
