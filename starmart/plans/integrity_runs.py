@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dealing import dealt, tasks_for
 from starmart.operators import integrity
 from starmart.plans.extract import StarSchema
 from starmart.schemas import (
@@ -43,14 +44,15 @@ def tables_as_sent(spark: SparkSession, source_dir: str | Source) -> dict[str, D
 def duplicate_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every repeated value of each declared primary or unique key, one row per value.
 
-    Each key is grouped in its own types (a partially aggregated shuffle of the key
-    columns only); only the repeated values, few by nature, are turned into text.
+    Each key is grouped in its own types; only the repeated values, few by nature, are
+    turned into text.  The keys of a large table are dealt to tasks by their number.
     """
     parts = []
+    tasks = {name: tasks_for(df.sparkSession, df.count()) for name, df in tables.items()}
     for table, cols in SOURCE_UNIQUE_KEYS:
         if table not in tables:
             continue
-        d = integrity.duplicate_keys(tables[table], list(cols))
+        d = integrity.duplicate_keys(dealt(tables[table], tasks[table], *cols), list(cols))
         parts.append(
             d.select(
                 F.lit(table).alias("table_name"),

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from starmart.functions import dealing
-from starmart.plans import analyses, reports
+from starmart.plans import analyses, integrity_runs, reports
 from starmart.plans.extract import StarSchema
 from starmart.schemas import ALL_SOURCE_TABLES
 from test_plans import plan_of
@@ -37,6 +37,7 @@ def small_tasks(monkeypatch):
 
 QUERIES = [
     reports.run_revenue_totals,
+    integrity_runs.run_check_unique,
 ]
 
 
