@@ -38,6 +38,7 @@ def small_tasks(monkeypatch):
 QUERIES = [
     reports.run_revenue_totals,
     integrity_runs.run_check_unique,
+    analyses.run_customer_retention,
     reports.run_staff_processing,
 ]
 
