@@ -38,6 +38,7 @@ def small_tasks(monkeypatch):
 QUERIES = [
     reports.run_revenue_totals,
     integrity_runs.run_check_unique,
+    analyses.run_stock_cover,
     reports.run_staff_processing_corrected,
     reports.run_revenue_totals_corrected,
     reports.run_delayed_by_zip,
