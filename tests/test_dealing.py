@@ -38,6 +38,7 @@ def small_tasks(monkeypatch):
 QUERIES = [
     reports.run_revenue_totals,
     integrity_runs.run_check_unique,
+    reports.run_orders_by_month,
     reports.run_order_counts,
     reports.run_team_sales_subordinates,
     reports.run_team_sales,
