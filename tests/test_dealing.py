@@ -88,3 +88,8 @@ def test_the_cube_sums_each_order_before_it_shuffles_groups(spark, shop, small_t
     assert {(r.total_orders, r.units, r.sales_amount) for r in totals.values()} == {
         (ORDERS, 2 * ORDERS, Decimal(10 * ORDERS))
     }
+
+
+def test_baskets_are_dealt_by_their_number_of_lines(spark, shop, small_tasks, monkeypatch):
+    monkeypatch.setattr(analyses, "cut_lineage", lambda df: df)
+    assert f", {TASKS}), REPARTITION_BY_NUM" in plan_of(analyses.run_products_bought_together(spark, shop))
