@@ -35,7 +35,12 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 2 * ORDERS // TASKS)
 
 
+def snapshot_open(spark, source_dir):
+    return StarSchema(spark, source_dir).snapshot_open
+
+
 QUERIES = [
+    snapshot_open,
     reports.run_revenue_totals,
     integrity_runs.run_check_unique,
     reports.run_orders_by_quarter,
