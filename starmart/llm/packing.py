@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import read_table, read_text, staged, tokenizer_file
+from starmart.llm.common import TEXT_ROWS, read_table, read_text, staged, tokenizer_file
 from starmart.llm.tokens import encoder_for
 
 WINDOW_TOKENS = 4096
@@ -164,7 +164,7 @@ def pack_documents(
         return pa.Table.from_batches(list(out.batches()), schema=_PIECE_ARROW)
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    first = staged(texts.mapInArrow(pack, _PIECE_FIELDS), "packing")
+    first = staged(texts.mapInArrow(pack, _PIECE_FIELDS), "packing", TEXT_ROWS)
     merged = (
         first.where("merge_group is not null")
         .groupBy("merge_group")

@@ -3,12 +3,17 @@
 Text is cut only where no token can cross (before a space or after a run of letters), so
 the ids of the pieces joined are the ids of the text.  Each distinct piece goes through
 the tokenizer once per worker process and its ids are reused from then on.
+
+Some tokenizers ignore case and white space.  For them a text of Latin letters and ASCII is
+taken apart in lower case and without spaces, which leaves fewer distinct pieces, and the
+tokenizer's model gets the words themselves, as there is nothing left to normalise or split.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Callable, Hashable, Iterable, Iterator
 
 import numpy as np
@@ -24,6 +29,11 @@ _PIECE = re.compile(
 )
 # Characters that libraries disagree on as white space; such a text is encoded in one go.
 _UNUSUAL = re.compile("[\x1c-\x1f\x85\u180e\u200b-\u200f\u2060\ufeff]")
+# Latin letters that stay among these in lower case, for texts with no others but ASCII.
+_PLAIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
+_WORD = re.compile(f"[{_PLAIN}]+|[^{_PLAIN}\\s]\\S*")
+_NOT_PLAIN = re.compile(f"[^\\x00-\\x1b\\x20-\\x7f{_PLAIN}]")
+_LETTERS = re.findall(f"[{_PLAIN}]", "".join(map(chr, range(0x180))))
 _CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
 _SEPARATORS = ("\n", " \x01 ")
 
@@ -53,7 +63,8 @@ class PieceCache:
         found = list(map(self._younger.get, pieces))
         if None not in found:
             return found
-        missing = {piece for piece, ids in zip(pieces, found, strict=True) if ids is None}
+        gaps = [k for k, ids in enumerate(found) if ids is None]
+        missing = {pieces[k] for k in gaps}
         if len(self._younger) + len(missing) > self._limit:
             self._older, self._younger = self._younger, {}
             missing = set(pieces)
@@ -61,7 +72,9 @@ class PieceCache:
         new = [piece for piece in missing if piece not in known]
         self._younger.update(known)
         self._younger.update(zip(new, self._encode(new), strict=True))
-        return list(map(self._younger.__getitem__, pieces))
+        for k in gaps:
+            found[k] = self._younger[pieces[k]]
+        return found
 
 
 def encoder_for(definition: str) -> "DocumentEncoder":
@@ -80,6 +93,8 @@ class DocumentEncoder:
         self._specials = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._separator, self._mark = self._find_separator()
+        self._letters = self._find_letters()
+        self._small = frozenset(map(chr, self._letters))
         self._cache = PieceCache(self._encode_pieces, cache_pieces)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -96,11 +111,30 @@ class DocumentEncoder:
                     return text, ids[len(first)]
         return None, -1
 
+    def _find_letters(self) -> dict[int, str]:
+        """What the model reads for each small Latin letter; empty if case or space has ids."""
+        text, split = " ".join(_LETTERS), self._tokenizer.pre_tokenizer
+        small = text.lower().split()
+        spaced = "\n" + text.replace(" ", " \t\r\n ") + "  "
+        each = b"".join(self._ids(letter).tobytes() for letter in small)
+        if split is None or any(self._ids(t).tobytes() != each for t in (text, text.lower(), spaced)):
+            return {}
+        letters = {ord(c): "".join(part for part, _ in split.pre_tokenize_str(c)) for c in small if len(c) == 1}
+        words = [*map(chr, letters), "".join(map(chr, letters)), "the", "straße"]
+        same = all(self._word_ids(w.translate(letters)) == self._ids(w).tobytes() for w in words)
+        return letters if same else {}
+
+    def _word_ids(self, word: str) -> bytes:
+        """Ids of one word as the model reads it."""
+        ids = [token.id for token in self._tokenizer.model.tokenize(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece; most are encoded together, with a separator between them."""
-        found: dict[str, bytes] = {}
+        """Ids of each piece; words go to the model, most others together with a separator between them."""
+        words = filter(self._small.issuperset, pieces)
+        found = {word: self._word_ids(word.translate(self._letters)) for word in words}
         sep = (self._separator or "").strip(" ")
-        plain = [p for p in pieces if sep and sep not in p and not p[-1:].isspace()]
+        plain = [p for p in pieces if p not in found and sep and sep not in p and not p[-1:].isspace()]
         for at in range(0, len(plain), 4096):
             part = plain[at : at + 4096]
             ids = self._ids(self._separator.join(part))
@@ -130,6 +164,11 @@ class DocumentEncoder:
         """Ids of one text; a null text has none."""
         if not text:
             return b""
+        if self._letters and not _NOT_PLAIN.search(text):
+            small = text.lower()
+            if not any(s in text or s in small for s in self._specials):
+                blocks = map(_WORD.findall, self._blocks(small))
+                return b"".join(b"".join(self._cache.ids_of(words)) for words in blocks)
         if _UNUSUAL.search(text) or any(s in text for s in self._specials):
             return self._ids(text).tobytes()
         return b"".join(

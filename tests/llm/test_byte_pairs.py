@@ -72,6 +72,14 @@ def test_latin_letters_before_every_ascii_character(name):
     assert [encoder.encode(text) for text in texts] == library_ids(name, texts)
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_spaces():
+    encoder = DocumentEncoder(read_text(tokenizer_file(WORDS)))
+    texts = ["The the\tTHE\n the, Über über", "it's IT'S ÜberTHE", "<|ENDOFTEXT|> the"]
+    first = encoder.encode(texts[0])
+    assert set(encoder._cache._younger) == {"the", ",", "über"}
+    assert [first, *map(encoder.encode, texts[1:])] == library_ids(WORDS, texts)
+
+
 def test_frequent_pieces_stay_in_the_cache():
     asked = []
     cache = PieceCache(lambda new: [asked.append(p) or p.encode() for p in new], pieces=10)
