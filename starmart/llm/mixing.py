@@ -9,7 +9,7 @@ n-th block, starting over when the source is used up.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +29,7 @@ BLOCK_WORDS = 4096
 RANGE = 2_147_483_647
 STEP = 1_327_217_884
 
+Batches = Iterable[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -74,17 +75,20 @@ def share_targets(sizes: dict[str | None, int]) -> list[SourceTarget]:
     return [SourceTarget(s, sizes[s], weight[s], target[s]) for s in order]
 
 
-def _running_totals(ordered: DataFrame) -> tuple[DataFrame, dict[str | None, int]]:
+def _running_totals(
+    ordered: DataFrame, prepare: Callable[[Batches], Batches] = iter
+) -> tuple[DataFrame, dict[str | None, int]]:
     """Add ``first``: the sum of ``size`` over the earlier rows of the same ``source``.
 
     Rows are taken in the order of their partitions.  Each task sums its own part; the
     totals of earlier parts, one row per task and source in it, are added afterwards.
-    Also returns the total of each source.
+    Also returns the total of each source.  ``prepare`` makes the columns ``id``, ``source``
+    and ``size`` where ``ordered`` lacks them, so that a task needs one Python worker for both.
     """
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         run, totals = TaskContext.get().partitionId(), {}
-        for batch in batches:
+        for batch in prepare(batches):
             before = []
             rows = zip(batch["source"].to_pylist(), batch["size"].to_pylist(), strict=True)
             for source, size in rows:
@@ -97,7 +101,7 @@ def _running_totals(ordered: DataFrame) -> tuple[DataFrame, dict[str | None, int
             )
 
     fields = "id long, source string, size long, run int, before long"
-    summed = staged(ordered.select("id", "source", "size").mapInArrow(add_up, fields), "mixing")
+    summed = staged(ordered.mapInArrow(add_up, fields), "mixing")
     parts = summed.groupBy("source", "run").agg(F.sum("size").alias("size")).collect()
     offsets, totals = [], {}
     for source, run, size in sorted(parts, key=lambda part: part.run):
@@ -119,7 +123,7 @@ def _slots(spark: SparkSession, targets: list[SourceTarget]) -> tuple[DataFrame,
     edges = np.array([int(u) * RANGE // total for u in upper], np.int64)
     names = pa.array([t.source for t in targets], pa.string())
 
-    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def assign(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch["id"].to_numpy(zero_copy_only=False)
             at = np.searchsorted(edges, slots % RANGE * STEP % RANGE, side="right")
@@ -129,10 +133,7 @@ def _slots(spark: SparkSession, targets: list[SourceTarget]) -> tuple[DataFrame,
                 [batch["id"], names.take(pa.array(at)), ones], ["id", "source", "size"]
             )
 
-    slots = spark.range(-(-total // BLOCK_WORDS)).mapInArrow(
-        assign, "id long, source string, size long"
-    )
-    ranked, counts = _running_totals(slots)
+    ranked, counts = _running_totals(spark.range(-(-total // BLOCK_WORDS)), assign)
     # A source too small for any point still gets one slot, at the end of the mix.
     missed = [t.source for t in targets if t.words and t.source not in counts]
     counts.update(dict.fromkeys(missed, 1))
@@ -173,7 +174,8 @@ def mix_sources(
     sizes = {r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()}
     targets = share_targets(sizes)
     shuffled = sized.repartitionByRange("source", "mixed", "id")
-    placed, _ = _running_totals(shuffled.sortWithinPartitions("source", "mixed", "id"))
+    ordered = shuffled.sortWithinPartitions("source", "mixed", "id")
+    placed, _ = _running_totals(ordered.select("id", "source", "size"))
 
     if sum(t.words for t in targets):
         slots, counts = _slots(spark, targets)

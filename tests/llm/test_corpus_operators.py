@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from starmart.llm import near_copies, nearest, token_counts
+from starmart.llm import mixing, near_copies, nearest, token_counts
 from starmart.llm.common import read_text, tokenizer_file
 from starmart.llm.exact_copies import find_exact_copies
 from starmart.llm.language import fit_language_model, language_column
@@ -261,3 +261,17 @@ def test_empty_tables(spark, docs, tmp_path):
     assert search_neighbours(
         spark.createDataFrame([], "vec_id long, embedding array<float>"), lambda id: id % 100 == 0
     ).isEmpty()
+
+
+def test_a_task_of_the_mix_needs_one_python_worker(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, *rest)
+
+    staged = mixing.staged
+    monkeypatch.setattr(mixing, "staged", noted)
+    docs = spark.createDataFrame([(1, "a b", "web"), (2, "c", None)], "doc_id long, text string, source string")
+    assert mix_sources(docs).where("slot is not null").count() > 0
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
