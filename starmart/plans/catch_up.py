@@ -62,11 +62,14 @@ def of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return near.join(orders.select("order_id"), "order_id", "left_semi")
 
 
-def merge_lines(wh: Warehouse, table: str, partition: str, sort: str, new: DataFrame, orders: DataFrame) -> dict:
+def merge_lines(
+    wh: Warehouse, table: str, partition: str, sort: str, new: DataFrame, orders: DataFrame, gather: bool = True
+) -> dict:
     """Make ``new`` the stored lines of ``orders`` and leave all other lines as they are.
 
     Only partitions with a difference are rewritten.  Returns the number of lines by kind of
-    change.  ``orders`` and ``new`` must be stored, as they are read several times.
+    change.  ``orders`` and ``new`` must be stored, as they are read several times.  ``gather``
+    is that of :func:`starmart.sources.warehouse.laid_out`.
     """
     stored = wh.table(table)
     new = new.select(*stored.columns)
@@ -83,7 +86,7 @@ def merge_lines(wh: Warehouse, table: str, partition: str, sort: str, new: DataF
         there = F.coalesce(F.col(partition).isin([p for p in touched if p is not None]), F.lit(None in touched))
         others = stored.where(there).join(orders.select("order_id"), "order_id", "left_anti")
         rows = others.unionByName(new.where(there))
-        wh.overwrite_partitions(table, rows, [partition], [sort], emptied=[(p,) for p in touched])
+        wh.overwrite_partitions(table, rows, [partition], [sort], [(p,) for p in touched], gather)
     counts = dict.fromkeys(("inserted", "updated", "deleted"), 0)
     for row in found:
         counts[row.change] += row["count"]
@@ -95,7 +98,7 @@ def _merge_fact(wh: Warehouse, name: str, rows: DataFrame, orders: DataFrame) ->
     partition, sort = FACT_PARTITIONS[name]
     good, held = split_required(with_year(rows, name), name)
     before = wh.table(name).count()
-    counts = merge_lines(wh, name, partition, sort, good, orders)
+    counts = merge_lines(wh, name, partition, sort, good, orders, gather=False)
     merge_lines(wh, quarantine(name), partition, sort, held, orders)
     return _summary_row(wh, name, before, counts)
 
@@ -155,7 +158,10 @@ def load_order_facts(wh: Warehouse, star: StarSchema) -> None:
         for table, rows in parts.items():
             if name in FACT_PARTITIONS:
                 partition, sort = FACT_PARTITIONS[name]
-                writes[table] = lambda t=table, r=with_year(rows, name), p=partition, s=sort: wh.replace(t, r, [p], [s])
+                # Tasks hold many lines of a fact, but few of its quarantine.
+                writes[table] = lambda t=table, r=with_year(rows, name), p=partition, s=sort, g=table != name: (
+                    wh.replace(t, r, [p], [s], g)
+                )
             else:
                 writes[table] = lambda t=table, r=rows: wh.replace(t, r)
     run_all(writes)

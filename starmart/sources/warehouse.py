@@ -50,7 +50,7 @@ class Batch(NamedTuple):
 
 
 def laid_out(
-    df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
+    df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None, gather: bool = True
 ) -> DataFrame:
     """Arrange rows for writing.
 
@@ -59,7 +59,13 @@ def laid_out(
     value that holds a large share of the rows, instead of every task writing a small
     file into every partition.  ``sort_by`` orders rows within each file so the Parquet
     row-group statistics of those columns let range filters skip data.
+
+    Without ``gather`` every task writes the rows it has, one file for each partition value
+    among them.  That moves no rows between tasks and suits rows that already lie in large,
+    even tasks, with few partition values.
     """
+    if partition_by and not gather:
+        return df.sortWithinPartitions(*partition_by, *(sort_by or ()))
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     if sort_by:
@@ -140,12 +146,17 @@ class Warehouse:
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(*schema.names)
 
     def _write(
-        self, name: str, df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None,
+        sort_by: list[str] | None,
+        gather: bool = True,
     ) -> Batch:
         """Write rows to a new folder, counting them on the way."""
         batch = f"{_BATCH}=b{uuid.uuid4().hex[:12]}"
         seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        rows = laid_out(df, partition_by, sort_by).observe(seen, F.count(F.lit(1)).alias("rows"))
+        rows = laid_out(df, partition_by, sort_by, gather).observe(seen, F.count(F.lit(1)).alias("rows"))
         path = f"{self.data_path(name)}/{batch}"
         if not partition_by:
             rows.write.parquet(path)
@@ -164,12 +175,13 @@ class Warehouse:
         df: DataFrame,
         partition_by: list[str] | None = None,
         sort_by: list[str] | None = None,
+        gather: bool = True,
     ) -> int:
         """Publish ``df`` as the whole table; returns the rows written.
 
-        See :func:`laid_out` for ``partition_by`` and ``sort_by``.
+        See :func:`laid_out` for ``partition_by``, ``sort_by`` and ``gather``.
         """
-        batch = self._write(name, df, partition_by, sort_by)
+        batch = self._write(name, df, partition_by, sort_by, gather)
         current = self.current_version(name)
         self._commit(name, current.version + 1 if current else 1, batch.folders, batch.schema.json())
         return batch.rows
@@ -181,13 +193,15 @@ class Warehouse:
         partition_by: list[str],
         sort_by: list[str] | None = None,
         emptied: Iterable[tuple] = (),
+        gather: bool = True,
     ) -> Batch:
         """Replace only the partitions that the rows of ``df`` fall in; returns what was written.
 
         ``emptied`` names further partitions, by their values, that have no rows any more.
+        See :func:`laid_out` for ``gather``.
         """
         current = self.current_version(name)
-        batch = self._write(name, df, partition_by, sort_by)
+        batch = self._write(name, df, partition_by, sort_by, gather)
         new = {folder.split("/", 1)[1] for folder in batch.folders}
         new |= {
             "/".join(f"{c}={_UNKNOWN if v is None else v}" for c, v in zip(partition_by, values, strict=True))

@@ -10,7 +10,7 @@ from oracle import assert_same_rows
 from starmart.plans import catch_up
 from starmart.plans.builds import run_order_snapshot_refresh
 from starmart.plans.extract import StarSchema
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Warehouse, laid_out
 
 TABLES = [t for n in ("fact_order", "fact_shipment", "fact_order_snapshot") for t in (n, catch_up.quarantine(n))]
 
@@ -68,3 +68,16 @@ def test_only_partitions_with_a_difference_are_written(spark, sf01):
     catch_up.warehouse_catch_up(spark, sf01, root)
     after = set(wh.current_version("fact_order").folders)
     assert {f.split("=")[-1] for f in after - before} < {f.split("=")[-1] for f in before}
+
+
+def test_facts_are_written_by_the_tasks_that_hold_their_lines(spark, sf01, monkeypatch):
+    moved, write = {}, Warehouse._write
+
+    def noted(self, name, df, *layout):
+        plan = laid_out(df, *layout)._jdf.queryExecution().executedPlan().toString()
+        moved.setdefault(name, []).append("REBALANCE" in plan)
+        return write(self, name, df, *layout)
+
+    monkeypatch.setattr(Warehouse, "_write", noted)
+    catch_up.warehouse_catch_up(spark, sf01, tempfile.mkdtemp(prefix="catch-up-"))
+    assert moved["fact_order"] == moved["fact_shipment"] == [False, False]
