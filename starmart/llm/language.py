@@ -7,7 +7,7 @@ related languages are then told apart by one machine for each pair inside that f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from starmart.llm.common import bounded_sample, held_out, read_table
+from starmart.llm.common import TEXT_ROWS, bounded_sample, held_out, read_table, staged
 
 # Training documents over all languages together, and at most for one language.
 SAMPLE_DOCUMENTS = 4000
 SAMPLE_PER_LANGUAGE = 1000
 FEATURES = 4096
+# A feature that occurs in a text, as training examples are stored.
+_ENTRY = np.dtype([("feature", "<u2"), ("value", "<f2")])
 UNDETERMINED = "und"
 
 # ISO 639-1 codes by language family; a code not listed is a family of its own.
@@ -96,19 +98,6 @@ class PairwiseChoice:
     names: tuple[str, ...]
     machines: np.ndarray
 
-    @classmethod
-    def fit(cls, x: np.ndarray, labels: np.ndarray) -> "PairwiseChoice":
-        names = tuple(sorted(set(labels.tolist())))
-        machines = []
-        for a, b in combinations(names, 2):
-            pair = (labels == a) | (labels == b)
-            sign = np.where(labels == a, 1, -1).astype(np.float32)
-            if pair.all():
-                machines.append(fit_machine(x, sign))
-            else:
-                machines.append(fit_machine(x[pair], sign[pair]))
-        return cls(names, np.array(machines, np.float32).reshape(-1, x.shape[1] + 1))
-
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the winners in ``names`` and how sure each choice is, 0 to 1."""
         margins = x @ self.machines[:, :-1].T + self.machines[:, -1]
@@ -141,6 +130,43 @@ class LanguageModel:
         return found, sure
 
 
+def _examples(sample: DataFrame) -> DataFrame:
+    """``lang``, ``place`` and non-zero ``features`` of each text and of a passage from its middle."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, features = [], [], []
+            for k, text in enumerate(batch["text"].to_pylist()):
+                words = (text or "").split()
+                middle = len(words) // 2
+                for part, passage in enumerate((text, " ".join(words[middle : middle + 6]))):
+                    vector = letter_features(passage)
+                    if vector is not None:
+                        entries = np.empty(np.count_nonzero(vector), _ENTRY)
+                        entries["feature"] = np.flatnonzero(vector)
+                        entries["value"] = vector[entries["feature"]]
+                        rows.append(k)
+                        places.append(2 * batch["place"][k].as_py() + part)
+                        features.append(entries.tobytes())
+            langs = batch["lang"].take(pa.array(rows, pa.int64()))
+            columns = [langs, pa.array(places, pa.int64()), pa.array(features, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "place", "features"])
+
+    placed = sample.withColumn("place", F.monotonically_increasing_id())
+    return placed.mapInArrow(describe, "lang string, place long, features binary")
+
+
+def _fit_in_task(examples: pa.Table) -> pa.Table:
+    """The machine that tells the examples of side 1 from those of side -1."""
+    examples = examples.sort_by("place")
+    x = np.zeros((examples.num_rows, FEATURES), np.float32)
+    for row, features in zip(x, examples["features"], strict=True):
+        entries = np.frombuffer(features.as_py(), _ENTRY)
+        row[entries["feature"]] = entries["value"]
+    weights = fit_machine(x, examples["side"].to_numpy())
+    return pa.table([examples["machine"][:1], pa.array([weights.tobytes()])], names=["machine", "weights"])
+
+
 def fit_language_model(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
 ) -> LanguageModel | None:
@@ -148,31 +174,39 @@ def fit_language_model(
 
     The sample has about :data:`SAMPLE_DOCUMENTS` documents in all, chosen by the hash of
     their id.  Each counts twice, as a whole and as a short passage from its middle, so
-    short texts are recognised too.
+    short texts are recognised too.  Every machine is fitted by a task of its own, and only
+    its weights come to the driver.
     """
     known = labelled.where(F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     )
     languages = max(1, known.select("lang").distinct().count())
     size = min(SAMPLE_PER_LANGUAGE, SAMPLE_DOCUMENTS // languages)
-    vectors, labels = [], []
-    for row in bounded_sample(known, "id", size, "lang").toLocalIterator():
-        words = (row.text or "").split()
-        middle = len(words) // 2
-        for text in (row.text, " ".join(words[middle : middle + 6])):
-            vector = letter_features(text)
-            if vector is not None:
-                vectors.append(vector.astype(np.float16))
-                labels.append(row.lang)
-    if not vectors:
+    sample = bounded_sample(known, "id", size, "lang").select("text", "lang")
+    examples = staged(_examples(sample), "language", TEXT_ROWS)
+    langs = sorted(row.lang for row in examples.select("lang").distinct().collect())
+    if not langs:
         return None
-    x, langs = np.empty((len(vectors), FEATURES), np.float32), np.array(labels, object)
-    for k, vector in enumerate(vectors):
-        x[k] = vector
-    vectors.clear()
-    families = np.array([family_of(one) for one in labels], object)
-    within = {f: PairwiseChoice.fit(x[families == f], langs[families == f]) for f in set(families)}
-    return LanguageModel(PairwiseChoice.fit(x, families), within)
+    families = sorted({family_of(lang) for lang in langs})
+    # The first choice is that of a family, the others are those within each family.
+    choices = [families, *([lang for lang in langs if family_of(lang) == f] for f in families)]
+    pairs = [(k, pair) for k, names in enumerate(choices) for pair in combinations(names, 2)]
+    sides = []
+    for machine, (k, pair) in enumerate(pairs):
+        named = {lang: lang if k else family_of(lang) for lang in langs}
+        sides += [(lang, machine, 1.0 if name == pair[0] else -1.0) for lang, name in named.items() if name in pair]
+    roles = labelled.sparkSession.createDataFrame(sides, "lang string, machine int, side float")
+    fitted = (
+        examples.join(F.broadcast(roles), "lang")
+        .groupBy("machine")
+        .applyInArrow(_fit_in_task, "machine int, weights binary")
+    )
+    weights = {row.machine: np.frombuffer(row.weights, np.float32) for row in fitted.collect()}
+    found = []
+    for k, names in enumerate(choices):
+        machines = [weights[machine] for machine, (choice, _) in enumerate(pairs) if choice == k]
+        found.append(PairwiseChoice(tuple(names), np.array(machines, np.float32).reshape(-1, FEATURES + 1)))
+    return LanguageModel(found[0], dict(zip(families, found[1:], strict=True)))
 
 
 def language_column(model: LanguageModel | None, text: Column) -> Column:

@@ -6,6 +6,7 @@ All texts, pages and vectors here are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -193,6 +194,21 @@ def test_language_and_toxicity_on_held_out_rows(spark):
     assert 0 <= scores[-1] < 0.3
 
 
+def test_training_texts_of_the_language_model_stay_out_of_the_driver(spark):
+    some = {"en": "the of and with", "de": "der und ist nicht", "fr": "les une est que"}
+    rows = [(k, f"{some[lang]} {k}", lang) for k in range(300) for lang in some]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        model = fit_language_model(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.family.names == ("germanic", "romance") and set(model.languages) == {"germanic", "romance"}
+    # One row of features for each text alone takes 15 MB.
+    assert peak < 5e6
+
+
 def test_main_text_leaves_out_the_rest_of_the_page():
     page = """<html><body><header>Site</header><nav><a>Home</a></nav><div class="post"><h1>Title &amp; more</h1>
     <p>A first   paragraph<br>of some length, with words.</p><ul><li>one<li>two</ul><p>A last one, also long.</div>
