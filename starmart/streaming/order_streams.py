@@ -24,12 +24,15 @@ of untouched orders with each touched order's latest rows, aged to the requested
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import key_to_date
+from starmart.functions.dealing import dealt, tasks_for
+from starmart.functions.joins import BROADCAST_ROWS
 from starmart.functions.workdirs import new_run_dir
 from starmart.operators import changes, snapshots
 from starmart.operators.facts import distinct_headers
@@ -88,6 +91,11 @@ class OrderHeaderStream:
     def snapshot_touched_dir(self) -> str:
         return f"{self.state_dir}/snapshot_touched"
 
+    @cached_property
+    def line_tasks(self) -> int | None:
+        """Tasks that share the order lines, by their number."""
+        return tasks_for(self.spark, self.items.count())
+
     # -- reading state ------------------------------------------------------------------
 
     def logged_changes(self, before_epoch: int | None = None) -> DataFrame:
@@ -109,32 +117,35 @@ class OrderHeaderStream:
         return state, int(mark["upto_epoch"])
 
     def current_state(
-        self, before_epoch: int | None = None, keys: DataFrame | None = None
+        self,
+        before_epoch: int | None = None,
+        keys: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """The change state after every logged batch (or every batch before an epoch).
 
         Merging starts from the latest compacted state when it covers the requested
-        epochs, so only the batches logged since then are read.  With ``keys`` (a frame
-        of ``order_id``), both inputs are cut to those orders before the merge, so a
-        batch that touches few orders does not re-aggregate the whole table.
+        epochs, so only the batches logged since then are read.  With ``keys`` (distinct
+        ``order_id``), only those orders are merged, so a batch that touches few orders does
+        not re-aggregate the whole table; ``tasks`` is the number of tasks that share them,
+        by default Spark chooses it.
         """
         compacted = self._compacted()
         log = self.logged_changes(before_epoch)
-
-        def only(df: DataFrame) -> DataFrame:
-            return df if keys is None else df.join(keys, "order_id", "left_semi")
-
         if compacted is not None and (before_epoch is None or compacted[1] < before_epoch):
             state, upto = compacted
             newer = log.where(F.col("epoch") > upto).drop("epoch")
-            return changes.merge_state(only(state), only(newer))
-        return changes.change_state(only(self.extract), only(log.drop("epoch")))
+            return changes.merge_state(state, newer, keys, tasks)
+        return changes.change_state(self.extract, log.drop("epoch"), keys=keys, tasks=tasks)
 
     def current_headers(
-        self, before_epoch: int | None = None, keys: DataFrame | None = None
+        self,
+        before_epoch: int | None = None,
+        keys: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """Order headers after every logged batch (or every batch before an epoch)."""
-        return changes.headers_from_state(self.current_state(before_epoch, keys))
+        return changes.headers_from_state(self.current_state(before_epoch, keys, tasks))
 
     def pending_counts(self) -> DataFrame:
         """Pending orders per store after the last processed epoch."""
@@ -185,14 +196,16 @@ class OrderHeaderStream:
         batch's touched orders are logged too, so an order whose rows all disappear
         (deleted, or shipped before it was ever open) still overrides earlier epochs.
         """
-        touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(
-            "order_id"
-        ).distinct()
-        ids = touched
+        touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select("order_id")
+        # A few orders are sent to all tasks; many are dealt, with their lines, by the number of lines.
+        few = touched.count() <= BROADCAST_ROWS
+        tasks = None if few else self.line_tasks
+        touched = dealt(touched, tasks, "order_id").distinct()
+        ids = F.broadcast(touched) if few else touched
         start = self.snapshot_start.join(ids, "order_id", "left_semi")
-        headers = self.current_headers(before_epoch=epoch + 1, keys=ids)
-        items = self.items.join(ids, "order_id", "left_semi")
-        rows = snapshots.refreshed_rows(start, headers, items)
+        headers = self.current_headers(before_epoch=epoch + 1, keys=ids, tasks=tasks)
+        items = dealt(self.items, tasks, "order_id").join(ids, "order_id", "left_semi")
+        rows = snapshots.refreshed_rows(start, headers, items, tasks)
         rows.write.mode("overwrite").parquet(f"{self.snapshot_rows_dir}/epoch={epoch}")
         touched.write.mode("overwrite").parquet(f"{self.snapshot_touched_dir}/epoch={epoch}")
 
@@ -212,12 +225,16 @@ class OrderHeaderStream:
         touched = read_if_present(self.spark, self.snapshot_touched_dir)
         if touched is None:
             return snapshots.age_rows(untouched, as_of)
-        latest = touched.groupBy("order_id").agg(F.max("epoch").alias("epoch"))
-        rows = self.spark.read.parquet(self.snapshot_rows_dir).join(
-            latest, ["order_id", "epoch"], "left_semi"
+        tasks = self.line_tasks
+        latest = dealt(touched, tasks, "order_id").groupBy("order_id").agg(F.max("epoch").alias("_latest"))
+        rows = untouched.withColumn("epoch", F.lit(-1)).unionByName(
+            self.spark.read.parquet(self.snapshot_rows_dir)
+        )
+        # No rows are later than the latest; an equality would deal them again, by both columns.
+        current = dealt(rows, tasks, "order_id").join(latest, "order_id", "left").where(
+            "epoch >= coalesce(_latest, -1)"
         )
-        kept = untouched.join(latest.select("order_id"), "order_id", "left_anti")
-        return snapshots.age_rows(kept.unionByName(rows.drop("epoch")), as_of)
+        return snapshots.age_rows(current, as_of)
 
     def _update_pending(self, epoch: int) -> None:
         touched = self.spark.read.parquet(f"{self.log_dir}/epoch={epoch}").select(

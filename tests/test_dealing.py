@@ -6,11 +6,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions import dealing
 from starmart.plans import analyses, integrity_runs, reports
 from starmart.plans.extract import StarSchema
-from starmart.schemas import ALL_SOURCE_TABLES
+from starmart.schemas import ALL_SOURCE_TABLES, ORDER_CHANGES
+from starmart.streaming import order_streams
 from test_plans import plan_of
 
 ORDERS, TASKS = 1500, 30
@@ -70,6 +72,25 @@ def test_no_task_holds_many_lines(spark, shop, small_tasks):
     assert sum(sizes) == 2 * ORDERS and max(sizes) <= 3 * dealing.ROWS_PER_TASK
 
 
+def test_a_batch_that_touches_many_orders_is_dealt_by_lines(spark, shop, small_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(order_streams, "BROADCAST_ROWS", 10, raising=False)
+    star, day = StarSchema(spark, shop), dt.date(2017, 2, 1)
+    stream = order_streams.OrderHeaderStream(
+        *[spark, star.table("store_orders"), f"{tmp_path}/state", f"{tmp_path}/checkpoint"],
+        snapshot_start=star.snapshot_open,
+        items=star.table("order_items"),
+    )
+    # All orders are open again.
+    moment = dt.datetime(2017, 3, 1)
+    rows = [(k, k, "U", moment, 1, 1, day, day, None, 1, 1) for k in range(ORDERS)]
+    stream._process(spark.createDataFrame(rows, ORDER_CHANGES.schema), 0)
+    stored = spark.read.parquet(stream.snapshot_rows_dir).groupBy(F.input_file_name()).count()
+    sizes = [row["count"] for row in stored.collect()]
+    assert sum(sizes) == 2 * ORDERS and max(sizes) <= 3 * dealing.ROWS_PER_TASK
+    read = stream.snapshot("2017-02-11").rdd.mapPartitions(lambda rows: [[r.days_pending for r in rows]]).collect()
+    assert sum(read, []) == [10] * 2 * ORDERS and max(map(len, read)) <= 3 * dealing.ROWS_PER_TASK
+
+
 def test_few_rows_are_left_to_spark(spark):
     assert dealing.tasks_for(spark, dealing.ROWS_PER_TASK) is None
 
